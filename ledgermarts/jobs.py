@@ -17,7 +17,7 @@ from ledgermarts import schemas
 from ledgermarts.operators import masks as mask_ops
 from ledgermarts.operators import measures as meas
 from ledgermarts.operators import rates as rate_ops
-from ledgermarts.plans import marts
+from ledgermarts.plans import flows, marts, quality, sketches
 from ledgermarts.session import new_run_dir
 from ledgermarts.sources import tables as T
 from ledgermarts.sources.sinks import write_partitioned
@@ -252,3 +252,114 @@ def incremental_mart_refresh(spark: SparkSession, tables_dir: str, since=DEFAULT
     received_before = ops.filter(F.col("ReceivedAt") < F.lit(cutoff).cast("timestamp"))
     write_partitioned(marts.corporate_payments(received_before, *args, masks), out, ["CutoffDate"])
     return marts.refresh_payments(spark, ops, *args, masks, out, cutoff)
+
+
+# ---------------------------------------------------------------- flows
+
+
+def _converted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ops = T.operations(spark, tables_dir).select(*rate_ops.POSTING_COLUMNS)
+    return meas.converted_postings(ops, T.rates(spark, tables_dir))
+
+
+def daily_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money in, out and net per account and day, days with only incoming money included."""
+    return flows.daily_net_flow(_converted(spark, tables_dir))
+
+
+def client_daily_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money in and out per client and day across all of the client's accounts."""
+    return flows.client_daily_flows(_converted(spark, tables_dir), T.accounts(spark, tables_dir))
+
+
+def monthly_client_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The client mart rolled up to calendar months."""
+    return flows.monthly_client_totals(corporate_info(spark, tables_dir))
+
+
+def currency_exposure_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily volume per posting currency, original and converted."""
+    return flows.currency_exposure_daily(asof_rate_join(spark, tables_dir))
+
+
+def top_payees_per_account(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Each payer's top payees by converted money over the whole period."""
+    return flows.top_payees(_converted(spark, tables_dir), k)
+
+
+def self_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that pay themselves."""
+    return flows.self_transfers(T.operations(spark, tables_dir))
+
+
+def client_transfer_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Converted money per paying and receiving client."""
+    return flows.client_transfer_edges(converted_amounts(spark, tables_dir), T.accounts(spark, tables_dir))
+
+
+def daily_flows_by_client_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily outgoing money split by the paying client's type."""
+    return flows.daily_flows_by_client_type(
+        converted_amounts(spark, tables_dir), T.accounts(spark, tables_dir), T.clients(spark, tables_dir)
+    )
+
+
+# ---------------------------------------------------------------- quality
+
+
+def unconverted_operations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings the rate join drops, with the reason, stored as a quarantine table."""
+    out = new_run_dir(spark, "unconverted_operations") + "/quarantine"
+    dropped = quality.unconverted_operations(T.operations(spark, tables_dir), T.rates(spark, tables_dir))
+    dropped.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def referential_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account and client ids referred to but missing from the registers."""
+    return quality.referential_gaps(
+        T.operations(spark, tables_dir), T.accounts(spark, tables_dir), T.clients(spark, tables_dir)
+    )
+
+
+def duplicate_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings that arrive more than once with identical content."""
+    return quality.duplicate_postings(T.operations(spark, tables_dir))
+
+
+def rate_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age of the quotes used for conversion, per currency."""
+    return quality.rate_staleness(asof_rate_join(spark, tables_dir))
+
+
+def late_operations_report(spark: SparkSession, tables_dir: str, lag_days: int = 2) -> DataFrame:
+    """Per value date, how many postings arrived late and how late."""
+    return quality.late_operations_report(T.operations(spark, tables_dir), lag_days)
+
+
+def account_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account: first and last active day and postings sent and received."""
+    return quality.account_activity_span(T.operations(spark, tables_dir))
+
+
+def overflowed_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments-mart cells that are NULL because the daily sum overflowed."""
+    return quality.overflowed_measures(marts.daily_measure_sums(_legs(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- sketches
+
+
+def approx_distinct_payees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct payees per payer and month."""
+    return sketches.approx_distinct_payees(T.operations(spark, tables_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median and tail amounts per currency."""
+    return sketches.approx_amount_quantiles(T.operations(spark, tables_dir))
+
+
+def frequent_comments(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The most frequent payment comments."""
+    return sketches.frequent_comments(T.operations(spark, tables_dir), k)

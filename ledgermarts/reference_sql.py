@@ -274,3 +274,204 @@ FROM masks m LEFT JOIN operations o ON o.Comment LIKE m.mask_string ESCAPE '\\'
 GROUP BY m.list_num, m.position, m.mask_string
 """
 )
+
+# Legs of converted postings: one outgoing row on the payer, one incoming on the payee.
+_LEG_SUMS = (
+    "WITH "
+    + _CONV
+    + """,
+outs AS (SELECT AccountDB AS AccountID, DateOp, sum(v) AS s FROM conv GROUP BY AccountDB, DateOp),
+ins AS (SELECT AccountCR AS AccountID, DateOp, sum(v) AS s FROM conv GROUP BY AccountCR, DateOp),
+days AS (SELECT AccountID, DateOp FROM outs UNION SELECT AccountID, DateOp FROM ins)"""
+)
+
+DAILY_NET_FLOW = (
+    _LEG_SUMS
+    + """
+SELECT d.AccountID, d.DateOp,
+       TRY_CAST(o.s AS DECIMAL(16,2)) AS out_amt,
+       TRY_CAST(i.s AS DECIMAL(16,2)) AS in_amt,
+       TRY_CAST(coalesce(i.s, 0) - coalesce(o.s, 0) AS DECIMAL(16,2)) AS net_amt
+FROM days d
+LEFT JOIN outs o ON o.AccountID = d.AccountID AND o.DateOp = d.DateOp
+LEFT JOIN ins i ON i.AccountID = d.AccountID AND i.DateOp = d.DateOp
+WHERE d.AccountID IS NOT NULL
+"""
+)
+
+CLIENT_DAILY_FLOWS = (
+    "WITH "
+    + _CONV
+    + ","
+    + _REGISTERS
+    + """,
+leg AS (
+  SELECT a.ClientId, c.DateOp, c.v AS out_v, NULL::DECIMAL(38,4) AS in_v, 1 AS is_out
+  FROM conv c JOIN acc a ON a.AccountID = c.AccountDB WHERE a.ClientId IS NOT NULL
+  UNION ALL
+  SELECT a.ClientId, c.DateOp, NULL, c.v, 0
+  FROM conv c JOIN acc a ON a.AccountID = c.AccountCR WHERE a.ClientId IS NOT NULL
+)
+SELECT ClientId, DateOp,
+       TRY_CAST(sum(out_v) AS DECIMAL(16,2)) AS out_amt,
+       TRY_CAST(sum(in_v) AS DECIMAL(16,2)) AS in_amt
+FROM leg GROUP BY ClientId, DateOp
+"""
+)
+
+MONTHLY_CLIENT_TOTALS = (
+    _PAYMENTS_CTE
+    + """
+SELECT ClientId, date_trunc('month', CutoffDate)::DATE AS month, sum(TotalAmt) AS TotalAmt, count(*) AS days
+FROM client_mart GROUP BY ClientId, date_trunc('month', CutoffDate)
+"""
+)
+
+CURRENCY_EXPOSURE_DAILY = (
+    "WITH "
+    + _ASOF
+    + """
+SELECT Currency, DateOp, count(*) AS postings, sum(Amount) AS amount_sum,
+       TRY_CAST(sum(CAST(Amount AS DECIMAL(19,2)) * Rate) AS DECIMAL(38,2)) AS converted_sum
+FROM asof_rows GROUP BY Currency, DateOp
+"""
+)
+
+TOP_PAYEES_PER_ACCOUNT = (
+    "WITH "
+    + _CONV
+    + """,
+pairs AS (
+  SELECT AccountDB, AccountCR, sum(v) AS total FROM conv
+  WHERE AccountDB IS NOT NULL AND AccountCR IS NOT NULL AND v IS NOT NULL
+  GROUP BY AccountDB, AccountCR
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY AccountDB ORDER BY total DESC, AccountCR) AS rank FROM pairs
+)
+SELECT AccountDB, rank::INT AS rank, AccountCR, TRY_CAST(total AS DECIMAL(38,2)) AS total
+FROM ranked WHERE rank <= 5
+"""
+)
+
+SELF_TRANSFERS = """
+SELECT AccountDB AS AccountID, count(*) AS postings, min(DateOp) AS first_date, max(DateOp) AS last_date
+FROM operations WHERE AccountDB = AccountCR GROUP BY AccountDB
+"""
+
+_CONVERTED_GROUPS = (
+    "WITH "
+    + _ASOF
+    + ","
+    + _REGISTERS
+    + """,
+groups AS (
+  SELECT AccountDB, AccountCR, DateOp, sum(CAST(Amount AS DECIMAL(19,2))) * max(Rate) AS amt
+  FROM asof_rows GROUP BY AccountDB, AccountCR, DateOp, Currency, Comment
+)"""
+)
+
+CLIENT_TRANSFER_EDGES = (
+    _CONVERTED_GROUPS
+    + """
+SELECT p.ClientId AS payer_client, r.ClientId AS payee_client, count(*) AS postings,
+       TRY_CAST(sum(g.amt) AS DECIMAL(38,2)) AS total
+FROM groups g JOIN acc p ON p.AccountID = g.AccountDB JOIN acc r ON r.AccountID = g.AccountCR
+WHERE p.ClientId IS NOT NULL AND r.ClientId IS NOT NULL
+GROUP BY p.ClientId, r.ClientId
+"""
+)
+
+DAILY_FLOWS_BY_CLIENT_TYPE = (
+    _CONVERTED_GROUPS
+    + """
+SELECT g.DateOp, k.Type AS payer_type, count(*) AS postings, TRY_CAST(sum(g.amt) AS DECIMAL(38,2)) AS total
+FROM groups g LEFT JOIN acc a ON a.AccountID = g.AccountDB LEFT JOIN cli k ON k.ClientId = a.ClientId
+GROUP BY g.DateOp, k.Type
+"""
+)
+
+UNCONVERTED_OPERATIONS = (
+    "WITH "
+    + _QUOTES
+    + """
+SELECT o.*,
+  CASE WHEN o.DateOp IS NULL THEN 'no_date'
+       WHEN o.Currency IS NULL THEN 'no_currency'
+       WHEN NOT EXISTS (SELECT 1 FROM rates r WHERE r.Currency = o.Currency) THEN 'unquoted_currency'
+       ELSE 'no_earlier_quote' END AS reason
+FROM operations o
+WHERE NOT EXISTS (SELECT 1 FROM quotes q WHERE q.Currency = o.Currency AND q.RateDate <= o.DateOp)
+"""
+)
+
+REFERENTIAL_GAPS = """
+SELECT 'payer' AS kind, AccountDB AS id, count(*) AS uses FROM operations
+WHERE AccountDB IS NOT NULL AND AccountDB NOT IN (SELECT AccountID FROM accounts WHERE AccountID IS NOT NULL)
+GROUP BY AccountDB
+UNION ALL
+SELECT 'payee', AccountCR, count(*) FROM operations
+WHERE AccountCR IS NOT NULL AND AccountCR NOT IN (SELECT AccountID FROM accounts WHERE AccountID IS NOT NULL)
+GROUP BY AccountCR
+UNION ALL
+SELECT 'owner', ClientId, count(*) FROM accounts
+WHERE ClientId IS NOT NULL AND ClientId NOT IN (SELECT ClientId FROM client_register WHERE ClientId IS NOT NULL)
+GROUP BY ClientId
+"""
+
+DUPLICATE_POSTINGS = """
+SELECT AccountDB, AccountCR, DateOp, Amount, Currency, Comment, ReceivedAt, count(*) AS copies
+FROM operations GROUP BY ALL HAVING count(*) > 1
+"""
+
+RATE_STALENESS = (
+    "WITH "
+    + _ASOF
+    + """
+SELECT Currency, (DateOp - RateDate)::INT AS age_days, count(*) AS postings
+FROM asof_rows GROUP BY Currency, DateOp - RateDate
+"""
+)
+
+LATE_OPERATIONS_REPORT = """
+SELECT DateOp, count(*) AS postings,
+       count(*) FILTER (WHERE (CAST(timezone('UTC', ReceivedAt) AS DATE) - DateOp) > 2) AS late_postings,
+       max(CAST(timezone('UTC', ReceivedAt) AS DATE) - DateOp)::INT AS max_delay
+FROM operations WHERE DateOp IS NOT NULL GROUP BY DateOp
+"""
+
+ACCOUNT_ACTIVITY_SPAN = """
+WITH leg AS (
+  SELECT AccountDB AS AccountID, DateOp, 1 AS o, 0 AS i FROM operations WHERE AccountDB IS NOT NULL
+  UNION ALL
+  SELECT AccountCR, DateOp, 0, 1 FROM operations WHERE AccountCR IS NOT NULL
+)
+SELECT AccountID, sum(o) AS postings_out, sum(i) AS postings_in, min(DateOp) AS first_date,
+       max(DateOp) AS last_date, count(DISTINCT DateOp) AS active_days
+FROM leg GROUP BY AccountID
+"""
+
+OVERFLOWED_MEASURES = (
+    _ALL
+    + _MEASURE_CTES
+    + """,
+cells AS (
+  SELECT 'PaymentAmt' AS measure, AccountID, DateOp, s FROM pay
+  UNION ALL SELECT 'EnrollementAmt', AccountID, DateOp, s FROM enr
+  UNION ALL SELECT 'TaxAmt', AccountID, DateOp, s FROM tax
+  UNION ALL SELECT 'ClearAmt', AccountID, DateOp, s FROM clr
+  UNION ALL SELECT 'CarsAmt', AccountID, DateOp, s FROM cars
+  UNION ALL SELECT 'FoodAmt', AccountID, DateOp, s FROM food
+  UNION ALL SELECT 'FLAmt', AccountID, DateOp, s FROM fl
+)
+SELECT c.AccountID, c.DateOp AS CutoffDate, c.measure FROM cells c
+WHERE c.s IS NOT NULL AND TRY_CAST(c.s AS DECIMAL(16,2)) IS NULL
+  AND EXISTS (SELECT 1 FROM pay p WHERE p.AccountID IS NOT DISTINCT FROM c.AccountID AND p.DateOp = c.DateOp)
+"""
+)
+
+FREQUENT_COMMENTS = """
+SELECT row_number() OVER (ORDER BY count(*) DESC, Comment)::INT AS rank, Comment, count(*) AS postings
+FROM operations WHERE Comment IS NOT NULL GROUP BY Comment
+ORDER BY count(*) DESC, Comment LIMIT 20
+"""
