@@ -17,7 +17,7 @@ from ledgermarts import schemas
 from ledgermarts.operators import masks as mask_ops
 from ledgermarts.operators import measures as meas
 from ledgermarts.operators import rates as rate_ops
-from ledgermarts.plans import flows, marts, quality, sketches
+from ledgermarts.plans import feeds, flows, marts, quality, sketches
 from ledgermarts.session import new_run_dir
 from ledgermarts.sources import tables as T
 from ledgermarts.sources.sinks import write_partitioned
@@ -363,3 +363,51 @@ def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def frequent_comments(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The most frequent payment comments."""
     return sketches.frequent_comments(T.operations(spark, tables_dir), k)
+
+
+# ---------------------------------------------------------------- feeds
+
+
+def _feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.read_table(spark, tables_dir, "feed_lines")
+
+
+def operations_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed posting rows parsed from the raw operation feed files."""
+    return feeds.load_feed(_feed_lines(spark, tables_dir), feeds.FEEDS["operations"])
+
+
+def accounts_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed account rows parsed from the raw account register files."""
+    return feeds.load_feed(_feed_lines(spark, tables_dir), feeds.FEEDS["accounts"])
+
+
+def clients_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed client rows parsed from the raw client register files (day-first dates)."""
+    return feeds.load_feed(_feed_lines(spark, tables_dir), feeds.FEEDS["clients"])
+
+
+def rates_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed quote rows parsed from the raw exchange-rate files."""
+    return feeds.load_feed(_feed_lines(spark, tables_dir), feeds.FEEDS["rates"])
+
+
+def feed_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine feed lines that break their schema; load the passing ones separately."""
+    out = new_run_dir(spark, "feed_bad_lines")
+    paths = feeds.quarantine_feeds(_feed_lines(spark, tables_dir), out)
+    return spark.read.parquet(paths["quarantine"]).select("feed_file", "line_no", "reason")
+
+
+def manifest_ingest(spark: SparkSession, tables_dir: str, manifest_id: int = 1) -> DataFrame:
+    """Load every table of a manifest from the raw feed files into partitioned Parquet."""
+    base = new_run_dir(spark, "manifest_ingest")
+    text = feeds.manifest_json(T.read_table(spark, tables_dir, "load_manifest"), manifest_id)
+    return feeds.ingest_manifest(spark, _feed_lines(spark, tables_dir), feeds.parse_manifest(text, base))
+
+
+def operations_file_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append new operation files to the staged postings exactly once per file."""
+    staged = new_run_dir(spark, "operations_file_append")
+    ops = T.operations(spark, tables_dir)
+    return feeds.append_operation_files(spark, ops, _feed_lines(spark, tables_dir), staged)
