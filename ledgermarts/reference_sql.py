@@ -475,3 +475,9 @@ SELECT row_number() OVER (ORDER BY count(*) DESC, Comment)::INT AS rank, Comment
 FROM operations WHERE Comment IS NOT NULL GROUP BY Comment
 ORDER BY count(*) DESC, Comment LIMIT 20
 """
+
+HOURLY_ARRIVALS = """
+SELECT time_bucket(INTERVAL 1 HOUR, ReceivedAt) AS window_start, Currency, count(*) AS postings,
+       sum(Amount) AS amount_sum
+FROM operations GROUP BY time_bucket(INTERVAL 1 HOUR, ReceivedAt), Currency
+"""
