@@ -17,7 +17,8 @@ from ledgermarts import schemas
 from ledgermarts.operators import masks as mask_ops
 from ledgermarts.operators import measures as meas
 from ledgermarts.operators import rates as rate_ops
-from ledgermarts.plans import feeds, flows, marts, quality, sketches
+from ledgermarts.operators import graph
+from ledgermarts.plans import feeds, flows, marts, models, quality, sketches, sql
 from ledgermarts.session import new_run_dir
 from ledgermarts.sources import tables as T
 from ledgermarts.sources.sinks import write_partitioned
@@ -411,3 +412,48 @@ def operations_file_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = new_run_dir(spark, "operations_file_append")
     ops = T.operations(spark, tables_dir)
     return feeds.append_operation_files(spark, ops, _feed_lines(spark, tables_dir), staged)
+
+
+# ---------------------------------------------------------------- network, models, SQL steps
+
+
+def _pair_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return (
+        T.operations(spark, tables_dir)
+        .filter(F.col("AccountDB").isNotNull() & F.col("AccountCR").isNotNull())
+        .select(F.col("AccountDB").alias("src"), F.col("AccountCR").alias("dst"))
+    )
+
+
+def payment_network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected components of the payment network, labelled by their smallest account id."""
+    return graph.connected_components(_pair_edges(spark, tables_dir).distinct())
+
+
+def account_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of accounts, links weighted by the number of postings between them."""
+    edges = (
+        _pair_edges(spark, tables_dir)
+        .filter(F.col("src") != F.col("dst"))
+        .groupBy("src", "dst")
+        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    )
+    return graph.pagerank(edges)
+
+
+def comment_category_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Food-payment classifier learned from comments labelled by the food mask list."""
+    food = _mask_list(spark, tables_dir, mask_ops.FOOD_LIST)
+    return models.comment_category_model(T.operations(spark, tables_dir), food)
+
+
+def payment_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings scored by how unusual amount, payee and weekday are for the paying account."""
+    return models.payment_anomaly_scores(_converted(spark, tables_dir), T.accounts(spark, tables_dir))
+
+
+def sql_steps(spark: SparkSession, tables_dir: str, steps: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Run chained SQL steps over the staged tables; by default the packaged daily-totals chain."""
+    names = ["operations", "rates", "accounts", "client_register", "mask_lists"]
+    tables = {n: T.read_table(spark, tables_dir, n) for n in names}
+    return sql.run_sql_steps(spark, tables, steps or sql.default_steps())

@@ -1,0 +1,5 @@
+-- Postings converted at the rate of the period containing their date.
+SELECT o.AccountDB, o.AccountCR, o.DateOp, o.Comment, o.Amount * p.Rate AS value
+FROM operations o
+JOIN rate_periods p
+  ON o.Currency = p.Currency AND o.DateOp >= p.valid_from AND (p.valid_to IS NULL OR o.DateOp <= p.valid_to)
