@@ -29,7 +29,7 @@ def _masks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _mask_list(spark: SparkSession, tables_dir: str, list_num: int) -> list[str]:
-    return mask_ops.list_masks(_masks(spark, tables_dir), list_num)
+    return mask_ops.masks_by_list(_masks(spark, tables_dir)).get(list_num, [])
 
 
 def _legs(spark: SparkSession, tables_dir: str) -> DataFrame:

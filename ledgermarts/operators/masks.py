@@ -72,19 +72,15 @@ def invalid_masks(mask_lists: DataFrame) -> DataFrame:
     )
 
 
-def list_masks(masks: DataFrame, list_num: int) -> list[str]:
-    """The masks of one list in position order, after checking the list is small enough to inline."""
-    rows = (
-        masks.filter(F.col("list_num") == list_num)
-        .select("position", "mask_string")
-        .limit(MAX_INLINE_MASKS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_INLINE_MASKS:
-        raise ValueError(
-            f"mask list {list_num} holds more than {MAX_INLINE_MASKS} masks; split it into smaller lists"
-        )
-    return [r["mask_string"] for r in sorted(rows, key=lambda r: r["position"])]
+def masks_by_list(masks: DataFrame) -> dict[int, list[str]]:
+    """Every list's masks in position order, from one size-checked collect."""
+    rows = masks.select("list_num", "position", "mask_string").limit(2 * MAX_INLINE_MASKS + 1).collect()
+    if len(rows) > 2 * MAX_INLINE_MASKS:
+        raise ValueError(f"mask table holds more than {2 * MAX_INLINE_MASKS} masks")
+    out: dict[int, list[str]] = {}
+    for r in sorted(rows, key=lambda r: (r["list_num"], r["position"])):
+        out.setdefault(r["list_num"], []).append(r["mask_string"])
+    return out
 
 
 def indexed_masks(masks: DataFrame) -> list[tuple[int, int, int, str]]:

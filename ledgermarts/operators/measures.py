@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgermarts.functions.money import to_money
 from ledgermarts.functions.patterns import matches_any
 from ledgermarts.operators.rates import asof_rate_join
-from ledgermarts.sources.tables import unique_accounts, unique_clients
+from ledgermarts.sources.tables import spread_small_input, unique_accounts, unique_clients
 
 # Account classes by the first five digits of the account number.
 TAX_CLASS_PREFIX = "40702"
@@ -157,8 +157,8 @@ def enriched_legs(
     list2: list[str],
 ) -> DataFrame:
     """Converted legs with mask flags and counterparty flags: the input of every measure."""
-    conv = converted_postings(postings.select("AccountDB", "AccountCR", "DateOp", "Amount",
-                                              "Currency", "Comment"), rates)
+    posting_cols = postings.select("AccountDB", "AccountCR", "DateOp", "Amount", "Currency", "Comment")
+    conv = converted_postings(spread_small_input(posting_cols), rates)
     flagged = with_mask_flags(conv, list1, list2).select(
         "AccountDB", "AccountCR", "DateOp", "value", "in_list1", "in_list2"
     )

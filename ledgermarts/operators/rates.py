@@ -52,9 +52,30 @@ def validity_periods(rates: DataFrame) -> DataFrame:
     )
 
 
+def rate_summary(rates: DataFrame):
+    """The last quote date of the table and the size of the daily calendar up to it.
+
+    One small job: first and last quote date per currency, size-checked
+    before it is collected.
+    """
+    spans = (
+        quote_days(rates)
+        .groupBy("Currency")
+        .agg(F.min("RateDate").alias("first"), F.max("RateDate").alias("last"))
+        .limit(CURRENCY_BROADCAST_ROWS + 1)
+        .collect()
+    )
+    if len(spans) > CURRENCY_BROADCAST_ROWS:
+        raise ValueError(f"more than {CURRENCY_BROADCAST_ROWS} quoted currencies")
+    if not spans:
+        return None, 0
+    horizon = max(r["last"] for r in spans)
+    return horizon, sum((horizon - r["first"]).days + 1 for r in spans)
+
+
 def rate_horizon(rates: DataFrame):
-    """The last quote date of the table (a single value), or None without dated quotes."""
-    return quote_days(rates).agg(F.max("RateDate")).first()[0]
+    """The last quote date of the table, or None without dated quotes."""
+    return rate_summary(rates)[0]
 
 
 def rate_calendar(rates: DataFrame, horizon) -> DataFrame:
@@ -75,14 +96,16 @@ def asof_rate_join(postings: DataFrame, rates: DataFrame) -> DataFrame:
     Postings with a NULL date or currency, an unquoted currency or no earlier
     quote drop. Currency codes compare exactly. Never adds rows.
     """
-    horizon = rate_horizon(rates)
+    horizon, calendar_rows = rate_summary(rates)
     cols = [c for c in POSTING_COLUMNS if c in postings.columns] + [
         c for c in postings.columns if c not in POSTING_COLUMNS
     ]
     if horizon is None:
         return postings.select(*cols, F.lit(None).cast("decimal(15,2)").alias("Rate"),
                                F.lit(None).cast("date").alias("RateDate")).limit(0)
-    calendar = broadcast_if_small(rate_calendar(rates, horizon), CALENDAR_BROADCAST_ROWS)
+    calendar = rate_calendar(rates, horizon)
+    if calendar_rows <= CALENDAR_BROADCAST_ROWS:
+        calendar = F.broadcast(calendar)
     lookup_day = F.when(F.col("p.DateOp") > F.lit(horizon), F.lit(horizon)).otherwise(F.col("p.DateOp"))
     joined = postings.alias("p").join(
         calendar.alias("c"),
