@@ -9,20 +9,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-payee sketch (HyperLogLog++).
-DISTINCT_PAYEES_RSD = 0.01
+# Size of the distinct-payee sketch (DataSketches HLL, 2**14 buckets: about 0.8 % error).
+# Small groups stay in the sketch's exact list mode, so many small account-months cost
+# little memory and estimate small counts exactly.
+DISTINCT_PAYEES_LG_K = 14
 # Accuracy of the quantile sketch: rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_payees(postings: DataFrame, rsd: float = DISTINCT_PAYEES_RSD) -> DataFrame:
+def approx_distinct_payees(postings: DataFrame, lg_k: int = DISTINCT_PAYEES_LG_K) -> DataFrame:
     """Estimated distinct payees per payer account and calendar month."""
     return (
         postings.filter(
             F.col("AccountDB").isNotNull() & F.col("AccountCR").isNotNull() & F.col("DateOp").isNotNull()
         )
         .groupBy("AccountDB", F.trunc("DateOp", "month").alias("month"))
-        .agg(F.greatest(F.approx_count_distinct("AccountCR", rsd), F.lit(1)).cast("bigint").alias("payees_est"))
+        .agg(F.hll_sketch_agg("AccountCR", lg_k).alias("sketch"))
+        .select(
+            "AccountDB",
+            "month",
+            F.greatest(F.round(F.hll_sketch_estimate("sketch")), F.lit(1)).cast("bigint").alias("payees_est"),
+        )
     )
 
 
