@@ -457,3 +457,13 @@ def sql_steps(spark: SparkSession, tables_dir: str, steps: list[tuple[str, str]]
     names = ["operations", "rates", "accounts", "client_register", "mask_lists"]
     tables = {n: T.read_table(spark, tables_dir, n) for n in names}
     return sql.run_sql_steps(spark, tables, steps or sql.default_steps())
+
+
+def account_daily_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running balance per account and active day from converted postings."""
+    return flows.account_daily_balance(_converted(spark, tables_dir))
+
+
+def dormant_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered accounts without any posting."""
+    return quality.dormant_accounts(T.operations(spark, tables_dir), T.accounts(spark, tables_dir))

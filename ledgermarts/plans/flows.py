@@ -145,3 +145,21 @@ def daily_flows_by_client_type(
         .groupBy("DateOp", "payer_type")
         .agg(F.sum("postings").alias("postings"), round_cents(F.sum("total")).alias("total"))
     )
+
+
+def account_daily_balance(converted: DataFrame) -> DataFrame:
+    """Running balance per account: net money in minus out, summed over all days up to each day.
+
+    The window holds one row per account and active day, so even the busiest
+    account contributes only as many rows as it has days.
+    """
+    flows = account_day_flows(converted).filter(F.col("AccountID").isNotNull())
+    zero = F.lit(0).cast("decimal(38,4)")
+    net = F.coalesce(F.col("in_raw"), zero) - F.coalesce(F.col("out_raw"), zero)
+    w = Window.partitionBy("AccountID").orderBy("DateOp").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return flows.select("AccountID", "DateOp", net.alias("net_raw")).select(
+        "AccountID",
+        "DateOp",
+        to_money(F.col("net_raw")).alias("net_amt"),
+        round_cents(F.sum("net_raw").over(w)).alias("balance"),
+    )

@@ -481,3 +481,26 @@ SELECT time_bucket(INTERVAL 1 HOUR, ReceivedAt) AS window_start, Currency, count
        sum(Amount) AS amount_sum
 FROM operations GROUP BY time_bucket(INTERVAL 1 HOUR, ReceivedAt), Currency
 """
+
+ACCOUNT_DAILY_BALANCE = (
+    _LEG_SUMS
+    + """,
+net AS (
+  SELECT d.AccountID, d.DateOp, coalesce(i.s, 0) - coalesce(o.s, 0) AS n
+  FROM days d
+  LEFT JOIN outs o ON o.AccountID = d.AccountID AND o.DateOp = d.DateOp
+  LEFT JOIN ins i ON i.AccountID = d.AccountID AND i.DateOp = d.DateOp
+  WHERE d.AccountID IS NOT NULL
+)
+SELECT a.AccountID, a.DateOp, TRY_CAST(a.n AS DECIMAL(16,2)) AS net_amt,
+       (SELECT TRY_CAST(sum(b.n) AS DECIMAL(38,2)) FROM net b
+        WHERE b.AccountID = a.AccountID AND b.DateOp <= a.DateOp) AS balance
+FROM net a
+"""
+)
+
+DORMANT_ACCOUNTS = """
+SELECT DISTINCT AccountID, AccountNum, ClientId, DateOpen FROM accounts a
+WHERE AccountID IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM operations o WHERE o.AccountDB = a.AccountID OR o.AccountCR = a.AccountID)
+"""

@@ -51,6 +51,8 @@ CASES = [
     ("account_activity_span", R.ACCOUNT_ACTIVITY_SPAN),
     ("overflowed_measures", R.OVERFLOWED_MEASURES),
     ("frequent_comments", R.FREQUENT_COMMENTS),
+    ("account_daily_balance", R.ACCOUNT_DAILY_BALANCE),
+    ("dormant_accounts", R.DORMANT_ACCOUNTS),
 ]
 
 
