@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgermarts import schemas
-from ledgermarts.sources.delimited import line_faults, parse_lines
+from ledgermarts.sources.delimited import line_faults, parse_lines, read_delimited_files
 from ledgermarts.sources.sinks import write_partitioned
 
 
@@ -72,6 +72,7 @@ class ManifestTable:
     """One manifest entry: where its files are, how to parse them and where to store them."""
 
     name: str
+    path: str
     prefix: str
     schema: StructType
     sep: str
@@ -104,6 +105,7 @@ def parse_manifest(manifest_json: str, base_dir: str) -> list[ManifestTable]:
         out.append(
             ManifestTable(
                 name=t["name"],
+                path=_slashes(t["path"]),
                 prefix=pattern.split("*", 1)[0],
                 schema=StructType.fromJson(t["schema"]),
                 sep=t.get("sep") or ";",
@@ -127,7 +129,26 @@ def manifest_json(load_manifest: DataFrame, manifest_id: int) -> str:
 def ingest_manifest(
     spark: SparkSession, feed_lines: DataFrame, tables: list[ManifestTable]
 ) -> DataFrame:
-    """Load every manifest table from its feed files into typed, partitioned Parquet.
+    """Load every manifest table from its feed lines into typed, partitioned Parquet."""
+
+    def rows_of(t: ManifestTable) -> DataFrame:
+        return parse_lines(feed_lines, t.prefix, t.schema, t.date_format, t.sep)
+
+    return _ingest(spark, tables, rows_of)
+
+
+def ingest_manifest_files(spark: SparkSession, tables: list[ManifestTable], landing_root: str) -> DataFrame:
+    """Load every manifest table from the delimited files its path pattern names under ``landing_root``."""
+
+    def rows_of(t: ManifestTable) -> DataFrame:
+        pattern = t.path if t.path.startswith("/") or "://" in t.path else f"{landing_root.rstrip('/')}/{t.path}"
+        return read_delimited_files(spark, pattern, t.schema, t.date_format, t.sep)
+
+    return _ingest(spark, tables, rows_of)
+
+
+def _ingest(spark: SparkSession, tables: list[ManifestTable], rows_of) -> DataFrame:
+    """Write each table's typed rows, overwriting, then summarize the stored tables.
 
     Each table is overwritten whole, so a rerun (also after a stop midway)
     leaves the same tables. Returns per table the rows loaded and the number
@@ -135,7 +156,7 @@ def ingest_manifest(
     """
     summaries = []
     for t in tables:
-        rows = parse_lines(feed_lines, t.prefix, t.schema, t.date_format, t.sep).select(*t.schema.names)
+        rows = rows_of(t).select(*t.schema.names)
         write_partitioned(rows, t.location, t.partition_by, codec=t.codec)
         stored = read_staged(spark, tables, t.name)
         part = F.struct(*[F.col(c) for c in t.partition_by]) if t.partition_by else F.lit(None)

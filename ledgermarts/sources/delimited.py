@@ -32,6 +32,7 @@ from pyspark.sql.types import (
     LongType,
     ShortType,
     StringType,
+    StructField,
     StructType,
 )
 
@@ -143,3 +144,30 @@ def line_faults(
         .when(any_bad, "bad_value")
     )
     return fields.select("feed_file", "line_no", reason.alias("reason"))
+
+
+def read_delimited_files(
+    spark, paths, schema: StructType, date_format: str, sep: str = ";", header: bool = True
+) -> DataFrame:
+    """Typed rows of delimited files on storage, bound to ``schema`` by position.
+
+    Spark's CSV reader splits the files in parallel and handles quoting,
+    carriage returns and blank lines; every field is read as text and then
+    typed with the same strict rules as feed lines, so a bad field becomes
+    NULL without touching the rest of its row. The source file is kept in
+    ``feed_file``.
+    """
+    text_schema = StructType([StructField(f"_c{i}", StringType()) for i in range(len(schema.fields))])
+    raw = (
+        spark.read.schema(text_schema)
+        .option("header", header)
+        .option("sep", sep)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .csv(paths)
+    )
+    typed = [
+        typed_field(F.col(f"_c{i}"), f.dataType, date_format).alias(f.name) for i, f in enumerate(schema.fields)
+    ]
+    return raw.select(F.col("_metadata.file_path").alias("feed_file"), *typed)

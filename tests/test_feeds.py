@@ -134,3 +134,24 @@ def test_incremental_refresh_equals_full_rebuild_on_affected_days(spark, odd_dir
     days = [r[0] for r in refreshed.select("CutoffDate").distinct().collect()]
     full = jobs.corporate_payments(spark, odd_dir).filter(F.col("CutoffDate").isin(days))
     assert compare.spark_rows(refreshed) == compare.spark_rows(full)
+
+
+def test_manifest_ingest_from_files_matches_feed_lines(spark, odd_dir, tmp_path):
+    lines = jobs.T.read_table(spark, odd_dir, "feed_lines")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    by_file = {}
+    for r in lines.orderBy("feed_file", "line_no").collect():
+        by_file.setdefault(r.feed_file, []).append(r.line)
+    for name, texts in by_file.items():
+        (landing / name).write_text("\n".join(texts) + "\n", encoding="utf-8")
+    text = feeds.manifest_json(jobs.T.read_table(spark, odd_dir, "load_manifest"), 1)
+    from_lines = feeds.parse_manifest(text, str(tmp_path / "a"))
+    from_files = feeds.parse_manifest(text, str(tmp_path / "b"))
+    want = {r.table_name: tuple(r) for r in feeds.ingest_manifest(spark, lines, from_lines).collect()}
+    got = {r.table_name: tuple(r) for r in feeds.ingest_manifest_files(spark, from_files, str(tmp_path)).collect()}
+    assert got == want
+    for t in from_lines:
+        a = compare.spark_rows(feeds.read_staged(spark, from_lines, t.name))
+        b = compare.spark_rows(feeds.read_staged(spark, from_files, t.name))
+        assert a == b, t.name
