@@ -90,12 +90,18 @@ def rate_calendar(rates: DataFrame, horizon) -> DataFrame:
     )
 
 
-def asof_rate_join(postings: DataFrame, rates: DataFrame) -> DataFrame:
+def asof_rate_join(postings: DataFrame, rates: DataFrame, ties: str = "max") -> DataFrame:
     """Attach the latest quote on or before each posting's date (inner join).
 
     Postings with a NULL date or currency, an unquoted currency or no earlier
-    quote drop. Currency codes compare exactly. Never adds rows.
+    quote drop. Currency codes compare exactly. With ``ties="max"`` (the
+    default) a day quoted several times gives its largest rate and the join
+    never adds rows. ``ties="all"`` instead joins every quote row of the
+    chosen day, one output row per quote row, as a plain rank-one filter over
+    the quotes would.
     """
+    if ties not in ("max", "all"):
+        raise ValueError("ties must be 'max' or 'all'")
     horizon, calendar_rows = rate_summary(rates)
     cols = [c for c in POSTING_COLUMNS if c in postings.columns] + [
         c for c in postings.columns if c not in POSTING_COLUMNS
@@ -112,7 +118,19 @@ def asof_rate_join(postings: DataFrame, rates: DataFrame) -> DataFrame:
         (F.col("p.Currency") == F.col("c.Currency")) & (lookup_day == F.col("c.rate_day")),
         "inner",
     )
-    return joined.select(*[F.col(f"p.{c}") for c in cols], F.col("c.Rate"), F.col("c.RateDate"))
+    picked = joined.select(*[F.col(f"p.{c}") for c in cols], F.col("c.Rate"), F.col("c.RateDate"))
+    if ties == "max":
+        return picked
+    quote_rows = broadcast_if_small(
+        rates.filter(F.col("Currency").isNotNull() & F.col("RateDate").isNotNull()).select(
+            F.col("Currency").alias("q_cur"), F.col("RateDate").alias("q_date"), F.col("Rate").alias("q_rate")
+        ),
+        CALENDAR_BROADCAST_ROWS,
+    )
+    every = picked.join(
+        quote_rows, (F.col("Currency") == F.col("q_cur")) & (F.col("RateDate") == F.col("q_date")), "inner"
+    )
+    return every.select(*cols, F.col("q_rate").alias("Rate"), "RateDate")
 
 
 def latest_quote_per_currency(rates: DataFrame) -> DataFrame:

@@ -99,3 +99,15 @@ def test_old_quote_carries_forward_and_later_quote_is_ignored(spark, registers):
     rows = _run(spark, registers, [(1, 2, DAY, Decimal("1.00"), "USD", "x"), (1, 2, dt.date(2019, 1, 1), Decimal("1.00"), "USD", "x")],
                 rates)
     assert [(r.CutoffDate, r.PaymentAmt) for r in rows] == [(DAY, Decimal("2.00"))]
+
+
+def test_all_ties_mode_counts_each_tied_quote(spark):
+    from ledgermarts.operators.measures import converted_amounts
+    from ledgermarts.operators.rates import asof_rate_join
+
+    rates = _rates(spark, [("USD", Decimal("2.00"), DAY), ("USD", Decimal("3.00"), DAY)])
+    ops = spark.createDataFrame([(1, 2, DAY, Decimal("10.00"), "USD", "x")], OPS)
+    assert asof_rate_join(ops, rates).count() == 1
+    every = asof_rate_join(ops, rates, ties="all")
+    assert every.count() == 2
+    assert [r.AmtInNatRate for r in converted_amounts(every).collect()] == [Decimal("60.0000")]
