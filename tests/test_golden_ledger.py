@@ -124,6 +124,16 @@ def test_mart_plan_reads_postings_once_without_python(ledger):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_mart_scans_postings_once(spark, odd_dir):
+    from ledgermarts import jobs
+
+    plan = jobs.corporate_payments(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "operations.parquet" in line]
+    assert len(scans) == 1
+    assert "PushedFilters: [IsNotNull(Currency)]" in scans[0]
+    assert "ReceivedAt" not in scans[0]
+
+
 def test_conflicting_register_rows_fail_the_build(spark, ledger, tmp_path):
     ops, rates, accounts, clients, masks = ledger
     # A made-up second row for account 10 with a different owner.
