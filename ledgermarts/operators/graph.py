@@ -20,12 +20,19 @@ CHECKPOINT_EVERY = 5
 
 
 def _cut(spark: SparkSession, df: DataFrame, round_no: int) -> DataFrame:
+    """Keep a round's node table: a reliable checkpoint every few rounds, a cache otherwise."""
     if round_no % CHECKPOINT_EVERY == 0:
         ensure_checkpoint_dir(spark)
         return df.checkpoint(eager=True)
     return df.cache()
 
 
+def _release(df: DataFrame) -> None:
+    """Drop a previous round's cached table once the next round is materialized."""
+    if df.storageLevel.useMemory or df.storageLevel.useDisk:
+        df.unpersist()
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
@@ -67,6 +74,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
             .limit(1)
             .count()
         )
+        _release(labels)
         labels = jumped
         if changed == 0:
             break
@@ -119,6 +127,7 @@ def pagerank(
             F.sum(F.abs(F.col("score") - F.col("previous"))).alias("delta"),
             F.sum(F.when(~F.col("has_out"), F.col("score"))).alias("dangling"),
         ).first()
+        _release(ranks)
         ranks = new.drop("previous")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:

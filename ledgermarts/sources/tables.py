@@ -62,10 +62,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     work such as pattern matching. Large inputs already have many splits and
     pass through unchanged, with no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def unique_accounts(accounts_df: DataFrame) -> DataFrame:
