@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermarts import schemas
+from ledgermarts.operators import graph
 from ledgermarts.operators import masks as mask_ops
 from ledgermarts.operators import measures as meas
 from ledgermarts.operators import rates as rate_ops
-from ledgermarts.operators import graph
 from ledgermarts.plans import feeds, flows, marts, models, quality, sketches, sql
 from ledgermarts.session import new_run_dir
 from ledgermarts.sources import tables as T
@@ -169,29 +169,7 @@ def comment_list_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mask_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per mask: postings and distinct comments it matches, masks without hits included."""
-    from ledgermarts.functions.patterns import matched_mask_ids
-
-    masks = _masks(spark, tables_dir)
-    indexed = mask_ops.indexed_masks(masks)
-    counts = (
-        T.operations(spark, tables_dir)
-        .filter(F.col("Comment").isNotNull())
-        .groupBy("Comment")
-        .agg(F.count(F.lit(1)).alias("postings"))
-    )
-    hits = (
-        counts.select(F.explode(matched_mask_ids(F.col("Comment"), [(i, m) for i, _, _, m in indexed])).alias("id"),
-                      "postings")
-        .groupBy("id")
-        .agg(F.sum("postings").alias("postings"), F.count(F.lit(1)).alias("comments"))
-    )
-    return masks.join(hits, "id", "left").select(
-        "list_num",
-        "position",
-        "mask_string",
-        F.coalesce(F.col("postings"), F.lit(0)).cast("bigint").alias("postings"),
-        F.coalesce(F.col("comments"), F.lit(0)).cast("bigint").alias("comments"),
-    )
+    return mask_ops.mask_hit_counts(T.operations(spark, tables_dir), _masks(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- marts

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgermarts.functions.patterns import (
     WELL_FORMED_ESCAPES,
+    matched_mask_ids,
     matches_any,
     strip_outer_whitespace,
 )
@@ -104,3 +105,30 @@ def mask_semi_join(postings: DataFrame, masks: list[str], comment: str = "Commen
 def mask_anti_join(postings: DataFrame, masks: list[str], comment: str = "Comment") -> DataFrame:
     """Postings whose comment matches no mask; NULL comments are kept."""
     return postings.filter(~comment_matches(F.col(comment), masks))
+
+
+def mask_hit_counts(postings: DataFrame, masks: DataFrame) -> DataFrame:
+    """Per mask: postings and distinct comments it matches, masks without hits included.
+
+    Postings are first counted per distinct comment (partial aggregation), so
+    each comment is matched against every mask once; the ids of the matching
+    masks are exploded and summed per mask.
+    """
+    indexed = [(i, m) for i, _, _, m in indexed_masks(masks)]
+    counts = (
+        postings.filter(F.col("Comment").isNotNull())
+        .groupBy("Comment")
+        .agg(F.count(F.lit(1)).alias("postings"))
+    )
+    hits = (
+        counts.select(F.explode(matched_mask_ids(F.col("Comment"), indexed)).alias("id"), "postings")
+        .groupBy("id")
+        .agg(F.sum("postings").alias("postings"), F.count(F.lit(1)).alias("comments"))
+    )
+    return masks.join(hits, "id", "left").select(
+        "list_num",
+        "position",
+        "mask_string",
+        F.coalesce(F.col("postings"), F.lit(0)).cast("bigint").alias("postings"),
+        F.coalesce(F.col("comments"), F.lit(0)).cast("bigint").alias("comments"),
+    )
