@@ -20,6 +20,7 @@ inside generated code:
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,6 +100,11 @@ def typed_field(raw: Column, data_type: DataType, date_format: str) -> Column:
     return F.when(present, value)
 
 
+def unparsable(raw: Column, data_type: DataType, date_format: str) -> Column:
+    """True for a non-empty field that does not parse as ``data_type``."""
+    return raw.isNotNull() & (raw != "") & typed_field(raw, data_type, date_format).isNull()
+
+
 def data_lines(feed_lines: DataFrame, prefix: str) -> DataFrame:
     """Non-header, non-blank lines of the files whose name starts with ``prefix``."""
     return (
@@ -130,14 +136,10 @@ def line_faults(
         "feed_file", "line_no", split_fields(F.col("text"), sep).alias("fields")
     )
     bad_values = [
-        (lambda raw, f=f: raw.isNotNull() & (raw != "") & typed_field(raw, f.dataType, date_format).isNull())(
-            F.try_element_at(F.col("fields"), F.lit(i + 1))
-        )
+        unparsable(F.try_element_at(F.col("fields"), F.lit(i + 1)), f.dataType, date_format)
         for i, f in enumerate(schema.fields)
     ]
-    any_bad = bad_values[0]
-    for b in bad_values[1:]:
-        any_bad = any_bad | b
+    any_bad = reduce(lambda a, b: a | b, bad_values)
     reason = (
         F.when(F.size("fields") != len(schema.fields), "field_count")
         .when(F.col("fields")[0] == "", "missing_key")
