@@ -52,11 +52,64 @@ def spark_like_pattern(mask: str) -> str:
     return "".join(out)
 
 
+def mask_segments(mask: str) -> list[str] | None:
+    """Literal runs between the ``%`` wildcards of a mask wrapped in ``%``.
+
+    Returns None when the mask is not of that simple form (it has a ``_``
+    wildcard, or does not both start and end with an unescaped ``%``); such
+    masks are matched with Spark's LIKE.
+    """
+    runs, current, i = [], [], 0
+    wildcard_at = []
+    while i < len(mask):
+        ch = mask[i]
+        if ch == "\\":
+            current.append(mask[i + 1] if i + 1 < len(mask) else "\\")
+            i += 2
+            continue
+        if ch == "_":
+            return None
+        if ch == "%":
+            wildcard_at.append(i)
+            runs.append("".join(current))
+            current = []
+        else:
+            current.append(ch)
+        i += 1
+    runs.append("".join(current))
+    if not wildcard_at or wildcard_at[0] != 0 or wildcard_at[-1] != len(mask) - 1:
+        return None
+    return [r for r in runs if r]
+
+
+def like_test(text: Column, mask: str) -> Column:
+    """``text LIKE mask`` with the same result, in the cheapest form Spark evaluates.
+
+    A mask ``%a%`` becomes a substring test and ``%a%b%`` an ordered search
+    for ``a`` then ``b`` after it (the leftmost match of each run leaves the
+    most room for the rest, so this is exact). Other masks use LIKE.
+    """
+    runs = mask_segments(mask)
+    if runs is None:
+        return text.like(spark_like_pattern(mask))
+    if not runs:
+        return text.isNotNull()
+    found = None
+    start = F.lit(1)
+    for run in runs:
+        at = F.call_function("locate", F.lit(run), text, start)
+        found = at > 0 if found is None else found & (at > 0)
+        start = at + F.lit(len(run))
+    if len(runs) == 1:
+        return text.contains(runs[0])
+    return found
+
+
 def matches_any(text: Column, masks: list[str]) -> Column:
     """True if ``text`` matches at least one mask; false for NULL text or no masks."""
     if not masks:
         return F.lit(False)
-    tests = [text.like(spark_like_pattern(m)) for m in masks]
+    tests = [like_test(text, m) for m in masks]
     return F.coalesce(reduce(lambda a, b: a | b, tests), F.lit(False))
 
 
@@ -64,8 +117,5 @@ def matched_mask_ids(text: Column, masks: list[tuple[int, str]]) -> Column:
     """Array of the ids of all masks that ``text`` matches (empty for NULL text)."""
     if not masks:
         return F.array().cast("array<bigint>")
-    hits = [
-        F.when(F.coalesce(text.like(spark_like_pattern(m)), F.lit(False)), F.lit(i).cast("bigint"))
-        for i, m in masks
-    ]
+    hits = [F.when(F.coalesce(like_test(text, m), F.lit(False)), F.lit(i).cast("bigint")) for i, m in masks]
     return F.array_compact(F.array(*hits))

@@ -84,3 +84,24 @@ def test_partitioning_does_not_change_the_mart(spark, odd_dir):
         assert compare.spark_rows(jobs.corporate_payments(spark, odd_dir)) == base
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_compiled_masks_agree_with_like(spark, odd_dir):
+    from functools import reduce
+
+    from ledgermarts.functions.patterns import like_test
+
+    masks = [m for ms in jobs.mask_ops.masks_by_list(jobs._masks(spark, odd_dir)).values() for m in ms]
+    # Made-up masks covering runs, escapes, repeats and forms that must stay LIKE.
+    masks += ["%a%a%", "%ab%ba%", "%\\\\%", "%x\\%y%", "%%", "%", "a%", "%a", "%a_b%", "%ёж%", "%о%о%о%"]
+    comments = jobs.T.operations(spark, odd_dir).select("Comment").distinct()
+    # Made-up comments for the test: overlaps, a backslash, a literal percent and NULL.
+    extra = spark.createDataFrame([("aa",), ("aba",), ("abba",), ("x%y",), ("\\",), ("",), (None,), ("ооо",)], "Comment string")
+    texts = comments.unionByName(extra)
+    c = F.col("Comment")
+    diffs = [
+        F.sum((~F.coalesce(like_test(c, m), F.lit(False)).eqNullSafe(F.coalesce(c.like(spark_like_pattern(m)), F.lit(False)))).cast("int"))
+        for m in masks
+    ]
+    row = texts.agg(reduce(lambda a, b: a + b, diffs).alias("d")).first()
+    assert row["d"] == 0
