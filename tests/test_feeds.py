@@ -155,3 +155,28 @@ def test_manifest_ingest_from_files_matches_feed_lines(spark, odd_dir, tmp_path)
         a = compare.spark_rows(feeds.read_staged(spark, from_lines, t.name))
         b = compare.spark_rows(feeds.read_staged(spark, from_files, t.name))
         assert a == b, t.name
+
+
+def test_manifest_locations_and_codecs(spark, odd_dir, tmp_path):
+    import glob
+    import os
+
+    lines = jobs.T.read_table(spark, odd_dir, "feed_lines")
+    for manifest_id, codec_mark in ((1, None), (2, ".snappy.")):
+        base = tmp_path / f"m{manifest_id}"
+        text = feeds.manifest_json(jobs.T.read_table(spark, odd_dir, "load_manifest"), manifest_id)
+        tables = feeds.parse_manifest(text, str(base))
+        feeds.ingest_manifest(spark, lines, tables).collect()
+        for t in tables:
+            assert "\\" not in t.location and t.location.endswith(f"/{t.name}.parquet")
+            files = glob.glob(os.path.join(t.location, "*", "*.parquet"))
+            assert files, t.location
+            assert all(os.path.basename(os.path.dirname(f)).startswith(t.partition_by[0] + "=") for f in files)
+            if codec_mark:
+                assert all(codec_mark in os.path.basename(f) for f in files)
+            else:
+                assert not any(".snappy." in os.path.basename(f) for f in files)
+    second = {t.name: t.location for t in feeds.parse_manifest(
+        feeds.manifest_json(jobs.T.read_table(spark, odd_dir, "load_manifest"), 2), "/base")}
+    assert second["Operation"] == "/base/staging/second/Operation.parquet"
+    assert second["Rate"] == "/base/staging/parquet/Rate.parquet"
