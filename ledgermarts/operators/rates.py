@@ -6,9 +6,11 @@ currency's first quote up to the last quote date of the whole table (the
 horizon). A posting then needs a single equality lookup on
 ``(Currency, min(DateOp, horizon))``: beyond the horizon no currency has a
 newer quote, so the horizon day carries each currency's latest rate. The
-calendar's size depends on the rate history only, never on the postings; it
-is counted before it is broadcast, and above the bound Spark plans an
-ordinary shuffle join instead.
+calendar's size depends on the rate history, never on the number of
+postings; it is computed before the calendar is broadcast. When the history
+is long (or holds a stray far-off date), the calendar is first cut to the
+days the postings span, and if it is still too large Spark plans an ordinary
+shuffle join instead.
 """
 
 from __future__ import annotations
@@ -52,12 +54,8 @@ def validity_periods(rates: DataFrame) -> DataFrame:
     )
 
 
-def rate_summary(rates: DataFrame):
-    """The last quote date of the table and the size of the daily calendar up to it.
-
-    One small job: first and last quote date per currency, size-checked
-    before it is collected.
-    """
+def rate_spans(rates: DataFrame) -> list[tuple]:
+    """First and last quote date of every currency, from one size-checked collect."""
     spans = (
         quote_days(rates)
         .groupBy("Currency")
@@ -67,10 +65,26 @@ def rate_summary(rates: DataFrame):
     )
     if len(spans) > CURRENCY_BROADCAST_ROWS:
         raise ValueError(f"more than {CURRENCY_BROADCAST_ROWS} quoted currencies")
+    return [(r["first"], r["last"]) for r in spans]
+
+
+def calendar_rows(spans: list[tuple], lo, hi) -> int:
+    """Rows of the daily calendar clamped to the days ``lo`` .. ``hi``."""
+    total = 0
+    for first, _ in spans:
+        start = max(first, lo) if lo else first
+        if start <= hi:
+            total += (hi - start).days + 1
+    return total
+
+
+def rate_summary(rates: DataFrame):
+    """The last quote date of the table and the size of the daily calendar up to it."""
+    spans = rate_spans(rates)
     if not spans:
         return None, 0
-    horizon = max(r["last"] for r in spans)
-    return horizon, sum((horizon - r["first"]).days + 1 for r in spans)
+    horizon = max(last for _, last in spans)
+    return horizon, calendar_rows(spans, None, horizon)
 
 
 def rate_horizon(rates: DataFrame):
@@ -78,15 +92,26 @@ def rate_horizon(rates: DataFrame):
     return rate_summary(rates)[0]
 
 
-def rate_calendar(rates: DataFrame, horizon) -> DataFrame:
-    """One row per currency and day, from its first quote to ``horizon``, with the rate in force."""
+def rate_calendar(rates: DataFrame, horizon, lo=None, hi=None) -> DataFrame:
+    """One row per currency and day with the rate in force.
+
+    Days run from the currency's first quote (or ``lo`` if later) to
+    ``horizon`` (or ``hi`` if earlier).
+    """
     periods = validity_periods(rates)
+    first_day = F.col("valid_from") if lo is None else F.greatest(F.col("valid_from"), F.lit(lo))
     last_day = F.coalesce(F.col("valid_to"), F.lit(horizon))
-    return periods.select(
-        "Currency",
-        F.explode(F.sequence(F.col("valid_from"), last_day)).alias("rate_day"),
-        "Rate",
-        F.col("valid_from").alias("RateDate"),
+    if hi is not None:
+        last_day = F.least(last_day, F.lit(hi))
+    return (
+        periods.select("Currency", first_day.alias("d0"), last_day.alias("d1"), "Rate", "valid_from")
+        .filter(F.col("d0") <= F.col("d1"))
+        .select(
+            "Currency",
+            F.explode(F.sequence(F.col("d0"), F.col("d1"))).alias("rate_day"),
+            "Rate",
+            F.col("valid_from").alias("RateDate"),
+        )
     )
 
 
@@ -102,17 +127,28 @@ def asof_rate_join(postings: DataFrame, rates: DataFrame, ties: str = "max") ->
     """
     if ties not in ("max", "all"):
         raise ValueError("ties must be 'max' or 'all'")
-    horizon, calendar_rows = rate_summary(rates)
+    spans = rate_spans(rates)
     cols = [c for c in POSTING_COLUMNS if c in postings.columns] + [
         c for c in postings.columns if c not in POSTING_COLUMNS
     ]
-    if horizon is None:
+    if not spans:
         return postings.select(*cols, F.lit(None).cast("decimal(15,2)").alias("Rate"),
                                F.lit(None).cast("date").alias("RateDate")).limit(0)
-    calendar = rate_calendar(rates, horizon)
-    if calendar_rows <= CALENDAR_BROADCAST_ROWS:
+    horizon = max(last for _, last in spans)
+    lo, hi = None, horizon
+    size = calendar_rows(spans, lo, hi)
+    if size > CALENDAR_BROADCAST_ROWS and not postings.isStreaming:
+        # A long quote history: keep only the days postings can look up.
+        bounds = postings.agg(F.min("DateOp"), F.max("DateOp")).first()
+        if bounds[0] is None:
+            lo, hi = horizon, horizon
+        else:
+            lo, hi = bounds[0], min(horizon, bounds[1])
+        size = calendar_rows(spans, lo, hi)
+    calendar = rate_calendar(rates, horizon, lo, hi)
+    if size <= CALENDAR_BROADCAST_ROWS:
         calendar = F.broadcast(calendar)
-    lookup_day = F.when(F.col("p.DateOp") > F.lit(horizon), F.lit(horizon)).otherwise(F.col("p.DateOp"))
+    lookup_day = F.when(F.col("p.DateOp") > F.lit(hi), F.lit(hi)).otherwise(F.col("p.DateOp"))
     joined = postings.alias("p").join(
         calendar.alias("c"),
         (F.col("p.Currency") == F.col("c.Currency")) & (lookup_day == F.col("c.rate_day")),

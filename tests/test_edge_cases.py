@@ -111,3 +111,27 @@ def test_all_ties_mode_counts_each_tied_quote(spark):
     every = asof_rate_join(ops, rates, ties="all")
     assert every.count() == 2
     assert [r.AmtInNatRate for r in converted_amounts(every).collect()] == [Decimal("60.0000")]
+
+
+def test_stray_quote_date_keeps_the_calendar_small(spark, monkeypatch):
+    from ledgermarts.operators import rates as R
+
+    monkeypatch.setattr(R, "CALENDAR_BROADCAST_ROWS", 50)
+    rates = _rates(
+        spark,
+        [("USD", Decimal("2.00"), dt.date(2024, 1, 1)), ("EU", Decimal("3.00"), dt.date(2024, 2, 1)),
+         ("EU", Decimal("4.00"), dt.date(2999, 1, 1))],
+    )
+    ops = spark.createDataFrame(
+        [(1, 2, dt.date(2024, 2, 10), Decimal("1.00"), "USD", "x"), (1, 2, dt.date(2024, 2, 12), Decimal("1.00"), "EU", "x"),
+         (1, 2, dt.date(2023, 12, 31), Decimal("1.00"), "EU", "x")],
+        OPS,
+    )
+    got = sorted((r.Currency, r.DateOp, r.Rate, r.RateDate) for r in R.asof_rate_join(ops, rates).collect())
+    assert got == [
+        ("EU", dt.date(2024, 2, 12), Decimal("3.00"), dt.date(2024, 2, 1)),
+        ("USD", dt.date(2024, 2, 10), Decimal("2.00"), dt.date(2024, 1, 1)),
+    ]
+    spans = R.rate_spans(rates)
+    assert R.calendar_rows(spans, None, dt.date(2999, 1, 1)) > 300_000
+    assert R.calendar_rows(spans, dt.date(2023, 12, 31), dt.date(2024, 2, 12)) == 43 + 12
