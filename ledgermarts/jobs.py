@@ -445,3 +445,8 @@ def account_daily_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dormant_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registered accounts without any posting."""
     return quality.dormant_accounts(T.operations(spark, tables_dir), T.accounts(spark, tables_dir))
+
+
+def payee_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per payer and month, the share of outgoing money taken by the largest payee."""
+    return flows.payee_concentration(_converted(spark, tables_dir))

@@ -163,3 +163,35 @@ def account_daily_balance(converted: DataFrame) -> DataFrame:
         to_money(F.col("net_raw")).alias("net_amt"),
         round_cents(F.sum("net_raw").over(w)).alias("balance"),
     )
+
+
+def payee_concentration(converted: DataFrame) -> DataFrame:
+    """Per payer and month: total converted money sent, payees, and the largest payee's share.
+
+    Two aggregations with map-side combining: money per payer, month and
+    payee, then per payer and month the total and the largest payee (ties to
+    the smaller payee id). No payer's payees are ever gathered in one place.
+    """
+    month = F.trunc("DateOp", "month").alias("month")
+    pairs = (
+        converted.filter(
+            F.col("AccountDB").isNotNull() & F.col("AccountCR").isNotNull() & F.col("value").isNotNull()
+        )
+        .groupBy("AccountDB", month, "AccountCR")
+        .agg(F.sum("value").alias("pair_total"))
+    )
+    top = F.max(F.struct(F.col("pair_total"), (-F.col("AccountCR")).alias("neg_payee")))
+    per_payer = pairs.groupBy("AccountDB", "month").agg(
+        F.sum("pair_total").alias("total_raw"), F.count(F.lit(1)).alias("payees"), top.alias("top")
+    )
+    share = F.when(
+        F.col("total_raw") != 0, F.col("top.pair_total").cast("double") / F.col("total_raw").cast("double")
+    )
+    return per_payer.select(
+        "AccountDB",
+        "month",
+        "payees",
+        round_cents(F.col("total_raw")).alias("total"),
+        (-F.col("top.neg_payee")).alias("top_payee"),
+        share.alias("top_share"),
+    )

@@ -504,3 +504,24 @@ SELECT DISTINCT AccountID, AccountNum, ClientId, DateOpen FROM accounts a
 WHERE AccountID IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM operations o WHERE o.AccountDB = a.AccountID OR o.AccountCR = a.AccountID)
 """
+
+PAYEE_CONCENTRATION = (
+    "WITH "
+    + _CONV
+    + """,
+pairs AS (
+  SELECT AccountDB, date_trunc('month', DateOp)::DATE AS month, AccountCR, sum(v) AS t
+  FROM conv WHERE AccountDB IS NOT NULL AND AccountCR IS NOT NULL AND v IS NOT NULL
+  GROUP BY AccountDB, date_trunc('month', DateOp), AccountCR
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY AccountDB, month ORDER BY t DESC, AccountCR) AS r,
+         sum(t) OVER (PARTITION BY AccountDB, month) AS total_raw,
+         count(*) OVER (PARTITION BY AccountDB, month) AS payees
+  FROM pairs
+)
+SELECT AccountDB, month, payees, TRY_CAST(total_raw AS DECIMAL(38,2)) AS total, AccountCR AS top_payee,
+       CASE WHEN total_raw <> 0 THEN CAST(t AS DOUBLE) / CAST(total_raw AS DOUBLE) END AS top_share
+FROM ranked WHERE r = 1
+"""
+)

@@ -53,6 +53,7 @@ CASES = [
     ("frequent_comments", R.FREQUENT_COMMENTS),
     ("account_daily_balance", R.ACCOUNT_DAILY_BALANCE),
     ("dormant_accounts", R.DORMANT_ACCOUNTS),
+    ("payee_concentration", R.PAYEE_CONCENTRATION),
 ]
 
 
