@@ -450,3 +450,24 @@ def dormant_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payee_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per payer and month, the share of outgoing money taken by the largest payee."""
     return flows.payee_concentration(_converted(spark, tables_dir))
+
+
+def register_views(spark: SparkSession, tables_dir: str) -> list[str]:
+    """Register the staged tables and the three marts as temporary views.
+
+    Nothing runs until a query uses a view, e.g.
+    ``spark.sql("SELECT * FROM corporate_info WHERE ClientId = 42")``.
+    """
+    names = ["operations", "rates", "accounts", "client_register", "mask_lists"]
+    tables = {n: T.read_table(spark, tables_dir, n) for n in names}
+    payments = marts.corporate_payments(
+        tables["operations"], tables["rates"], tables["accounts"], tables["client_register"],
+        mask_ops.mask_table(tables["mask_lists"]),
+    )
+    account_mart = marts.corporate_account(payments, tables["accounts"], tables["client_register"])
+    views = {
+        "corporate_payments": payments,
+        "corporate_account": account_mart,
+        "corporate_info": marts.corporate_info(account_mart, tables["client_register"]),
+    }
+    return sql.register_views(spark, tables, views)

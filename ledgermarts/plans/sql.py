@@ -33,3 +33,10 @@ def run_sql_steps(
         result = spark.sql(text)
         result.createOrReplaceTempView(name)
     return result
+
+
+def register_views(spark: SparkSession, tables: dict[str, DataFrame], marts: dict[str, DataFrame]) -> list[str]:
+    """Register staged tables and (lazy) marts as temporary views for SQL users; returns the names."""
+    for name, df in {**tables, **marts}.items():
+        df.createOrReplaceTempView(name)
+    return sorted({**tables, **marts})

@@ -105,3 +105,11 @@ def test_compiled_masks_agree_with_like(spark, odd_dir):
     ]
     row = texts.agg(reduce(lambda a, b: a + b, diffs).alias("d")).first()
     assert row["d"] == 0
+
+
+def test_registered_views_answer_sql(spark, odd_dir):
+    names = jobs.register_views(spark, odd_dir)
+    assert {"operations", "corporate_payments", "corporate_info"} <= set(names)
+    got = spark.sql("SELECT count(*) FROM corporate_payments WHERE PaymentAmt IS NOT NULL").first()[0]
+    want = jobs.corporate_payments(spark, odd_dir).filter("PaymentAmt IS NOT NULL").count()
+    assert got == want
