@@ -46,7 +46,7 @@ from ledgermarts.operators.measures import (
 from ledgermarts.operators.rates import asof_rate_join
 from ledgermarts.plans.feeds import FEEDS
 from ledgermarts.sources.delimited import line_faults, parse_lines
-from ledgermarts.sources.tables import unique_accounts
+from ledgermarts.session import ensure_checkpoint_dir
 from ledgermarts.streaming.merge import merge_into_days
 
 FEED_LINES = StructType(
@@ -175,11 +175,15 @@ def start_corporate_payments(
     flagged = with_mask_flags(conv, list1, list2).select(
         "AccountDB", "AccountCR", "DateOp", "value", "in_list1", "in_list2"
     )
-    leg_rows = with_counterparty_flags(legs(flagged), account_flags(accounts, clients))
+    # Register lookups are fixed for the life of the stream: build them once
+    # instead of deduplicating the registers again in every micro-batch.
+    ensure_checkpoint_dir(spark)
+    flags = account_flags(accounts, clients).checkpoint(eager=True)
+    leg_rows = with_counterparty_flags(legs(flagged), flags)
     sums = leg_rows.groupBy("AccountID", "DateOp").agg(
         F.max(F.col("is_out").cast("int")).alias("has_out"), *[measure_sum(m) for m in MEASURES]
     )
-    owners = unique_accounts(accounts).select(F.col("AccountID").alias("owner_acc"), "ClientId")
+    owners = flags.select(F.col("AccountID").alias("owner_acc"), "ClientId")
     target = f"{out_dir}/corporate_payments"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
