@@ -12,11 +12,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
 def shared_root(spark: SparkSession) -> str:
     """Folder for job outputs: the session's checkpoint folder, else the warehouse."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
@@ -24,12 +29,12 @@ def shared_root(spark: SparkSession) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting one under the shared root only if unset."""
-    current = spark.sparkContext.getCheckpointDir()
+    current = _context_checkpoint_dir(spark) or spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current
     path = f"{shared_root(spark)}/ledgermarts-checkpoints"
     spark.sparkContext.setCheckpointDir(path)
-    return spark.sparkContext.getCheckpointDir() or path
+    return _context_checkpoint_dir(spark) or path
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
