@@ -29,10 +29,10 @@ def shared_root(spark: SparkSession) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting one under the shared root only if unset."""
-    current = _context_checkpoint_dir(spark) or spark.conf.get("spark.checkpoint.dir", None)
+    current = _context_checkpoint_dir(spark)
     if current:
         return current
-    path = f"{shared_root(spark)}/ledgermarts-checkpoints"
+    path = spark.conf.get("spark.checkpoint.dir", None) or f"{shared_root(spark)}/ledgermarts-checkpoints"
     spark.sparkContext.setCheckpointDir(path)
     return _context_checkpoint_dir(spark) or path
 
