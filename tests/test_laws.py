@@ -113,3 +113,11 @@ def test_registered_views_answer_sql(spark, odd_dir):
     got = spark.sql("SELECT count(*) FROM corporate_payments WHERE PaymentAmt IS NOT NULL").first()[0]
     want = jobs.corporate_payments(spark, odd_dir).filter("PaymentAmt IS NOT NULL").count()
     assert got == want
+
+
+def test_packaged_sql_steps_agree_with_the_account_mart(spark, odd_dir):
+    steps = jobs.sql_steps(spark, odd_dir).alias("s")
+    mart = jobs.corporate_account(spark, odd_dir).alias("m")
+    joined = steps.join(mart, ["AccountID", "CutoffDate"])
+    assert joined.count() == mart.count()
+    assert joined.filter(~F.col("s.TotalAmt").eqNullSafe(F.col("m.TotalAmt"))).count() == 0
