@@ -143,7 +143,8 @@ def asof_rate_join(postings: DataFrame, rates: DataFrame, ties: str = "max") ->
         if bounds[0] is None:
             lo, hi = horizon, horizon
         else:
-            lo, hi = bounds[0], min(horizon, bounds[1])
+            hi = min(horizon, bounds[1])
+            lo = min(bounds[0], hi)
         size = calendar_rows(spans, lo, hi)
     calendar = rate_calendar(rates, horizon, lo, hi)
     if size <= CALENDAR_BROADCAST_ROWS:

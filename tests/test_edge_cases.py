@@ -135,3 +135,13 @@ def test_stray_quote_date_keeps_the_calendar_small(spark, monkeypatch):
     spans = R.rate_spans(rates)
     assert R.calendar_rows(spans, None, dt.date(2999, 1, 1)) > 300_000
     assert R.calendar_rows(spans, dt.date(2023, 12, 31), dt.date(2024, 2, 12)) == 43 + 12
+
+
+def test_clamped_calendar_serves_postings_after_the_last_quote(spark, monkeypatch):
+    from ledgermarts.operators import rates as R
+
+    monkeypatch.setattr(R, "CALENDAR_BROADCAST_ROWS", 5)
+    rates = _rates(spark, [("USD", Decimal("2.00"), dt.date(2020, 1, 1)), ("USD", Decimal("3.00"), dt.date(2021, 1, 1))])
+    ops = spark.createDataFrame([(1, 2, dt.date(2024, 5, 5), Decimal("1.00"), "USD", "x")], OPS)
+    got = [(r.Rate, r.RateDate) for r in R.asof_rate_join(ops, rates).collect()]
+    assert got == [(Decimal("3.00"), dt.date(2021, 1, 1))]
