@@ -180,3 +180,28 @@ def test_manifest_locations_and_codecs(spark, odd_dir, tmp_path):
         feeds.manifest_json(jobs.T.read_table(spark, odd_dir, "load_manifest"), 2), "/base")}
     assert second["Operation"] == "/base/staging/second/Operation.parquet"
     assert second["Rate"] == "/base/staging/parquet/Rate.parquet"
+
+
+def test_mart_build_rerun_after_a_stop_gives_the_same_marts(spark, odd_dir, tmp_path):
+    from ledgermarts import schemas
+    from ledgermarts.plans import marts
+
+    out = str(tmp_path / "marts")
+    args = (
+        jobs.T.operations(spark, odd_dir),
+        jobs.T.rates(spark, odd_dir),
+        jobs.T.accounts(spark, odd_dir),
+        jobs.T.clients(spark, odd_dir),
+        jobs.T.mask_lists(spark, odd_dir),
+    )
+    # A stopped run: only part of the payments mart got written.
+    jobs.corporate_payments(spark, odd_dir).limit(10).write.mode("overwrite").partitionBy("CutoffDate").parquet(
+        out + "/corporate_payments"
+    )
+    paths = marts.build_marts(spark, *args, out)
+    first = {k: compare.spark_rows(spark.read.parquet(v)) for k, v in paths.items()}
+    marts.build_marts(spark, *args, out)
+    second = {k: compare.spark_rows(spark.read.parquet(v)) for k, v in paths.items()}
+    assert first == second
+    stored = marts.read_mart(spark, paths["corporate_payments"], schemas.CORPORATE_PAYMENTS)
+    assert compare.spark_rows(stored) == compare.spark_rows(jobs.corporate_payments(spark, odd_dir))
