@@ -205,3 +205,34 @@ def test_mart_build_rerun_after_a_stop_gives_the_same_marts(spark, odd_dir, tmp_
     assert first == second
     stored = marts.read_mart(spark, paths["corporate_payments"], schemas.CORPORATE_PAYMENTS)
     assert compare.spark_rows(stored) == compare.spark_rows(jobs.corporate_payments(spark, odd_dir))
+
+
+def test_refreshing_all_marts_equals_a_full_build(spark, odd_dir, tmp_path):
+    import datetime as dt
+
+    from ledgermarts import schemas
+    from ledgermarts.operators.masks import mask_table
+    from ledgermarts.plans import marts
+
+    since = "2024-06-01 00:00:00+00:00"
+    ops = jobs.T.operations(spark, odd_dir)
+    rates, accounts, clients = jobs.T.rates(spark, odd_dir), jobs.T.accounts(spark, odd_dir), jobs.T.clients(spark, odd_dir)
+    lists = jobs.T.mask_lists(spark, odd_dir)
+    out = str(tmp_path / "marts")
+    early = ops.filter(F.col("ReceivedAt") < F.lit(since).cast("timestamp"))
+    marts.build_marts(spark, early, rates, accounts, clients, lists, out)
+    paths = marts.refresh_marts(spark, ops, rates, accounts, clients, mask_table(lists), out, since)
+    full_dir = str(tmp_path / "full")
+    full = marts.build_marts(spark, ops, rates, accounts, clients, lists, full_dir)
+    for name, schema in (("corporate_payments", schemas.CORPORATE_PAYMENTS),
+                         ("corporate_account", schemas.CORPORATE_ACCOUNT),
+                         ("corporate_info", schemas.CORPORATE_INFO)):
+        got = marts.read_mart(spark, paths[name], schema)
+        want = marts.read_mart(spark, full[name], schema)
+        days = [r[0] for r in marts.affected_days(ops, since).collect()]
+        assert compare.spark_rows(got.filter(F.col("CutoffDate").isin(days))) == compare.spark_rows(
+            want.filter(F.col("CutoffDate").isin(days))
+        ), name
+        before = marts.read_mart(spark, f"{out}/{name}", schema).filter(~F.col("CutoffDate").isin(days))
+        assert before.count() > 0
+    assert dt.date(2024, 6, 1) in days
