@@ -471,3 +471,21 @@ def register_views(spark: SparkSession, tables_dir: str) -> list[str]:
         "corporate_info": marts.corporate_info(account_mart, tables["client_register"]),
     }
     return sql.register_views(spark, tables, views)
+
+
+def mart_refresh(spark: SparkSession, tables_dir: str, since=DEFAULT_REFRESH_SINCE) -> DataFrame:
+    """Store all three marts as of ``since``, then refresh the days touched by postings received later.
+
+    Returns the stored client-mart rows of the refreshed days.
+    """
+    out = new_run_dir(spark, "mart_refresh")
+    ops = T.operations(spark, tables_dir)
+    rates, accounts, clients = T.rates(spark, tables_dir), T.accounts(spark, tables_dir), T.clients(spark, tables_dir)
+    lists = T.mask_lists(spark, tables_dir)
+    cutoff = since.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S") + "+00:00"
+    received_before = ops.filter(F.col("ReceivedAt") < F.lit(cutoff).cast("timestamp"))
+    marts.build_marts(spark, received_before, rates, accounts, clients, lists, out)
+    paths = marts.refresh_marts(spark, ops, rates, accounts, clients, mask_ops.mask_table(lists), out, cutoff)
+    days = marts.affected_days(ops, cutoff).withColumnRenamed("DateOp", "CutoffDate")
+    stored = marts.read_mart(spark, paths["corporate_info"], schemas.CORPORATE_INFO)
+    return stored.join(days, "CutoffDate", "left_semi").select(*schemas.CORPORATE_INFO.names)

@@ -525,3 +525,12 @@ SELECT AccountDB, month, payees, TRY_CAST(total_raw AS DECIMAL(38,2)) AS total,
 FROM ranked WHERE r = 1
 """
 )
+
+MART_REFRESH = (
+    _PAYMENTS_CTE
+    + """
+SELECT * FROM client_mart
+WHERE CutoffDate IN (SELECT DateOp FROM operations
+                     WHERE ReceivedAt >= TIMESTAMPTZ '2024-06-01 00:00:00+00' AND DateOp IS NOT NULL)
+"""
+)

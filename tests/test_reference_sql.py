@@ -54,6 +54,7 @@ CASES = [
     ("account_daily_balance", R.ACCOUNT_DAILY_BALANCE),
     ("dormant_accounts", R.DORMANT_ACCOUNTS),
     ("payee_concentration", R.PAYEE_CONCENTRATION),
+    ("mart_refresh", R.MART_REFRESH),
 ]
 
 
