@@ -6,6 +6,7 @@ import json
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -200,7 +201,7 @@ def staged_postings(spark: SparkSession, staged_dir: str) -> DataFrame:
     try:
         ledger = spark.read.parquet(ledger_path).select("feed_file", "load_id")
         appended = spark.read.parquet(appended_path)
-    except Exception:
+    except AnalysisException:
         return base
     committed = appended.join(
         ledger.withColumnRenamed("feed_file", "source_file"), ["source_file", "load_id"], "left_semi"
@@ -221,12 +222,12 @@ def append_operation_files(
     base_path = f"{staged_dir}/base"
     try:
         spark.read.parquet(base_path).limit(1).count()
-    except Exception:
+    except AnalysisException:
         write_partitioned(operations.select(*schemas.OPERATIONS.names), base_path, ["DateOp"])
     ledger_path = f"{staged_dir}/ledger"
     try:
         done = spark.read.parquet(ledger_path).select("feed_file")
-    except Exception:
+    except AnalysisException:
         done = spark.createDataFrame([], "feed_file string")
     spec = FEEDS["operations"]
     candidates = feed_lines.filter(F.col("feed_file").startswith(spec.prefix))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path).select(*schema.names)
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], schema)
 
 
