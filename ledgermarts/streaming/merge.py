@@ -4,8 +4,10 @@ A micro-batch of an update-mode aggregation carries the complete current
 values of the keys it touched. Merging keeps the stored rows of the touched
 days whose keys are not in the batch and adds the batch rows; only those day
 partitions are rewritten (dynamic partition overwrite). The merged days are
-first written to a staging folder named after the batch id, so a replayed
-batch after a restart writes the same result again.
+first written to a staging folder (Spark cannot overwrite partitions it is
+reading). A streaming query runs one batch at a time, so one staging folder
+per target, overwritten by every batch, is enough: a batch replayed after a
+restart stages and writes the same rows again.
 """
 
 from __future__ import annotations
@@ -38,6 +40,9 @@ def merge_into_days(
 ) -> None:
     """Replace the rows of ``keys`` in the touched ``day`` partitions of ``target``.
 
+    ``batch_id`` identifies the micro-batch being merged; merging the same
+    batch again gives the same table.
+
     ``updates`` holds the new rows (already in ``schema``). ``drop_keys``, when
     given, lists further keys of the batch whose stored rows must go without
     replacement; by default the keys of ``updates`` are replaced.
@@ -51,7 +56,7 @@ def merge_into_days(
     match = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(touched[k]) for k in keys])
     kept = stored.join(touched, match, "left_anti")
     merged = kept.unionByName(updates.select(*schema.names))
-    stage = f"{staging}/batch={batch_id}"
+    stage = f"{staging}/{target.rstrip('/').rsplit('/', 1)[-1]}"
     merged.write.mode("overwrite").parquet(stage)
     (
         spark.read.schema(schema)
