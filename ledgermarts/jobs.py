@@ -32,7 +32,7 @@ def _mask_list(spark: SparkSession, tables_dir: str, list_num: int) -> list[str]
     return mask_ops.masks_by_list(_masks(spark, tables_dir)).get(list_num, [])
 
 
-def _legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _legs(spark: SparkSession, tables_dir: str, uses_masks: bool = True) -> DataFrame:
     masks = _masks(spark, tables_dir)
     list1, list2 = marts.mask_lists_of(masks)
     return meas.enriched_legs(
@@ -42,9 +42,14 @@ def _legs(spark: SparkSession, tables_dir: str) -> DataFrame:
         T.clients(spark, tables_dir),
         list1,
         list2,
+        spread=uses_masks,
     )
 
 
+# Measures whose test reads the comment masks.
+MASK_MEASURES = {"CarsAmt", "FoodAmt", "VehicleAmt"}
+
+
 # ---------------------------------------------------------------- rates
 
 
@@ -84,7 +89,8 @@ def converted_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _measure(spark: SparkSession, tables_dir: str, name: str, out_name: str) -> DataFrame:
-    return meas.daily_measure(_legs(spark, tables_dir), meas.MEASURES_BY_NAME[name], out_name)
+    legs = _legs(spark, tables_dir, uses_masks=name in MASK_MEASURES)
+    return meas.daily_measure(legs, meas.MEASURES_BY_NAME[name], out_name)
 
 
 def payment_amt(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -155,10 +155,17 @@ def enriched_legs(
     clients: DataFrame,
     list1: list[str],
     list2: list[str],
+    spread: bool = True,
 ) -> DataFrame:
-    """Converted legs with mask flags and counterparty flags: the input of every measure."""
+    """Converted legs with mask flags and counterparty flags: the input of every measure.
+
+    ``spread`` spreads a small input over all cores first; it pays off when
+    the mask flags are used, since matching is the costly per-row work.
+    """
     posting_cols = postings.select("AccountDB", "AccountCR", "DateOp", "Amount", "Currency", "Comment")
-    conv = converted_postings(spread_small_input(posting_cols), rates)
+    if spread:
+        posting_cols = spread_small_input(posting_cols)
+    conv = converted_postings(posting_cols, rates)
     flagged = with_mask_flags(conv, list1, list2).select(
         "AccountDB", "AccountCR", "DateOp", "value", "in_list1", "in_list2"
     )
