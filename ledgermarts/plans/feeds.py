@@ -87,12 +87,24 @@ def _slashes(path: str) -> str:
     return path.replace("\\", "/")
 
 
-def parse_manifest(manifest_json: str, base_dir: str) -> list[ManifestTable]:
+def load_schema(spark: SparkSession, path: str) -> StructType:
+    """A schema stored as Spark JSON in a (small) text file on any Spark-readable storage."""
+    rows = spark.read.text(path, wholetext=True).limit(2).collect()
+    if len(rows) != 1:
+        raise ValueError(f"expected one schema file at {path}")
+    return StructType.fromJson(json.loads(rows[0][0]))
+
+
+def parse_manifest(
+    manifest_json: str, base_dir: str, spark: SparkSession | None = None, schema_root: str | None = None
+) -> list[ManifestTable]:
     """Read a load manifest; relative locations resolve under ``base_dir``.
 
     The partition key list may be spelled ``partitionBy`` or
     ``partitionByField``. A blank ``pathToWrite`` falls back to the
-    manifest's default folder.
+    manifest's default folder. A table's ``schema`` is either a Spark JSON
+    schema object or the path of a file holding one (relative paths resolve
+    under ``schema_root``; reading it needs ``spark``).
     """
     doc = json.loads(manifest_json)
     default_root = _slashes(doc.get("defaultPathToWriteParquet", "") or "")
@@ -108,7 +120,7 @@ def parse_manifest(manifest_json: str, base_dir: str) -> list[ManifestTable]:
                 name=t["name"],
                 path=_slashes(t["path"]),
                 prefix=pattern.split("*", 1)[0],
-                schema=StructType.fromJson(t["schema"]),
+                schema=_table_schema(t["schema"], spark, schema_root),
                 sep=t.get("sep") or ";",
                 date_format=t.get("dateFormat") or "yyyy-MM-dd",
                 partition_by=list(keys),
@@ -119,6 +131,17 @@ def parse_manifest(manifest_json: str, base_dir: str) -> list[ManifestTable]:
     return out
 
 
+def _table_schema(spec, spark: SparkSession | None, schema_root: str | None) -> StructType:
+    if isinstance(spec, dict):
+        return StructType.fromJson(spec)
+    if spark is None:
+        raise ValueError("a schema given as a file path needs a Spark session to read it")
+    path = _slashes(spec)
+    if schema_root and not path.startswith("/") and "://" not in path:
+        path = f"{schema_root.rstrip('/')}/{path}"
+    return load_schema(spark, path)
+
+
 def manifest_json(load_manifest: DataFrame, manifest_id: int) -> str:
     """The JSON text of one manifest (a single small row)."""
     rows = load_manifest.filter(F.col("manifest_id") == manifest_id).select("manifest_json").limit(2).collect()

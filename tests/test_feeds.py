@@ -236,3 +236,24 @@ def test_refreshing_all_marts_equals_a_full_build(spark, odd_dir, tmp_path):
         before = marts.read_mart(spark, f"{out}/{name}", schema).filter(~F.col("CutoffDate").isin(days))
         assert before.count() > 0
     assert dt.date(2024, 6, 1) in days
+
+
+def test_manifest_schema_may_be_a_file(spark, odd_dir, tmp_path):
+    import json
+
+    from ledgermarts import schemas
+
+    (tmp_path / "json").mkdir()
+    (tmp_path / "json" / "Rates.json").write_text(schemas.RATES.json(), encoding="utf-8")
+    manifest = {
+        "defaultPathToWriteParquet": "staging",
+        "tables": [{
+            "name": "Rate", "path": "landing\\\\rates_*.csv", "schema": "json\\\\Rates.json", "sep": ";",
+            "dateFormat": "yyyy-MM-dd", "partitionBy": ["RateDate"], "compressionMethod": "none", "pathToWrite": "",
+        }],
+    }
+    tables = feeds.parse_manifest(json.dumps(manifest), str(tmp_path / "out"), spark, str(tmp_path))
+    assert tables[0].schema == schemas.RATES
+    lines = jobs.T.read_table(spark, odd_dir, "feed_lines")
+    got = feeds.ingest_manifest(spark, lines, tables).first()
+    assert got.rows_loaded == jobs.rates_csv_load(spark, odd_dir).count()
