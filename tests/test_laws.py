@@ -121,3 +121,31 @@ def test_packaged_sql_steps_agree_with_the_account_mart(spark, odd_dir):
     joined = steps.join(mart, ["AccountID", "CutoffDate"])
     assert joined.count() == mart.count()
     assert joined.filter(~F.col("s.TotalAmt").eqNullSafe(F.col("m.TotalAmt"))).count() == 0
+
+
+def test_compiled_masks_agree_with_like_on_random_cases(spark):
+    import random
+
+    from ledgermarts.functions.patterns import like_test
+
+    rng = random.Random(7)
+    alphabet = ["a", "b", "%", "_", "\\"]
+    # Mask pieces: letters, wildcards and the three escapes (percent, underscore, backslash).
+    pieces = ["a", "b", "ab", "%", "_", "\\%", "\\_", "\\\\"]
+
+    def mask():
+        body = "".join(rng.choice(pieces) for _ in range(rng.randint(0, 4)))
+        return rng.choice(["%", ""]) + body + rng.choice(["%", ""])
+
+    masks = sorted({mask() for _ in range(300)})
+    texts = sorted({"".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6))) for _ in range(400)})
+    df = spark.createDataFrame([(t,) for t in texts] + [(None,)], "t string")
+    c = F.col("t")
+    checks = [
+        F.sum((~F.coalesce(like_test(c, m), F.lit(False)).eqNullSafe(
+            F.coalesce(c.like(spark_like_pattern(m)), F.lit(False)))).cast("int")).alias(f"m{i}")
+        for i, m in enumerate(masks)
+    ]
+    row = df.agg(*checks).first()
+    bad = [masks[i] for i, v in enumerate(row) if v]
+    assert bad == []
