@@ -257,3 +257,34 @@ def test_manifest_schema_may_be_a_file(spark, odd_dir, tmp_path):
     lines = jobs.T.read_table(spark, odd_dir, "feed_lines")
     got = feeds.ingest_manifest(spark, lines, tables).first()
     assert got.rows_loaded == jobs.rates_csv_load(spark, odd_dir).count()
+
+
+def test_random_lines_match_plain_python_parser(spark):
+    import random
+
+    rng = random.Random(11)
+    spec = feeds.FEEDS["operations"]
+
+    def field():
+        kind = rng.choice(["int", "dec", "date", "text", "quoted", "empty"])
+        if kind == "int":
+            return str(rng.randint(-5, 10**13))
+        if kind == "dec":
+            return rng.choice(["12.50", "1", "-0.01", "12,50", "n/a", "1.5", "99999999999999.99"])
+        if kind == "date":
+            return rng.choice(["2024-07-01", "2024-02-29", "2023-02-29", "2024-7-1", "01.07.2024"])
+        if kind == "text":
+            return rng.choice(["аванс", "x y", " pad ", "a\\b"])
+        if kind == "quoted":
+            inner = rng.choice(["a;b", 'say ""hi""', "", ";", "ok"])
+            return '"' + inner + '"'
+        return ""
+
+    # Made-up feed lines for the test.
+    rows = [("operations_r.csv", 1, "header")]
+    for i in range(2, 400):
+        line = ";".join(field() for _ in range(rng.randint(1, 8)))
+        rows.append(("operations_r.csv", i, line + rng.choice(["", "\r"])))
+    lines = spark.createDataFrame(rows, "feed_file string, line_no int, line string")
+    got = compare.spark_rows(feeds.load_feed(lines, spec))
+    assert got == compare.rows_of(brute_force(rows, spec))
