@@ -495,3 +495,8 @@ def mart_refresh(spark: SparkSession, tables_dir: str, since=DEFAULT_REFRESH_SIN
     days = marts.affected_days(ops, cutoff).withColumnRenamed("DateOp", "CutoffDate")
     stored = marts.read_mart(spark, paths["corporate_info"], schemas.CORPORATE_INFO)
     return stored.join(days, "CutoffDate", "left_semi").select(*schemas.CORPORATE_INFO.names)
+
+
+def currency_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running currency positions per account, revalued at each day's rate."""
+    return flows.currency_positions(asof_rate_join(spark, tables_dir))

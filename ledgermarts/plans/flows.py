@@ -195,3 +195,38 @@ def payee_concentration(converted: DataFrame) -> DataFrame:
         (-F.col("top.neg_payee")).alias("top_payee"),
         share.alias("top_share"),
     )
+
+
+def currency_positions(asof_rows: DataFrame) -> DataFrame:
+    """Running position per account and posting currency, revalued at each day's as-of rate.
+
+    net_amount is the day's incoming minus outgoing amount in the posting
+    currency; position sums it over all days up to that day; position_value
+    is the position times the rate in force that day, rounded once to cents.
+    The window holds one row per account, currency and active day.
+    """
+    leg = F.explode(
+        F.array(
+            F.struct(F.col("AccountDB").alias("AccountID"), (-F.col("Amount")).alias("signed")),
+            F.struct(F.col("AccountCR").alias("AccountID"), F.col("Amount").alias("signed")),
+        )
+    )
+    daily = (
+        asof_rows.select("Currency", "DateOp", "Rate", leg.alias("leg"))
+        .select("Currency", "DateOp", "Rate", "leg.*")
+        .filter(F.col("AccountID").isNotNull())
+        .groupBy("AccountID", "Currency", "DateOp")
+        .agg(F.sum("signed").alias("net_amount"), F.max("Rate").alias("Rate"))
+    )
+    w = Window.partitionBy("AccountID", "Currency").orderBy("DateOp").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    position = F.sum("net_amount").over(w)
+    return daily.select(
+        "AccountID",
+        "Currency",
+        "DateOp",
+        "net_amount",
+        position.alias("position"),
+        round_cents(position * F.col("Rate")).alias("position_value"),
+    )

@@ -534,3 +534,27 @@ WHERE CutoffDate IN (SELECT DateOp FROM operations
                      WHERE ReceivedAt >= TIMESTAMPTZ '2024-06-01 00:00:00+00' AND DateOp IS NOT NULL)
 """
 )
+
+CURRENCY_POSITIONS = (
+    "WITH "
+    + _ASOF
+    + """,
+legs AS (
+  SELECT AccountDB AS AccountID, Currency, DateOp, -Amount AS signed, Rate FROM asof_rows WHERE AccountDB IS NOT NULL
+  UNION ALL
+  SELECT AccountCR, Currency, DateOp, Amount, Rate FROM asof_rows WHERE AccountCR IS NOT NULL
+),
+daily AS (
+  SELECT AccountID, Currency, DateOp, sum(signed) AS net_amount, max(Rate) AS Rate
+  FROM legs GROUP BY AccountID, Currency, DateOp
+),
+pos AS (
+  SELECT *, sum(net_amount) OVER (PARTITION BY AccountID, Currency ORDER BY DateOp
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS position
+  FROM daily
+)
+SELECT AccountID, Currency, DateOp, net_amount, position,
+       TRY_CAST(CAST(position AS DECIMAL(38,2)) * Rate AS DECIMAL(38,2)) AS position_value
+FROM pos
+"""
+)

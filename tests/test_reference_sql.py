@@ -55,6 +55,7 @@ CASES = [
     ("dormant_accounts", R.DORMANT_ACCOUNTS),
     ("payee_concentration", R.PAYEE_CONCENTRATION),
     ("mart_refresh", R.MART_REFRESH),
+    ("currency_positions", R.CURRENCY_POSITIONS),
 ]
 
 
