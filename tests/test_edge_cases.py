@@ -16,6 +16,7 @@ OPS = "AccountDB bigint, AccountCR bigint, DateOp date, Amount decimal(15,2), Cu
 
 @pytest.fixture(scope="module")
 def registers(spark):
+    # Accounts, clients and every posting in this module are made up for the test.
     accounts = spark.createDataFrame(
         [(1, Decimal("40702810000000000001"), 10, DAY), (2, Decimal("40817810000000000002"), 20, DAY)],
         "AccountID bigint, AccountNum decimal(20,0), ClientId bigint, DateOpen date",

@@ -20,6 +20,7 @@ def dec(x):
 
 @pytest.fixture(scope="module")
 def ledger(spark):
+    # Clients, accounts, rates and postings below are made up for the test.
     clients = spark.createDataFrame(
         [
             (1, "Alpha", "Ю", "LLC", D(2019, 1, 10)),
