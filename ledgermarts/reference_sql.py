@@ -558,3 +558,22 @@ SELECT AccountID, Currency, DateOp, net_amount, position,
 FROM pos
 """
 )
+
+SQL_STEPS = (
+    "WITH "
+    + _ASOF
+    + """,
+legs AS (
+  SELECT AccountDB AS AccountID, DateOp, CAST(Amount AS DECIMAL(19,2)) * Rate AS out_v, NULL::DECIMAL(38,4) AS in_v
+  FROM asof_rows
+  UNION ALL
+  SELECT AccountCR, DateOp, NULL, CAST(Amount AS DECIMAL(19,2)) * Rate FROM asof_rows
+),
+flows AS (SELECT AccountID, DateOp, sum(out_v) AS out_raw, sum(in_v) AS in_raw FROM legs GROUP BY AccountID, DateOp)
+SELECT a.AccountID, a.ClientId, f.DateOp AS CutoffDate,
+       TRY_CAST(f.out_raw AS DECIMAL(16,2)) AS PaymentAmt,
+       TRY_CAST(f.in_raw AS DECIMAL(16,2)) AS EnrollementAmt,
+       TRY_CAST(TRY_CAST(f.out_raw AS DECIMAL(16,2)) + TRY_CAST(f.in_raw AS DECIMAL(16,2)) AS DECIMAL(16,2)) AS TotalAmt
+FROM flows f JOIN (SELECT DISTINCT AccountID, ClientId FROM accounts) a ON a.AccountID = f.AccountID
+"""
+)

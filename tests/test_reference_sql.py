@@ -56,6 +56,7 @@ CASES = [
     ("payee_concentration", R.PAYEE_CONCENTRATION),
     ("mart_refresh", R.MART_REFRESH),
     ("currency_positions", R.CURRENCY_POSITIONS),
+    ("sql_steps", R.SQL_STEPS),
 ]
 
 
