@@ -81,6 +81,9 @@ def masks_by_list(masks: DataFrame) -> dict[int, list[str]]:
     out: dict[int, list[str]] = {}
     for r in sorted(rows, key=lambda r: (r["list_num"], r["position"])):
         out.setdefault(r["list_num"], []).append(r["mask_string"])
+    too_long = [n for n, ms in out.items() if len(ms) > MAX_INLINE_MASKS]
+    if too_long:
+        raise ValueError(f"mask lists {too_long} hold more than {MAX_INLINE_MASKS} masks each")
     return out
 
 
