@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 from pyspark.sql.window import Window
 
-from ledgermarts.llm.components import connected_components
+from ledgermarts.llm.buckets import similar_groups
 from ledgermarts.llm.storage import RunTables
 
 BANDS, ROWS = 32, 5
@@ -136,11 +136,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     With 32 bands of 5 minima a pair at a similarity of 0.8 escapes all bands
     about three times in a million; more similar pairs less often.
 
-    Equal shingle sets are one class, compared once. Within a band's bucket
-    every class is first compared with the smallest only; classes that this
-    doesn't connect are then compared with all others in the bucket, so a large
-    group of near copies costs links in proportion to its size and no link
-    between different components is skipped.
+    Equal shingle sets are one class, compared once.
 
     Null and wordless texts have no shingles and stay alone. Rows that share a
     ``doc_id`` count as one document; a null ``doc_id`` stays alone with a null
@@ -153,29 +149,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     full = digests.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     first = Window.partitionBy("set_digest").orderBy("doc_id")
     classes = tables.put(full.withColumn("nth", F.row_number().over(first)).filter("nth = 1").drop("nth"), "classes")
-    banded = classes.select("doc_id", F.explode("bands").alias("band"))
-    centres = banded.groupBy("band").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    members = tables.put(banded.join(centres, "band"), "buckets")
-
-    to_centre = members.filter("doc_id <> centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
-    links = tables.put(_confirmed(to_centre, classes, docs, shingle_words, percent, tables), "links-to-centres")
-    labels = tables.put(connected_components(links, tables), "labels")
-
-    labelled = members.join(labels, members.doc_id == labels.node, "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("label")
-    )
-    counts = labelled.groupBy("band", "label").agg(F.count("*").alias("n"))
-    main = counts.groupBy("band").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("labels"))
-    open_members = tables.put(labelled.join(main.filter("labels > 1").drop("labels"), "band"), "open-buckets")
-    outside = open_members.filter("label <> main").select("band", F.col("doc_id").alias("a"), F.col("label").alias("a_label"))
-    across = (
-        outside.join(open_members, "band")
-        .filter("a_label <> label AND (label = main OR a < doc_id)")
-        .select("a", F.col("doc_id").alias("b"))
-        .distinct()
-    )
-    more = tables.put(_confirmed(across, classes, docs, shingle_words, percent, tables), "links-across")
-    labels = tables.put(connected_components(links.union(more), tables), "labels")
+    members = classes.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"))
+    labels = similar_groups(members, lambda pairs: _confirmed(pairs, classes, docs, shingle_words, percent, tables), percent, tables)
 
     by_set = classes.join(labels, classes.doc_id == labels.node).select("set_digest", "component")
     smallest = full.groupBy("set_digest").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("n")).filter("n > 1")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermarts.llm import mixing, near_dedup, packing, quality, sharding
+from ledgermarts.llm import likelihood, line_dedup, mixing, near_dedup, neighbours, packing, quality, sharding
 from ledgermarts.session import new_run_dir
 
 SHARDS = 24
@@ -44,6 +44,22 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack(docs.select("doc_id", tokens.alias("tokens")), "tokens")
 
 
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings to every twentieth one."""
+    return neighbours.nearest_neighbours(_table(spark, tables_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pseudo-log-likelihood of all documents under a model of the whole corpus."""
+    docs = _table(spark, tables_dir, "documents")
+    return likelihood.score_likelihood(docs, likelihood.fit_characters(docs))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents, each line only where it occurs first."""
+    return line_dedup.dedup_lines(_table(spark, tables_dir, "documents"))
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As much text as the corpus has, with every source holding the same share of it."""
     return mixing.mix_sources(_table(spark, tables_dir, "documents"), copy_column="copy")
