@@ -13,6 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermarts.llm.storage import RunTables
+
 #: Means above this are split into equal parts whose draws add up, as exp(-mean) would vanish.
 LARGEST_MEAN = 256
 
@@ -66,6 +68,7 @@ def mix_sources(
     )
     key = F.xxhash64("doc_id", "text", F.lit(seed))
     rows = docs.select(F.struct("*").alias("row"), F.col("source").alias("row_source"), key.alias("key"))
+    rates = RunTables(docs.sparkSession, "mixing").put(rates, "rates")  # its known size lets few sources be broadcast
     rows = rows.join(rates, F.col("row_source").eqNullSafe(F.col("rate_source")))
     drawn = F.aggregate(
         F.sequence(F.lit(1), "parts"),
