@@ -11,6 +11,7 @@ case-sensitive on exact code points. A NULL comment matches nothing.
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import Column
@@ -23,6 +24,10 @@ OUTER_WHITESPACE = r"^[ \t\n\r]+|[ \t\n\r]+$"
 WELL_FORMED_ESCAPES = r"^(?:[^\\]|\\[%_\\])*$"
 
 
+#: Longer mask lists are searched as one constant array instead of a test per mask.
+INLINE_MASKS = 200
+
+
 def strip_outer_whitespace(c: Column) -> Column:
     return F.regexp_replace(c, OUTER_WHITESPACE, "")
 
@@ -105,17 +110,37 @@ def like_test(text: Column, mask: str) -> Column:
     return found
 
 
+def _constant(values: list, data_type: str) -> Column:
+    """A constant array as one expression, however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
 def matches_any(text: Column, masks: list[str]) -> Column:
     """True if ``text`` matches at least one mask; false for NULL text or no masks."""
     if not masks:
         return F.lit(False)
-    tests = [like_test(text, m) for m in masks]
-    return F.coalesce(reduce(lambda a, b: a | b, tests), F.lit(False))
+    if len(masks) > INLINE_MASKS:
+        runs = [mask_segments(m) for m in masks]
+        words = [r[0] for r in runs if r is not None and len(r) == 1]
+        others = [spark_like_pattern(m) for m, r in zip(masks, runs) if r is None or len(r) != 1]
+        tests = [
+            F.exists(_constant(words, "array<string>"), lambda w: F.contains(text, w)),
+            F.exists(_constant(others, "array<string>"), lambda m: F.call_function("like", text, m)),
+        ]
+    else:
+        tests = [like_test(text, m) for m in masks]
+    while len(tests) > 1:  # a balanced tree keeps the expression shallow
+        tests = [reduce(lambda a, b: a | b, tests[i : i + 2]) for i in range(0, len(tests), 2)]
+    return F.coalesce(tests[0], F.lit(False))
 
 
 def matched_mask_ids(text: Column, masks: list[tuple[int, str]]) -> Column:
     """Array of the ids of all masks that ``text`` matches (empty for NULL text)."""
     if not masks:
         return F.array().cast("array<bigint>")
+    if len(masks) > INLINE_MASKS:
+        patterns = _constant([{"id": i, "mask": spark_like_pattern(m)} for i, m in masks], "array<struct<id: bigint, mask: string>>")
+        matching = F.filter(patterns, lambda p: F.coalesce(F.call_function("like", text, p["mask"]), F.lit(False)))
+        return F.transform(matching, lambda p: p["id"])
     hits = [F.when(F.coalesce(like_test(text, m), F.lit(False)), F.lit(i).cast("bigint")) for i, m in masks]
     return F.array_compact(F.array(*hits))

@@ -33,8 +33,7 @@ def _mask_list(spark: SparkSession, tables_dir: str, list_num: int) -> list[str]
 
 
 def _legs(spark: SparkSession, tables_dir: str, uses_masks: bool = True) -> DataFrame:
-    masks = _masks(spark, tables_dir)
-    list1, list2 = marts.mask_lists_of(masks)
+    list1, list2 = marts.mask_lists_of(_masks(spark, tables_dir)) if uses_masks else ([], [])
     return meas.enriched_legs(
         T.operations(spark, tables_dir),
         T.rates(spark, tables_dir),

@@ -33,6 +33,11 @@ def _release(df: DataFrame) -> None:
         df.unpersist()
 
 
+def _by_source(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """Edges partitioned by ``src`` once and kept, so that rounds move node values only."""
+    return edges.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src").persist()
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
@@ -49,7 +54,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         .distinct()
     )
     ensure_checkpoint_dir(spark)
-    both = both.checkpoint(eager=True)
+    both = _by_source(spark, both.checkpoint(eager=True))
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     labels = _cut(spark, nodes.select("node", F.col("node").alias("label")), 0)
     labels.count()
@@ -78,6 +83,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         labels = jumped
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds; allow more")
+    both.unpersist()
     return labels.select(F.col("node").alias("AccountID"), F.col("label").alias("component"))
 
 
@@ -99,6 +107,7 @@ def pagerank(
         .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share"))
         .checkpoint(eager=True)
     )
+    norm = _by_source(spark, norm)
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     nodes = nodes.join(
         out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left"
@@ -120,7 +129,7 @@ def pagerank(
             "node",
             "has_out",
             (F.lit(base) + F.lit(damping) * F.coalesce(F.col("contrib"), F.lit(0.0))).alias("score"),
-            F.col("score").alias("previous"),
+            ranks["score"].alias("previous"),
         )
         new = _cut(spark, new, round_no)
         stats = new.agg(
@@ -128,8 +137,11 @@ def pagerank(
             F.sum(F.when(~F.col("has_out"), F.col("score"))).alias("dangling"),
         ).first()
         _release(ranks)
-        ranks = new.drop("previous")
+        ranks = new
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"scores still move after {max_rounds} rounds; allow more or a larger tolerance")
+    norm.unpersist()
     return ranks.select(F.col("node").alias("AccountID"), "score")

@@ -4,8 +4,8 @@ Mask lists arrive as one comma-separated text per list. The mask table has one
 row per entry, with its 0-based position among the kept entries of its list
 and an id built from list number and position, so ids never depend on
 partitioning. Matching inlines each list's masks as literal ``LIKE`` tests
-(see ``ledgermarts.functions.patterns``); the lists are collected only after
-their size is checked.
+(see ``ledgermarts.functions.patterns``). Lists may have any length: a list is
+one text value of a small parameter table.
 """
 
 from __future__ import annotations
@@ -20,9 +20,6 @@ from ledgermarts.functions.patterns import (
     strip_outer_whitespace,
 )
 
-# Most masks one list may hold when inlined into a query plan.
-MAX_INLINE_MASKS = 5_000
-
 VEHICLE_LIST = 1
 FOOD_LIST = 2
 
@@ -74,24 +71,17 @@ def invalid_masks(mask_lists: DataFrame) -> DataFrame:
 
 
 def masks_by_list(masks: DataFrame) -> dict[int, list[str]]:
-    """Every list's masks in position order, from one size-checked collect."""
-    rows = masks.select("list_num", "position", "mask_string").limit(2 * MAX_INLINE_MASKS + 1).collect()
-    if len(rows) > 2 * MAX_INLINE_MASKS:
-        raise ValueError(f"mask table holds more than {2 * MAX_INLINE_MASKS} masks")
+    """Every list's masks in position order, from one collect."""
+    rows = masks.select("list_num", "position", "mask_string").collect()
     out: dict[int, list[str]] = {}
     for r in sorted(rows, key=lambda r: (r["list_num"], r["position"])):
         out.setdefault(r["list_num"], []).append(r["mask_string"])
-    too_long = [n for n, ms in out.items() if len(ms) > MAX_INLINE_MASKS]
-    if too_long:
-        raise ValueError(f"mask lists {too_long} hold more than {MAX_INLINE_MASKS} masks each")
     return out
 
 
 def indexed_masks(masks: DataFrame) -> list[tuple[int, int, int, str]]:
-    """All masks as (id, list_num, position, mask_string), size-checked before collecting."""
-    rows = masks.select("id", "list_num", "position", "mask_string").limit(2 * MAX_INLINE_MASKS + 1).collect()
-    if len(rows) > 2 * MAX_INLINE_MASKS:
-        raise ValueError(f"mask table holds more than {2 * MAX_INLINE_MASKS} masks")
+    """All masks as (id, list_num, position, mask_string)."""
+    rows = masks.select("id", "list_num", "position", "mask_string").collect()
     return [(r["id"], r["list_num"], r["position"], r["mask_string"]) for r in rows]
 
 

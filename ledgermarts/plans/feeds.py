@@ -6,12 +6,12 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgermarts import schemas
+from ledgermarts.session import is_complete, path_exists
 from ledgermarts.sources.delimited import line_faults, parse_lines, read_delimited_files
 from ledgermarts.sources.sinks import write_partitioned
 
@@ -221,11 +221,10 @@ def staged_postings(spark: SparkSession, staged_dir: str) -> DataFrame:
     )
     ledger_path = f"{staged_dir}/ledger"
     appended_path = f"{staged_dir}/appended"
-    try:
-        ledger = spark.read.parquet(ledger_path).select("feed_file", "load_id")
-        appended = spark.read.parquet(appended_path)
-    except AnalysisException:
+    if not (path_exists(spark, ledger_path) and path_exists(spark, appended_path)):
         return base
+    ledger = spark.read.parquet(ledger_path).select("feed_file", "load_id")
+    appended = spark.read.parquet(appended_path)
     committed = appended.join(
         ledger.withColumnRenamed("feed_file", "source_file"), ["source_file", "load_id"], "left_semi"
     )
@@ -237,26 +236,24 @@ def append_operation_files(
 ) -> DataFrame:
     """Append operation feed files to the staged postings, each file at most once.
 
-    The base postings are written once. New files are those without a ledger
+    The base postings are written once; a base without its success marker was
+    stopped on the way and is written again. New files are those without a ledger
     entry; their parsed rows are appended under a fresh load id and
     partitioned by DateOp, and only then is the ledger extended. Rerunning,
     or restarting after a stop, gives exactly the result of one run.
     """
     base_path = f"{staged_dir}/base"
-    try:
-        spark.read.parquet(base_path).limit(1).count()
-    except AnalysisException:
-        write_partitioned(operations.select(*schemas.OPERATIONS.names), base_path, ["DateOp"])
+    if not is_complete(spark, base_path):
+        write_partitioned(operations.select(*schemas.OPERATIONS.names), base_path, ["DateOp"], mode="overwrite")
     ledger_path = f"{staged_dir}/ledger"
-    try:
+    if path_exists(spark, ledger_path):
         done = spark.read.parquet(ledger_path).select("feed_file")
-    except AnalysisException:
+    else:
         done = spark.createDataFrame([], "feed_file string")
     spec = FEEDS["operations"]
     candidates = feed_lines.filter(F.col("feed_file").startswith(spec.prefix))
     new_lines = candidates.join(done, "feed_file", "left_anti")
-    new_files = [r[0] for r in new_lines.select("feed_file").distinct().collect()]
-    if new_files:
+    if not new_lines.isEmpty():
         load_id = uuid.uuid4().hex
         rows = load_feed(new_lines, spec).select(
             *schemas.OPERATIONS.names,
@@ -264,6 +261,6 @@ def append_operation_files(
             F.lit(load_id).alias("load_id"),
         )
         write_partitioned(rows, f"{staged_dir}/appended", ["DateOp"], mode="append")
-        ledger_rows = spark.createDataFrame([(f, load_id) for f in new_files], "feed_file string, load_id string")
+        ledger_rows = new_lines.select("feed_file").distinct().withColumn("load_id", F.lit(load_id))
         ledger_rows.write.mode("append").parquet(ledger_path)
     return staged_postings(spark, staged_dir)

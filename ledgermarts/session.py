@@ -40,3 +40,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; nothing else writes there."""
     return f"{shared_root(spark)}/ledgermarts-runs/{job}/{uuid.uuid4().hex}"
+
+
+def _file_system(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any storage that Spark reads."""
+    files, target = _file_system(spark, path)
+    return files.exists(target)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a written table was committed: its success marker is written last."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself wrote in this run."""
+    files, target = _file_system(spark, path)
+    files.delete(target, True)

@@ -8,7 +8,8 @@ inside generated code:
   trailing carriage return and a leading byte-order mark are removed; lines
   left empty are skipped;
 * fields split at the separator except inside double quotes, and a quoted
-  field loses its quotes, a doubled quote inside standing for one quote;
+  field loses its quotes, a doubled quote inside standing for one quote; a
+  stray quote hides only the separators after it;
 * fields bind to the schema by position; missing trailing fields are NULL
   and extra fields are ignored;
 * an empty field, or one that does not parse strictly as its type, is NULL,
@@ -45,9 +46,13 @@ UNSIGNED_DIGITS = r"^[0-9]+$"
 DATE_PATTERN_DIGITS = {"yyyy": "[0-9]{4}", "MM": "[0-9]{2}", "dd": "[0-9]{2}"}
 
 
-def split_outside_quotes(sep: str) -> str:
-    """Regex matching ``sep`` only where an even number of quotes follows it on the line."""
-    return re.escape(sep) + r'(?=(?:[^"]*"[^"]*")*[^"]*$)'
+def field_after_separator(sep: str) -> str:
+    """Regex matching ``sep`` and the field after it, read from left to right.
+
+    A quote opens a quoted stretch that hides separators up to the next quote,
+    or to the end of the line if there is none.
+    """
+    return re.escape(sep) + rf'((?:(?:(?!{re.escape(sep)})[^"])++|"[^"]*+(?:"|$))*+)'
 
 
 def date_text_regex(date_format: str) -> str:
@@ -80,7 +85,8 @@ def unquote(field: Column) -> Column:
 
 def split_fields(text: Column, sep: str) -> Column:
     """Array of unquoted field texts of a cleaned line."""
-    return F.transform(F.split(text, split_outside_quotes(sep), -1), unquote)
+    found = F.regexp_extract_all(F.concat(F.lit(sep), text), F.lit(field_after_separator(sep)), F.lit(1))
+    return F.transform(found, unquote)
 
 
 def typed_field(raw: Column, data_type: DataType, date_format: str) -> Column:

@@ -14,7 +14,8 @@ replayed micro-batch rewrites the same output.
   day; state therefore grows with the number of account-days. Each batch
   merges the touched keys into day partitions of the output table.
 * ``start_hourly_arrivals``: tumbling one-hour windows of arrival time per
-  currency, with a one-day watermark that bounds the state.
+  currency. Late files count too, so no watermark is set; state is one small
+  row per hour and currency.
 """
 
 from __future__ import annotations
@@ -219,13 +220,11 @@ def start_hourly_arrivals(
     out_dir: str,
     available_now: bool = True,
     files_per_batch: int | None = None,
-    late_tolerance: str = "1 day",
 ) -> StreamingQuery:
     """Postings and original-currency amounts per arrival hour and currency."""
     postings = _source(spark, landing, schemas.OPERATIONS_RECEIVED, files_per_batch)
     windows = (
-        postings.withWatermark("ReceivedAt", late_tolerance)
-        .groupBy(F.window("ReceivedAt", "1 hour").alias("w"), "Currency")
+        postings.groupBy(F.window("ReceivedAt", "1 hour").alias("w"), "Currency")
         .agg(F.count(F.lit(1)).alias("postings"), F.sum("Amount").alias("amount_sum"))
     )
     target = f"{out_dir}/hourly_arrivals"

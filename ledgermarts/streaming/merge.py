@@ -4,27 +4,26 @@ A micro-batch of an update-mode aggregation carries the complete current
 values of the keys it touched. Merging keeps the stored rows of the touched
 days whose keys are not in the batch and adds the batch rows; only those day
 partitions are rewritten (dynamic partition overwrite). The merged days are
-first written to a staging folder (Spark cannot overwrite partitions it is
-reading). A streaming query runs one batch at a time, so one staging folder
-per target, overwritten by every batch, is enough: a batch replayed after a
-restart stages and writes the same rows again.
+first written to a staging folder of their batch. Overwriting removes a day's
+old rows before the new ones arrive, so a batch replayed after a stop in
+between must not merge again: it publishes its completed stage instead.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgermarts.session import is_complete, path_exists, remove_own
+
 
 def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path).select(*schema.names)
-    except AnalysisException:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def merge_into_days(
@@ -47,17 +46,10 @@ def merge_into_days(
     given, lists further keys of the batch whose stored rows must go without
     replacement; by default the keys of ``updates`` are replaced.
     """
-    touched = (drop_keys if drop_keys is not None else updates).select(*dict.fromkeys(keys + [day]))
-    days = touched.select(day).union(updates.select(day)).distinct()
-    day_list = [r[0] for r in days.collect()]
-    if not day_list:
+    stage = f"{staging}/{target.rstrip('/').rsplit('/', 1)[-1]}-{batch_id}"
+    staged_before = is_complete(spark, stage)
+    if not staged_before and not _stage(spark, updates, target, stage, keys, day, schema, drop_keys):
         return
-    stored = _stored(spark, target, schema).filter(F.col(day).isin(day_list))
-    match = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(touched[k]) for k in keys])
-    kept = stored.join(touched, match, "left_anti")
-    merged = kept.unionByName(updates.select(*schema.names))
-    stage = f"{staging}/{target.rstrip('/').rsplit('/', 1)[-1]}"
-    merged.write.mode("overwrite").parquet(stage)
     (
         spark.read.schema(schema)
         .parquet(stage)
@@ -67,3 +59,32 @@ def merge_into_days(
         .partitionBy(day)
         .parquet(target)
     )
+    if not staged_before:
+        remove_own(spark, stage)
+
+
+def _stage(
+    spark: SparkSession,
+    updates: DataFrame,
+    target: str,
+    stage: str,
+    keys: list[str],
+    day: str,
+    schema: StructType,
+    drop_keys: DataFrame | None,
+) -> bool:
+    """Write the touched days as they will be to ``stage``; False if the batch touches none."""
+    updates = updates.persist()
+    try:
+        touched = (drop_keys if drop_keys is not None else updates).select(*dict.fromkeys(keys + [day]))
+        days = touched.select(day).union(updates.select(day)).distinct()
+        day_list = [r[0] for r in days.collect()]
+        if not day_list:
+            return False
+        stored = _stored(spark, target, schema).filter(F.col(day).isin(day_list))
+        match = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(touched[k]) for k in keys])
+        kept = stored.join(touched, match, "left_anti")
+        kept.unionByName(updates.select(*schema.names)).write.mode("overwrite").parquet(stage)
+        return True
+    finally:
+        updates.unpersist()

@@ -146,12 +146,3 @@ def test_clamped_calendar_serves_postings_after_the_last_quote(spark, monkeypatc
     ops = spark.createDataFrame([(1, 2, dt.date(2024, 5, 5), Decimal("1.00"), "USD", "x")], OPS)
     got = [(r.Rate, r.RateDate) for r in R.asof_rate_join(ops, rates).collect()]
     assert got == [(Decimal("3.00"), dt.date(2021, 1, 1))]
-
-
-def test_oversized_mask_list_fails_instead_of_matching_part(spark):
-    from ledgermarts.operators.masks import MAX_INLINE_MASKS, masks_by_list
-
-    text = ",".join(f"%m{i}%" for i in range(MAX_INLINE_MASKS + 1))
-    masks = mask_table(spark.createDataFrame([(1, text), (2, "%a%")], "list_num int, list_text string"))
-    with pytest.raises(ValueError):
-        masks_by_list(masks)
