@@ -1,9 +1,9 @@
 """Fuzzy removal of repeated lines.
 
-Lines are normalised and get a SimHash over their words. Lines whose hashes
+Lines are normalised and get a SimHash over their word pairs. Lines whose hashes
 agree in two of four 16-bit blocks are candidates, which covers every pair of
-hashes that differ in two bits or fewer; their edit similarity decides. Of each
-connected group of similar lines one occurrence stays.
+hashes that differ in two bits or fewer and many that differ in up to eight;
+their edit similarity decides. Of each connected group of similar lines one occurrence stays.
 
 Everything is expressed in DataFrame functions and runs inside Spark's engine.
 """
@@ -21,12 +21,14 @@ from ledgermarts.llm.storage import RunTables
 #: One bit in each 16-bit lane of a long: four counters side by side.
 LANES = 0x0001000100010001
 #: Characters whose edit distance is computed at once; longer lines are compared part by part.
-PART = 2000
+PART = 256
+#: Bits in which the SimHashes of similar lines may differ.
+FAR = 8
 
 
 def normalised(line: Column) -> Column:
-    """Lower case, digits as 0, everything else than letters and digits as single blanks."""
-    return F.trim(F.regexp_replace(F.translate(F.lower(line), "123456789", "000000000"), r"[^\p{L}\p{N}]+", " "))
+    """Lower-case letters, with a blank for anything between them: numbers and punctuation don't count."""
+    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}]+", " "))
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
@@ -51,13 +53,14 @@ def _simhash(sums: list[str], words: str) -> Column:
 def line_hashes(lines: DataFrame) -> DataFrame:
     """``line, simhash, size, n, first``: each distinct line's SimHash, words, occurrences and first place.
 
-    Each word adds its hash's bits to 64 small counters, four of them in a
+    Features are pairs of neighbouring words, as frequent words alone would make
+    unrelated lines alike. Each adds its hash's bits to 64 small counters, four of them in a
     column. Counters wrap after 65,535 words: longer lines are still recognised
     when equal, but hardly when merely similar.
     """
-    word = F.xxhash64("word")
     counters = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(F.lit(LANES))).alias(f"s{i}") for i in range(16)]
-    words = lines.select("doc_id", "doc", "pos", "line", F.explode("words").alias("word")).withColumn("hash", word)
+    pairs = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda word, following: F.xxhash64(word, following))
+    words = lines.select("doc_id", "doc", "pos", "line", F.explode(pairs).alias("hash"))
     counted = words.groupBy("doc_id", "doc", "pos", "line").agg(F.count("*").alias("size"), *counters)
     hashed = counted.select("line", "size", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "doc", "pos").alias("place"), _simhash([f"s{i}" for i in range(16)], "size").alias("simhash"))
     return hashed.groupBy("line").agg(F.max("simhash").alias("simhash"), F.max("size").alias("size"), F.count("*").alias("n"), F.min("place").alias("first"))
@@ -72,7 +75,8 @@ def _edit_similar(a: str, b: str, percent: int) -> Column:
     longer = F.greatest(F.char_length(a), F.char_length(b))
     parts = F.sequence(F.lit(0), ((longer - 1) / PART).cast("int"))
     part = lambda text, i: F.substr(F.col(text), i * PART + 1, F.lit(PART))
-    distance = F.aggregate(parts, F.lit(0), lambda total, i: total + F.levenshtein(part(a, i), part(b, i)))
+    apart = lambda x, y: F.when(x == y, 0).otherwise(F.levenshtein(x, y))
+    distance = F.aggregate(parts, F.lit(0), lambda total, i: total + apart(part(a, i), part(b, i)))
     return 100 * distance <= (100 - percent) * longer
 
 
@@ -95,7 +99,9 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, percent: int = 80) -> DataF
     members = hashes.select(F.explode(F.array(*keys)).alias("bucket"), F.col("line").alias("node"), "size")
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        pairs = tables.put(pairs, "candidates")
+        signs = hashes.select("line", "simhash")
+        signed = pairs.join(signs.toDF("a", "left"), "a").join(signs.toDF("b", "right"), "b")
+        pairs = tables.put(signed.filter(F.bit_count(F.col("left").bitwiseXOR(F.col("right"))) <= FAR).select("a", "b"), "candidates")
         named = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
         places = tables.put(hashes.join(named, "line").select("line", "first.doc", "first.pos"), "candidate-places")
         holders = docs.select(F.xxhash64("doc_id", "text").alias("doc"), "text").join(places.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"])

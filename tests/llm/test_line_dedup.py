@@ -44,7 +44,8 @@ def test_simhash_and_edit_similarity(spark):
     texts = ["one two three four five six seven", "one two three four five six eight"]
     lines = line_dedup._lines(spark.createDataFrame([(1, "\n".join(texts))], "doc_id long, text string"), 5)
     got = {r["size"]: r.simhash for r in line_dedup.line_hashes(lines.limit(1)).collect()}
-    hashes = [r[0] % 2**64 for r in spark.createDataFrame([(w,) for w in texts[0].split()], "w string").select(F.xxhash64("w")).collect()]
+    words = texts[0].split()
+    hashes = [r[0] % 2**64 for r in spark.createDataFrame(list(zip(words, [*words[1:], None])), "w string, v string").select(F.xxhash64("w", "v")).collect()]
     want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > 7)
     assert got[7] % 2**64 == want
     pairs = [("a" * 50, "a" * 41), ("a" * 50, "a" * 39), ("b" * 9000, "b" * 8990 + "c" * 10), ("b" * 9000, "c" * 9000)]
