@@ -32,10 +32,15 @@ def normalised(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row per line that is long enough: ``doc, doc_id, pos, words, line`` (a hash of its normal form)."""
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("doc"), "doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "raw"))
-    rows = rows.withColumn("normal", normalised(F.col("raw"))).withColumn("words", F.split("normal", " "))
-    return rows.filter(F.size("words") >= min_words).withColumn("line", F.xxhash64("normal"))
+    """One row per line that is long enough: ``doc, doc_id, pos, words, line`` (a hash of its normal form).
+
+    Texts are hashed, normalised and split before the lines are spread over
+    rows, so that a long text isn't read again for each of its lines.
+    """
+    normal = F.regexp_replace(F.lower("text"), r"[^\p{L}\n]+", " ")
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("doc"), "doc_id", F.split(normal, "\n").alias("lines"))
+    rows = texts.select("doc", "doc_id", F.posexplode_outer("lines").alias("pos", "normal")).withColumn("normal", F.trim("normal"))
+    return rows.withColumn("words", F.split("normal", " ")).filter(F.size("words") >= min_words).withColumn("line", F.xxhash64("normal"))
 
 
 def _simhash(sums: list[str], words: str) -> Column:
@@ -51,7 +56,7 @@ def _simhash(sums: list[str], words: str) -> Column:
 
 
 def line_hashes(lines: DataFrame) -> DataFrame:
-    """``line, simhash, size, n, first``: each distinct line's SimHash, words, occurrences and first place.
+    """``doc_id, doc, pos, line, size, simhash``: the SimHash and word pairs of each line.
 
     Features are pairs of neighbouring words, as frequent words alone would make
     unrelated lines alike. Each adds its hash's bits to 64 small counters, four of them in a
@@ -62,8 +67,13 @@ def line_hashes(lines: DataFrame) -> DataFrame:
     pairs = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda word, following: F.xxhash64(word, following))
     words = lines.select("doc_id", "doc", "pos", "line", F.explode(pairs).alias("hash"))
     counted = words.groupBy("doc_id", "doc", "pos", "line").agg(F.count("*").alias("size"), *counters)
-    hashed = counted.select("line", "size", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "doc", "pos").alias("place"), _simhash([f"s{i}" for i in range(16)], "size").alias("simhash"))
-    return hashed.groupBy("line").agg(F.max("simhash").alias("simhash"), F.max("size").alias("size"), F.count("*").alias("n"), F.min("place").alias("first"))
+    return counted.select("doc_id", "doc", "pos", "line", "size", _simhash([f"s{i}" for i in range(16)], "size").alias("simhash"))
+
+
+def distinct_lines(hashed: DataFrame) -> DataFrame:
+    """``line, simhash, size, n, first``: each distinct line with its occurrences and first place."""
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "doc", "pos")
+    return hashed.groupBy("line").agg(F.max("simhash").alias("simhash"), F.max("size").alias("size"), F.count("*").alias("n"), F.min(place).alias("first"))
 
 
 def _edit_similar(a: str, b: str, percent: int) -> Column:
@@ -91,8 +101,8 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, percent: int = 80) -> DataF
     keep the same lines. Columns keep their names and order.
     """
     tables = RunTables(docs.sparkSession, "line-dedup")
-    lines = _lines(docs, min_words)
-    hashes = tables.put(line_hashes(lines), "line-hashes")
+    lines = tables.put(line_hashes(_lines(docs, min_words)), "lines")
+    hashes = tables.put(distinct_lines(lines), "distinct-lines")
 
     blocks = [F.shiftrightunsigned("simhash", 16 * i).bitwiseAND(0xFFFF) for i in range(4)]
     keys = [F.shiftleft(F.lit(k).cast("long"), 32) + F.shiftleft(blocks[i], 16) + blocks[j] for k, (i, j) in enumerate(combinations(range(4), 2))]
