@@ -10,6 +10,7 @@ Everything is expressed in DataFrame functions and runs inside Spark's engine.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +19,12 @@ from pyspark.sql import functions as F
 from ledgermarts.llm.buckets import similar_groups
 from ledgermarts.llm.storage import RunTables
 
-#: One bit in each 16-bit lane of a long: four counters side by side.
-LANES = 0x0001000100010001
+#: Bits of a counter. Three of them lie side by side in a long.
+LANE = 21
+#: The lowest bit of each counter.
+LANES = 1 | 1 << LANE | 1 << 2 * LANE
+#: Word pairs that a counter can hold and still be compared with half their number.
+MOST_PAIRS = 2 ** (LANE - 1) - 1
 #: Characters whose edit distance is computed at once; longer lines are compared part by part.
 PART = 256
 #: Bits in which the SimHashes of similar lines may differ.
@@ -32,42 +37,41 @@ def normalised(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row per line that is long enough: ``doc, doc_id, pos, words, line`` (a hash of its normal form).
+    """One row per line that is long enough: ``row, doc, doc_id, pos, words, line`` (a hash of its normal form).
 
     Texts are hashed, normalised and split before the lines are spread over
     rows, so that a long text isn't read again for each of its lines.
     """
     normal = F.regexp_replace(F.lower("text"), r"[^\p{L}\n]+", " ")
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("doc"), "doc_id", F.split(normal, "\n").alias("lines"))
-    rows = texts.select("doc", "doc_id", F.posexplode_outer("lines").alias("pos", "normal")).withColumn("normal", F.trim("normal"))
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.xxhash64("doc_id", "text").alias("doc"), "doc_id", F.split(normal, "\n").alias("lines"))
+    rows = texts.select("row", "doc", "doc_id", F.posexplode_outer("lines").alias("pos", "normal")).withColumn("normal", F.trim("normal"))
     return rows.withColumn("words", F.split("normal", " ")).filter(F.size("words") >= min_words).withColumn("line", F.xxhash64("normal"))
 
 
-def _simhash(sums: list[str], words: str) -> Column:
-    """The bits that more than half of the words' hashes have, from 16 columns of four counters each."""
-    bits = [
-        F.when(2 * F.shiftrightunsigned(name, 16 * lane).bitwiseAND(0xFFFF) > F.col(words), F.shiftleft(F.lit(1).cast("long"), i + 16 * lane)).otherwise(F.lit(0).cast("long"))
-        for i, name in enumerate(sums)
-        for lane in range(4)
-    ]
-    while len(bits) > 1:  # a balanced tree keeps the expression shallow
-        bits = [a.bitwiseOR(b) for a, b in zip(bits[::2], bits[1::2])]
-    return bits[0]
+def _simhash(sums: list[str], pairs: str) -> Column:
+    """The bits that more than half of the word pairs' hashes have, from columns of three counters each.
+
+    Adding the same number to all counters lifts those above half the pairs over their highest bit.
+    """
+    lift = (F.lit(MOST_PAIRS) - F.shiftright(pairs, 1)) * F.lit(LANES)
+    bits = [F.shiftleft(F.shiftrightunsigned(F.col(name) + lift, LANE - 1).bitwiseAND(F.lit(LANES)), i) for i, name in enumerate(sums)]
+    return reduce(Column.bitwiseOR, bits)
 
 
 def line_hashes(lines: DataFrame) -> DataFrame:
     """``doc_id, doc, pos, line, size, simhash``: the SimHash and word pairs of each line.
 
     Features are pairs of neighbouring words, as frequent words alone would make
-    unrelated lines alike. Each adds its hash's bits to 64 small counters, four of them in a
-    column. Counters wrap after 65,535 words: longer lines are still recognised
-    when equal, but hardly when merely similar.
+    unrelated lines alike. Each adds its hash's bits to 63 counters, three of them in a
+    column. A line of more than ``MOST_PAIRS`` pairs counts as one feature: it
+    is recognised when equal, not when merely similar.
     """
-    counters = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(F.lit(LANES))).alias(f"s{i}") for i in range(16)]
+    counters = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(F.lit(LANES))).alias(f"s{i}") for i in range(LANE)]
     pairs = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda word, following: F.xxhash64(word, following))
-    words = lines.select("doc_id", "doc", "pos", "line", F.explode(pairs).alias("hash"))
-    counted = words.groupBy("doc_id", "doc", "pos", "line").agg(F.count("*").alias("size"), *counters)
-    return counted.select("doc_id", "doc", "pos", "line", "size", _simhash([f"s{i}" for i in range(16)], "size").alias("simhash"))
+    pairs = F.when(F.size("words") > MOST_PAIRS, F.array("line")).otherwise(pairs)
+    keys = ["row", "pos", "doc_id", "doc", "line"]
+    counted = lines.select(*keys, F.explode(pairs).alias("hash")).groupBy(*keys).agg(F.count("*").alias("size"), *counters)
+    return counted.select(*keys[1:], "size", _simhash([f"s{i}" for i in range(LANE)], "size").alias("simhash"))
 
 
 def distinct_lines(hashed: DataFrame) -> DataFrame:

@@ -46,8 +46,16 @@ def test_simhash_and_edit_similarity(spark):
     got = {r["size"]: r.simhash for r in line_dedup.line_hashes(lines.limit(1)).collect()}
     words = texts[0].split()
     hashes = [r[0] % 2**64 for r in spark.createDataFrame(list(zip(words, [*words[1:], None])), "w string, v string").select(F.xxhash64("w", "v")).collect()]
-    want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > 7)
+    want = sum(1 << b for b in range(63) if 2 * sum(h >> b & 1 for h in hashes) > 7)
     assert got[7] % 2**64 == want
     pairs = [("a" * 50, "a" * 41), ("a" * 50, "a" * 39), ("b" * 9000, "b" * 8990 + "c" * 10), ("b" * 9000, "c" * 9000)]
     df = spark.createDataFrame(pairs, "a string, b string")
     assert [r[0] for r in df.select(line_dedup._edit_similar("a", "b", 80)).collect()] == [True, False, True, False]
+
+
+def test_very_long_equal_lines_keep_one_occurrence(spark):
+    long_line = "alpha beta gamma " * 25_000
+    longest = "delta epsilon " * 600_000  # more word pairs than a counter holds
+    docs = spark.createDataFrame([(1, long_line), (2, "own words stand here too\n" + long_line), (3, longest), (4, longest)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.dedup_lines(docs).collect()}
+    assert got == {1: long_line, 2: "own words stand here too", 3: longest}
