@@ -18,7 +18,7 @@ from ledgermarts.operators import graph
 from ledgermarts.operators import masks as mask_ops
 from ledgermarts.operators import measures as meas
 from ledgermarts.operators import rates as rate_ops
-from ledgermarts.plans import feeds, flows, marts, models, quality, sketches, sql
+from ledgermarts.plans import deliveries, feeds, flows, marts, models, quality, sketches, sql
 from ledgermarts.session import new_run_dir
 from ledgermarts.sources import tables as T
 from ledgermarts.sources.sinks import write_partitioned
@@ -256,6 +256,11 @@ def client_daily_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flows.client_daily_flows(_converted(spark, tables_dir), T.accounts(spark, tables_dir))
 
 
+def client_monthly_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly statement per client: opening balance, money in and out, closing balance."""
+    return flows.client_monthly_statement(_converted(spark, tables_dir), T.accounts(spark, tables_dir))
+
+
 def monthly_client_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The client mart rolled up to calendar months."""
     return flows.monthly_client_totals(corporate_info(spark, tables_dir))
@@ -331,6 +336,22 @@ def overflowed_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.overflowed_measures(marts.daily_measure_sums(_legs(spark, tables_dir)))
 
 
+def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, how much money reaches the client mart and how much falls out, by reason."""
+    return quality.mart_reconciliation(_converted(spark, tables_dir), T.accounts(spark, tables_dir), T.clients(spark, tables_dir))
+
+
+def client_restatements(spark: SparkSession, tables_dir: str, lag_days: int = 2) -> DataFrame:
+    """Client-day totals that late postings changed after the first report."""
+    return quality.client_restatements(
+        T.operations(spark, tables_dir),
+        T.rates(spark, tables_dir),
+        T.accounts(spark, tables_dir),
+        T.clients(spark, tables_dir),
+        lag_days,
+    )
+
+
 # ---------------------------------------------------------------- sketches
 
 
@@ -390,6 +411,24 @@ def manifest_ingest(spark: SparkSession, tables_dir: str, manifest_id: int = 1)
     return feeds.ingest_manifest(spark, _feed_lines(spark, tables_dir), feeds.parse_manifest(text, base))
 
 
+def _export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.as_feed(T.read_table(spark, tables_dir, "export_lines"))
+
+
+def client_register_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of each client's details over repeated deliveries of the register."""
+    return deliveries.client_register_history(_export_lines(spark, tables_dir))
+
+
+def marts_from_files(spark: SparkSession, tables_dir: str, manifest_id: int = 1) -> DataFrame:
+    """From raw delivered files to the stored marts; returns the client mart."""
+    out = new_run_dir(spark, "marts_from_files")
+    text = feeds.manifest_json(T.read_table(spark, tables_dir, "load_manifest"), manifest_id)
+    tables = feeds.parse_manifest(text, f"{out}/staged")
+    paths = deliveries.marts_from_files(spark, _export_lines(spark, tables_dir), tables, T.mask_lists(spark, tables_dir), f"{out}/marts")
+    return marts.read_mart(spark, paths["corporate_info"], schemas.CORPORATE_INFO)
+
+
 def operations_file_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append new operation files to the staged postings exactly once per file."""
     staged = new_run_dir(spark, "operations_file_append")

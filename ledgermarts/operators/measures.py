@@ -139,6 +139,14 @@ def measure_sum(m: Measure) -> Column:
     return F.sum(F.when(qualifies(m), F.col("value"))).alias(f"{m.name}_raw")
 
 
+def mart_cell(m: Measure) -> Column:
+    """A payments-mart value from its unrounded sum. A NULL account matches no other: it has outgoing money only."""
+    value = to_money(F.col(f"{m.name}_raw"))
+    if m.name != "PaymentAmt":
+        value = F.when(F.col("AccountID").isNotNull(), value)
+    return value.alias(m.name)
+
+
 def daily_measure(leg_rows: DataFrame, m: Measure, out_name: str) -> DataFrame:
     """One measure on its own: a row per account and day with at least one qualifying leg."""
     return (

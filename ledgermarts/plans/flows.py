@@ -58,6 +58,34 @@ def client_daily_flows(converted: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def client_monthly_statement(converted: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per client and month: opening balance, money in, money out and closing balance.
+
+    Daily sums are rounded before they are added up. The running balance sees
+    one row per client and month.
+    """
+    days = (
+        account_day_flows(converted)
+        .filter(F.col("AccountID").isNotNull())
+        .join(owners(accounts), "AccountID")
+        .groupBy("ClientId", "DateOp")
+        .agg(*[F.coalesce(round_cents(F.sum(f"{side}_raw")), F.lit(0).cast("decimal(38,2)")).alias(side) for side in ("in", "out")])
+    )
+    months = days.groupBy("ClientId", F.trunc("DateOp", "month").alias("month")).agg(
+        round_cents(F.sum("in")).alias("in_amt"), round_cents(F.sum("out")).alias("out_amt")
+    )
+    net = F.col("in_amt") - F.col("out_amt")
+    closing = F.sum(net).over(Window.partitionBy("ClientId").orderBy("month"))
+    return months.withColumn("closing", closing).select(
+        "ClientId",
+        "month",
+        round_cents(F.col("closing") - net).alias("opening_balance"),
+        "in_amt",
+        "out_amt",
+        round_cents(F.col("closing")).alias("closing_balance"),
+    )
+
+
 def monthly_client_totals(client_mart: DataFrame) -> DataFrame:
     """The daily client mart rolled up to calendar months."""
     return client_mart.groupBy("ClientId", F.trunc("CutoffDate", "month").alias("month")).agg(

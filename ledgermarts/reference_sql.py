@@ -167,12 +167,12 @@ payments AS (
          TRY_CAST(l.s AS DECIMAL(16,2)) AS FLAmt,
          p.DateOp AS CutoffDate
   FROM pay p
-  LEFT JOIN enr e ON e.AccountID IS NOT DISTINCT FROM p.AccountID AND e.DateOp = p.DateOp
-  LEFT JOIN tax t ON t.AccountID IS NOT DISTINCT FROM p.AccountID AND t.DateOp = p.DateOp
-  LEFT JOIN clr r ON r.AccountID IS NOT DISTINCT FROM p.AccountID AND r.DateOp = p.DateOp
-  LEFT JOIN cars k ON k.AccountID IS NOT DISTINCT FROM p.AccountID AND k.DateOp = p.DateOp
-  LEFT JOIN food f ON f.AccountID IS NOT DISTINCT FROM p.AccountID AND f.DateOp = p.DateOp
-  LEFT JOIN fl l ON l.AccountID IS NOT DISTINCT FROM p.AccountID AND l.DateOp = p.DateOp
+  LEFT JOIN enr e ON e.AccountID = p.AccountID AND e.DateOp = p.DateOp
+  LEFT JOIN tax t ON t.AccountID = p.AccountID AND t.DateOp = p.DateOp
+  LEFT JOIN clr r ON r.AccountID = p.AccountID AND r.DateOp = p.DateOp
+  LEFT JOIN cars k ON k.AccountID = p.AccountID AND k.DateOp = p.DateOp
+  LEFT JOIN food f ON f.AccountID = p.AccountID AND f.DateOp = p.DateOp
+  LEFT JOIN fl l ON l.AccountID = p.AccountID AND l.DateOp = p.DateOp
   LEFT JOIN acc a ON a.AccountID = p.AccountID
 ),
 account_mart AS (
@@ -577,3 +577,64 @@ SELECT a.AccountID, a.ClientId, f.DateOp AS CutoffDate,
 FROM flows f JOIN (SELECT DISTINCT AccountID, ClientId FROM accounts) a ON a.AccountID = f.AccountID
 """
 )
+
+CLIENT_MONTHLY_STATEMENT = (
+    "WITH "
+    + _CONV
+    + ","
+    + _REGISTERS
+    + """,
+leg AS (
+  SELECT a.ClientId, c.DateOp, c.v AS out_v, 0::DECIMAL(38,4) AS in_v
+  FROM conv c JOIN acc a ON a.AccountID = c.AccountDB WHERE a.ClientId IS NOT NULL
+  UNION ALL
+  SELECT a.ClientId, c.DateOp, 0, c.v
+  FROM conv c JOIN acc a ON a.AccountID = c.AccountCR WHERE a.ClientId IS NOT NULL
+),
+days AS (
+  SELECT ClientId, date_trunc('month', DateOp)::DATE AS month,
+         coalesce(sum(in_v), 0)::DECIMAL(38,2) AS i, coalesce(sum(out_v), 0)::DECIMAL(38,2) AS o
+  FROM leg GROUP BY ClientId, DateOp
+),
+months AS (SELECT DISTINCT ClientId, month FROM days)
+SELECT m.ClientId, m.month,
+       coalesce(sum(d.i - d.o) FILTER (d.month < m.month), 0)::DECIMAL(38,2) AS opening_balance,
+       sum(d.i) FILTER (d.month = m.month)::DECIMAL(38,2) AS in_amt,
+       sum(d.o) FILTER (d.month = m.month)::DECIMAL(38,2) AS out_amt,
+       sum(d.i - d.o)::DECIMAL(38,2) AS closing_balance
+FROM months m JOIN days d ON d.ClientId = m.ClientId AND d.month <= m.month
+GROUP BY m.ClientId, m.month
+"""
+)
+
+MART_RECONCILIATION = (
+    _PAYMENTS_CTE
+    + """,
+outcomes AS (
+  SELECT p.CutoffDate, p.PaymentAmt AS paid, p.EnrollementAmt AS received,
+         CASE WHEN a.AccountID IS NULL THEN 'unknown_account' WHEN k.ClientId IS NULL THEN 'unknown_client'
+              WHEN TRY_CAST(p.PaymentAmt + p.EnrollementAmt AS DECIMAL(16,2)) IS NULL THEN 'no_total'
+              ELSE 'counted' END AS outcome
+  FROM payments p LEFT JOIN acc a ON a.AccountID = p.AccountID LEFT JOIN cli k ON k.ClientId = p.ClientId
+  UNION ALL
+  SELECT e.DateOp, NULL, TRY_CAST(e.s AS DECIMAL(16,2)), 'incoming_only' FROM enr e
+  WHERE NOT EXISTS (SELECT 1 FROM pay p WHERE p.AccountID = e.AccountID AND p.DateOp = e.DateOp)
+)
+SELECT CutoffDate, outcome, count(*) AS account_days, sum(paid)::DECIMAL(26,2) AS paid_amt,
+       sum(received)::DECIMAL(26,2) AS received_amt
+FROM outcomes GROUP BY CutoffDate, outcome
+"""
+)
+
+
+def _on_time(lag_days: int) -> str:
+    """The client mart's statement over the postings that arrived at most ``lag_days`` late."""
+    source = f"(SELECT * FROM operations WHERE ReceivedAt::DATE - DateOp <= {lag_days})"
+    return CORPORATE_INFO.replace("FROM operations o", f"FROM {source} o")
+
+
+CLIENT_RESTATEMENTS = f"""
+SELECT c.ClientId, c.CutoffDate, r.TotalAmt AS reported_amt, c.TotalAmt AS current_amt
+FROM ({CORPORATE_INFO}) c LEFT JOIN ({_on_time(2)}) r ON r.ClientId = c.ClientId AND r.CutoffDate = c.CutoffDate
+WHERE r.TotalAmt IS DISTINCT FROM c.TotalAmt
+"""

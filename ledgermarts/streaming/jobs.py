@@ -40,6 +40,7 @@ from ledgermarts.operators.measures import (
     MEASURES,
     account_flags,
     legs,
+    mart_cell,
     measure_sum,
     with_counterparty_flags,
     with_mask_flags,
@@ -192,7 +193,7 @@ def start_corporate_payments(
         rows = paid.join(owners, paid["AccountID"] == owners["owner_acc"], "left").select(
             "AccountID",
             "ClientId",
-            *[to_money(F.col(f"{m.name}_raw")).alias(m.name) for m in MEASURES],
+            *[mart_cell(m) for m in MEASURES],
             F.col("DateOp").alias("CutoffDate"),
         )
         merge_into_days(

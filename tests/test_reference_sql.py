@@ -56,6 +56,9 @@ CASES = [
     ("payee_concentration", R.PAYEE_CONCENTRATION),
     ("mart_refresh", R.MART_REFRESH),
     ("currency_positions", R.CURRENCY_POSITIONS),
+    ("client_monthly_statement", R.CLIENT_MONTHLY_STATEMENT),
+    ("mart_reconciliation", R.MART_RECONCILIATION),
+    ("client_restatements", R.CLIENT_RESTATEMENTS),
     ("sql_steps", R.SQL_STEPS),
 ]
 
