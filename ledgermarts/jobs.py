@@ -177,6 +177,11 @@ def mask_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mask_ops.mask_hit_counts(T.operations(spark, tables_dir), _masks(spark, tables_dir))
 
 
+def missed_mask_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comments a mask list misses only by letter case, look-alike letters or split accents."""
+    return mask_ops.missed_mask_matches(T.operations(spark, tables_dir), _masks(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- marts
 
 
@@ -203,6 +208,17 @@ def corporate_info(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.corporate_info(corporate_account(spark, tables_dir), T.clients(spark, tables_dir))
 
 
+def corporate_payments_account_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts and sums of the payments mart if its measures were joined by account alone."""
+    return marts.payments_joined_by_account(
+        T.operations(spark, tables_dir),
+        T.rates(spark, tables_dir),
+        T.accounts(spark, tables_dir),
+        T.clients(spark, tables_dir),
+        _masks(spark, tables_dir),
+    )
+
+
 def payments_first_50(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:
     """The first rows of the payments mart in account order."""
     return marts.first_rows(corporate_payments(spark, tables_dir), n)

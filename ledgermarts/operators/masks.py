@@ -10,8 +10,12 @@ one text value of a small parameter table.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ledgermarts.functions.patterns import (
     WELL_FORMED_ESCAPES,
@@ -23,6 +27,9 @@ from ledgermarts.functions.patterns import (
 VEHICLE_LIST = 1
 FOOD_LIST = 2
 
+# Latin letters and the Cyrillic letters that look like them.
+LOOK_ALIKES = str.maketrans("abcehkmoptxy", "авсенкмортху")
+
 
 def mask_entries(mask_lists: DataFrame) -> DataFrame:
     """One row per non-empty stripped entry: list_num, position, mask_string."""
@@ -125,3 +132,29 @@ def mask_hit_counts(postings: DataFrame, masks: DataFrame) -> DataFrame:
         F.coalesce(F.col("postings"), F.lit(0)).cast("bigint").alias("postings"),
         F.coalesce(F.col("comments"), F.lit(0)).cast("bigint").alias("comments"),
     )
+
+
+def folded(text: str) -> str:
+    """Composed accents, lower case, and Cyrillic letters for Latin look-alikes."""
+    return unicodedata.normalize("NFC", text).lower().translate(LOOK_ALIKES)
+
+
+@F.pandas_udf(StringType())
+def _folded(texts: pd.Series) -> pd.Series:
+    return texts.map(folded)
+
+
+def missed_mask_matches(postings: DataFrame, masks: DataFrame) -> DataFrame:
+    """Comments that no mask of a list matches, but that one would if letter case and look-alikes didn't count.
+
+    Spark has no function for composing accents, so distinct comments are
+    folded in Arrow batches.
+    """
+    counts = postings.filter(F.col("Comment").isNotNull()).groupBy("Comment").agg(F.count(F.lit(1)).alias("postings"))
+    counts = counts.withColumn("plain", _folded("Comment"))
+    missed = [
+        F.when(matches_any(F.col("plain"), [folded(m) for m in entries]) & ~matches_any(F.col("Comment"), entries), F.lit(list_num))
+        for list_num, entries in masks_by_list(masks).items()
+    ]
+    lists = F.array_compact(F.array(*missed)).cast("array<int>")
+    return counts.select(F.explode(lists).alias("list_num"), "Comment", "postings")

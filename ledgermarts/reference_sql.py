@@ -638,3 +638,40 @@ SELECT c.ClientId, c.CutoffDate, r.TotalAmt AS reported_amt, c.TotalAmt AS curre
 FROM ({CORPORATE_INFO}) c LEFT JOIN ({_on_time(2)}) r ON r.ClientId = c.ClientId AND r.CutoffDate = c.CutoffDate
 WHERE r.TotalAmt IS DISTINCT FROM c.TotalAmt
 """
+
+# Builds every joined row: for small tables only.
+CORPORATE_PAYMENTS_ACCOUNT_JOIN = (
+    _ALL
+    + _MEASURE_CTES
+    + """
+SELECT p.AccountID, any_value(a.ClientId) AS ClientId, p.DateOp AS CutoffDate, count(*)::DECIMAL(38,0) AS join_rows,
+"""
+    + ",\n".join(
+        f"       sum(TRY_CAST({alias}.s AS DECIMAL(16,2)))::DECIMAL(38,2) AS {name}"
+        for alias, name in zip("petrkfl", ["PaymentAmt", "EnrollementAmt", "TaxAmt", "ClearAmt", "CarsAmt", "FoodAmt", "FLAmt"])
+    )
+    + """
+FROM pay p
+LEFT JOIN enr e ON e.AccountID = p.AccountID
+LEFT JOIN tax t ON t.AccountID = p.AccountID
+LEFT JOIN clr r ON r.AccountID = p.AccountID
+LEFT JOIN cars k ON k.AccountID = p.AccountID
+LEFT JOIN food f ON f.AccountID = p.AccountID
+LEFT JOIN fl l ON l.AccountID = p.AccountID
+LEFT JOIN acc a ON a.AccountID = p.AccountID
+GROUP BY p.AccountID, p.DateOp
+"""
+)
+
+_FOLD = "translate(lower(nfc_normalize({})), 'abcehkmoptxy', 'авсенкмортху')"
+MISSED_MASK_MATCHES = (
+    "WITH "
+    + _MASKS
+    + f""",
+comments AS (SELECT Comment, count(*) AS postings FROM operations WHERE Comment IS NOT NULL GROUP BY Comment)
+SELECT l.list_num::INT AS list_num, c.Comment, c.postings FROM comments c, mask_lists l
+WHERE NOT EXISTS (SELECT 1 FROM masks m WHERE m.list_num = l.list_num AND c.Comment LIKE m.mask_string ESCAPE '\\')
+  AND EXISTS (SELECT 1 FROM masks m WHERE m.list_num = l.list_num
+              AND {_FOLD.format('c.Comment')} LIKE {_FOLD.format('m.mask_string')} ESCAPE '\\')
+"""
+)

@@ -59,6 +59,7 @@ CASES = [
     ("client_monthly_statement", R.CLIENT_MONTHLY_STATEMENT),
     ("mart_reconciliation", R.MART_RECONCILIATION),
     ("client_restatements", R.CLIENT_RESTATEMENTS),
+    ("missed_mask_matches", R.MISSED_MASK_MATCHES),
     ("sql_steps", R.SQL_STEPS),
 ]
 
