@@ -45,7 +45,9 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     normal = F.regexp_replace(F.lower("text"), r"[^\p{L}\n]+", " ")
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.xxhash64("doc_id", "text").alias("doc"), "doc_id", F.split(normal, "\n").alias("lines"))
     rows = texts.select("row", "doc", "doc_id", F.posexplode_outer("lines").alias("pos", "normal")).withColumn("normal", F.trim("normal"))
-    return rows.withColumn("words", F.split("normal", " ")).filter(F.size("words") >= min_words).withColumn("line", F.xxhash64("normal"))
+    # A filter on the words themselves would split every line twice, once below the projection.
+    long_enough = F.col("normal").rlike(f"^[^ ]+(?: [^ ]+){{{max(min_words, 1) - 1}}}")
+    return rows.filter(long_enough).withColumn("words", F.split("normal", " ")).withColumn("line", F.xxhash64("normal"))
 
 
 def _simhash(sums: list[str], pairs: str) -> Column:
