@@ -16,13 +16,14 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
 SHORTEST, USUAL, LONGEST = 24, 64, 512
 _GEAR = np.random.default_rng(11).integers(0, 2**32, 256, dtype=np.uint32)
 _RARE, _FREQUENT = np.uint32(0x7F << 25), np.uint32(0x1F << 27)
 #: Bytes hashed at once; longer texts go through in overlapping parts.
 _SLICE = 1 << 20
+_COMPARED = StructType().add("fingerprint", StringType()).add("others", ArrayType(StringType())).add("contained", ArrayType(DoubleType()))
 
 
 def _boundaries(data: bytes) -> tuple[list[int], list[int]]:
@@ -86,3 +87,18 @@ def fingerprints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
 def containments(a: pd.Series, b: pd.Series) -> pd.Series:
     """Column function: how much of the first fingerprint the second contains, from 0 to 1."""
     return pd.Series([containment(x, y) for x, y in zip(a, b)], dtype=float)
+
+
+@F.pandas_udf(_COMPARED)
+def compared_fingerprints(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+    """Column function of a text and others: all fingerprints, and how much of the first each other contains.
+
+    Null counts as empty. One Python worker does all of it, where separate
+    functions would hold one each with its own copy of the texts.
+    """
+    for columns in batches:
+        rows = []
+        for texts in zip(*columns):
+            own, *others = map(fingerprint, texts)
+            rows.append((own, others, [containment(own, other) for other in others]))
+        yield pd.DataFrame(rows, columns=["fingerprint", "others", "contained"])

@@ -50,3 +50,6 @@ def test_edits_and_shifts_keep_most_chunks(spark):
     df = spark.createDataFrame(rows, "a string, b string")
     got = [r[0] for r in df.select(fp.containments(fp.fingerprints("a"), fp.fingerprints("b"))).collect()]
     assert got[0] == 1 and got[1] > 0.95 and 0.4 < got[2] < 0.55 and got[3] < 0.02 and got[4:] == [1, 0, 0]
+    both = df.select(fp.compared_fingerprints("a", "b", "a").alias("f"), fp.fingerprints("a"), fp.fingerprints("b")).collect()
+    assert [r.f.contained[0] for r in both] == got and all(r.f.contained[1] == 1 for r in both)
+    assert all((r.f.fingerprint, r.f.others) == (r[1], [r[2], r[1]]) for r in both)
