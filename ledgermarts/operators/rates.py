@@ -54,42 +54,22 @@ def validity_periods(rates: DataFrame) -> DataFrame:
     )
 
 
-def rate_spans(rates: DataFrame) -> list[tuple]:
-    """First and last quote date of every currency, from one size-checked collect."""
-    spans = (
-        quote_days(rates)
-        .groupBy("Currency")
-        .agg(F.min("RateDate").alias("first"), F.max("RateDate").alias("last"))
-        .limit(CURRENCY_BROADCAST_ROWS + 1)
-        .collect()
-    )
-    if len(spans) > CURRENCY_BROADCAST_ROWS:
-        raise ValueError(f"more than {CURRENCY_BROADCAST_ROWS} quoted currencies")
-    return [(r["first"], r["last"]) for r in spans]
-
-
-def calendar_rows(spans: list[tuple], lo, hi) -> int:
-    """Rows of the daily calendar clamped to the days ``lo`` .. ``hi``."""
-    total = 0
-    for first, _ in spans:
-        start = max(first, lo) if lo else first
-        if start <= hi:
-            total += (hi - start).days + 1
-    return total
+def _first_quotes(rates: DataFrame) -> DataFrame:
+    return quote_days(rates).groupBy("Currency").agg(F.min("RateDate").alias("first"), F.max("RateDate").alias("last"))
 
 
-def rate_summary(rates: DataFrame):
-    """The last quote date of the table and the size of the daily calendar up to it."""
-    spans = rate_spans(rates)
-    if not spans:
-        return None, 0
-    horizon = max(last for _, last in spans)
-    return horizon, calendar_rows(spans, None, horizon)
+def rate_summary(rates: DataFrame) -> tuple:
+    """The last quote date of the table, None without dated quotes, and the rows of the daily calendar up to it."""
+    epoch_days = F.unix_date(F.max("last")).cast("long") + 1
+    rows = F.count("*") * epoch_days - F.sum(F.unix_date("first").cast("long"))
+    horizon, size = _first_quotes(rates).agg(F.max("last"), rows).first()
+    return horizon, size or 0
 
 
-def rate_horizon(rates: DataFrame):
-    """The last quote date of the table, or None without dated quotes."""
-    return rate_summary(rates)[0]
+def clamped_calendar_rows(rates: DataFrame, lo, hi) -> int:
+    """Rows of the daily calendar on the days ``lo`` .. ``hi``."""
+    days = F.datediff(F.lit(hi), F.greatest("first", F.lit(lo))) + 1
+    return _first_quotes(rates).agg(F.sum(F.greatest(days, F.lit(0)))).first()[0] or 0
 
 
 def rate_calendar(rates: DataFrame, horizon, lo=None, hi=None) -> DataFrame:
@@ -127,16 +107,14 @@ def asof_rate_join(postings: DataFrame, rates: DataFrame, ties: str = "max") ->
     """
     if ties not in ("max", "all"):
         raise ValueError("ties must be 'max' or 'all'")
-    spans = rate_spans(rates)
+    horizon, size = rate_summary(rates)
     cols = [c for c in POSTING_COLUMNS if c in postings.columns] + [
         c for c in postings.columns if c not in POSTING_COLUMNS
     ]
-    if not spans:
+    if horizon is None:
         return postings.select(*cols, F.lit(None).cast("decimal(15,2)").alias("Rate"),
                                F.lit(None).cast("date").alias("RateDate")).limit(0)
-    horizon = max(last for _, last in spans)
     lo, hi = None, horizon
-    size = calendar_rows(spans, lo, hi)
     if size > CALENDAR_BROADCAST_ROWS and not postings.isStreaming:
         # A long quote history: keep only the days postings can look up.
         bounds = postings.agg(F.min("DateOp"), F.max("DateOp")).first()
@@ -145,7 +123,7 @@ def asof_rate_join(postings: DataFrame, rates: DataFrame, ties: str = "max") ->
         else:
             hi = min(horizon, bounds[1])
             lo = min(bounds[0], hi)
-        size = calendar_rows(spans, lo, hi)
+        size = clamped_calendar_rows(rates, lo, hi)
     calendar = rate_calendar(rates, horizon, lo, hi)
     if size <= CALENDAR_BROADCAST_ROWS:
         calendar = F.broadcast(calendar)

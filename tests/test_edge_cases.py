@@ -133,9 +133,9 @@ def test_stray_quote_date_keeps_the_calendar_small(spark, monkeypatch):
         ("EU", dt.date(2024, 2, 12), Decimal("3.00"), dt.date(2024, 2, 1)),
         ("USD", dt.date(2024, 2, 10), Decimal("2.00"), dt.date(2024, 1, 1)),
     ]
-    spans = R.rate_spans(rates)
-    assert R.calendar_rows(spans, None, dt.date(2999, 1, 1)) > 300_000
-    assert R.calendar_rows(spans, dt.date(2023, 12, 31), dt.date(2024, 2, 12)) == 43 + 12
+    assert R.rate_summary(rates)[1] > 300_000
+    assert R.clamped_calendar_rows(rates, dt.date(2023, 12, 31), dt.date(2024, 2, 12)) == 43 + 12
+    assert R.rate_summary(rates.limit(0)) == (None, 0)
 
 
 def test_clamped_calendar_serves_postings_after_the_last_quote(spark, monkeypatch):
