@@ -41,7 +41,6 @@ def _legs(spark: SparkSession, tables_dir: str, uses_masks: bool = True) -> Data
         T.clients(spark, tables_dir),
         list1,
         list2,
-        spread=uses_masks,
     )
 
 
@@ -94,12 +93,12 @@ def _measure(spark: SparkSession, tables_dir: str, name: str, out_name: str) ->
 
 def payment_amt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily outgoing money per payer account in national currency."""
-    return _measure(spark, tables_dir, "PaymentAmt", "PmtAmt")
+    return meas.daily_side_amount(_converted(spark, tables_dir), "AccountDB", "PmtAmt")
 
 
 def enrollment_amt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily incoming money per payee account in national currency."""
-    return _measure(spark, tables_dir, "EnrollementAmt", "EnrAmt")
+    return meas.daily_side_amount(_converted(spark, tables_dir), "AccountCR", "EnrAmt")
 
 
 def tax_amt(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgermarts.functions.money import to_money
 from ledgermarts.functions.patterns import matches_any
 from ledgermarts.operators.rates import asof_rate_join
-from ledgermarts.sources.tables import spread_small_input, unique_accounts, unique_clients
+from ledgermarts.sources.tables import unique_accounts, unique_clients
 
 # Account classes by the first five digits of the account number.
 TAX_CLASS_PREFIX = "40702"
@@ -156,6 +156,11 @@ def daily_measure(leg_rows: DataFrame, m: Measure, out_name: str) -> DataFrame:
     )
 
 
+def daily_side_amount(converted: DataFrame, account: str, out_name: str) -> DataFrame:
+    """All money of one side per day: ``account`` is AccountDB for outgoing and AccountCR for incoming money."""
+    return converted.groupBy(F.col(account).alias("AccountID"), "DateOp").agg(to_money(F.sum("value")).alias(out_name))
+
+
 def enriched_legs(
     postings: DataFrame,
     rates: DataFrame,
@@ -163,18 +168,19 @@ def enriched_legs(
     clients: DataFrame,
     list1: list[str],
     list2: list[str],
-    spread: bool = True,
 ) -> DataFrame:
     """Converted legs with mask flags and counterparty flags: the input of every measure.
 
-    ``spread`` spreads a small input over all cores first; it pays off when
-    the mask flags are used, since matching is the costly per-row work.
+    Legs alike in accounts, side, day and flags are summed first, so that a hot
+    counterparty meets the register once per partner and day, not per posting.
     """
     posting_cols = postings.select("AccountDB", "AccountCR", "DateOp", "Amount", "Currency", "Comment")
-    if spread:
-        posting_cols = spread_small_input(posting_cols)
-    conv = converted_postings(posting_cols, rates)
-    flagged = with_mask_flags(conv, list1, list2).select(
+    flagged = with_mask_flags(converted_postings(posting_cols, rates), list1, list2).select(
         "AccountDB", "AccountCR", "DateOp", "value", "in_list1", "in_list2"
     )
-    return with_counterparty_flags(legs(flagged), account_flags(accounts, clients))
+    summed = (
+        legs(flagged)
+        .groupBy("AccountID", "counterparty", "DateOp", "is_out", "in_list1", "in_list2")
+        .agg(F.sum("value").alias("value"))
+    )
+    return with_counterparty_flags(summed, account_flags(accounts, clients))
