@@ -1,17 +1,17 @@
 """Fuzzy removal of repeated lines.
 
-Lines are normalised and get a SimHash over their word pairs. Lines whose hashes
-agree in two of four 16-bit blocks are candidates, which covers every pair of
-hashes that differ in two bits or fewer and many that differ in up to eight;
-their edit similarity decides. Of each connected group of similar lines one occurrence stays.
+Lines are normalised and get minima of many hash functions over their words.
+Lines that agree on the three minima of one of 20 bands are candidates: one or
+two changed words in ten leave about two thirds of the features in common, and
+such a pair misses all bands about once in a thousand times. The edit similarity
+of the candidates decides. Of each connected group of similar lines one occurrence stays.
 
 Everything is expressed in DataFrame functions and runs inside Spark's engine.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
+import random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,16 +19,14 @@ from pyspark.sql import functions as F
 from ledgermarts.llm.buckets import similar_groups
 from ledgermarts.llm.storage import RunTables
 
-#: Bits of a counter. Three of them lie side by side in a long.
-LANE = 21
-#: The lowest bit of each counter.
-LANES = 1 | 1 << LANE | 1 << 2 * LANE
-#: Word pairs that a counter can hold and still be compared with half their number.
-MOST_PAIRS = 2 ** (LANE - 1) - 1
-#: Characters whose edit distance is computed at once; longer lines are compared part by part.
+BANDS, ROWS = 20, 3
+#: Hashes of features, and their products with a factor, are taken from this many values.
+_LOW = 2**31 - 1
+_FACTORS = [random.Random(k).randrange(1, 2**31, 2) for k in range(BANDS * ROWS)]
+#: Words of fewer letters, many of them frequent ones, count together with the word that follows.
+LETTERS = 4
+#: Characters up to which the edit distance of two lines is computed at once; longer lines are compared part by part.
 PART = 256
-#: Bits in which the SimHashes of similar lines may differ.
-FAR = 8
 
 
 def normalised(line: Column) -> Column:
@@ -37,7 +35,7 @@ def normalised(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row per line that is long enough: ``row, doc, doc_id, pos, words, line`` (a hash of its normal form).
+    """One row per line that is long enough: ``row, doc, doc_id, pos, size, words, line`` (a hash of its normal form).
 
     Texts are hashed, normalised and split before the lines are spread over
     rows, so that a long text isn't read again for each of its lines.
@@ -47,39 +45,28 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     rows = texts.select("row", "doc", "doc_id", F.posexplode_outer("lines").alias("pos", "normal")).withColumn("normal", F.trim("normal"))
     # A filter on the words themselves would split every line twice, once below the projection.
     long_enough = F.col("normal").rlike(f"^[^ ]+(?: [^ ]+){{{max(min_words, 1) - 1}}}")
-    return rows.filter(long_enough).withColumn("words", F.split("normal", " ")).withColumn("line", F.xxhash64("normal"))
-
-
-def _simhash(sums: list[str], pairs: str) -> Column:
-    """The bits that more than half of the word pairs' hashes have, from columns of three counters each.
-
-    Adding the same number to all counters lifts those above half the pairs over their highest bit.
-    """
-    lift = (F.lit(MOST_PAIRS) - F.shiftright(pairs, 1)) * F.lit(LANES)
-    bits = [F.shiftleft(F.shiftrightunsigned(F.col(name) + lift, LANE - 1).bitwiseAND(F.lit(LANES)), i) for i, name in enumerate(sums)]
-    return reduce(Column.bitwiseOR, bits)
+    return rows.filter(long_enough).withColumn("size", F.char_length("normal")).withColumn("words", F.split("normal", " ")).withColumn("line", F.xxhash64("normal"))
 
 
 def line_hashes(lines: DataFrame) -> DataFrame:
-    """``doc_id, doc, pos, line, size, simhash``: the SimHash and word pairs of each line.
+    """``doc_id, doc, pos, line, size, bands``: the length of each line and a hash of each band's minima.
 
-    Features are pairs of neighbouring words, as frequent words alone would make
-    unrelated lines alike. Each adds its hash's bits to 63 counters, three of them in a
-    column. A line of more than ``MOST_PAIRS`` pairs counts as one feature: it
-    is recognised when equal, not when merely similar.
+    Features are words, short ones joined with the next, as frequent words alone
+    would make unrelated lines alike.
     """
-    counters = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(F.lit(LANES))).alias(f"s{i}") for i in range(LANE)]
-    pairs = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda word, following: F.xxhash64(word, following))
-    pairs = F.when(F.size("words") > MOST_PAIRS, F.array("line")).otherwise(pairs)
-    keys = ["row", "pos", "doc_id", "doc", "line"]
-    counted = lines.select(*keys, F.explode(pairs).alias("hash")).groupBy(*keys).agg(F.count("*").alias("size"), *counters)
-    return counted.select(*keys[1:], "size", _simhash([f"s{i}" for i in range(LANE)], "size").alias("simhash"))
+    feature = lambda word, following: F.when(F.char_length(word) < LETTERS, F.xxhash64(word, following)).otherwise(F.xxhash64(word))
+    features = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), feature)
+    keys = ["row", "pos", "doc_id", "doc", "line", "size"]
+    spread = lines.select(*keys, F.explode(features).alias("hash")).withColumn("hash", F.col("hash").bitwiseAND(_LOW))
+    minima = spread.groupBy(*keys).agg(*[F.min((F.col("hash") * F.lit(f)).bitwiseAND(_LOW).cast("int")).alias(f"m{k}") for k, f in enumerate(_FACTORS)])
+    bands = [F.xxhash64(F.lit(k), *[f"m{ROWS * k + i}" for i in range(ROWS)]) for k in range(BANDS)]
+    return minima.select(*keys[1:], F.array(*bands).alias("bands"))
 
 
 def distinct_lines(hashed: DataFrame) -> DataFrame:
-    """``line, simhash, size, n, first``: each distinct line with its occurrences and first place."""
+    """``line, bands, size, n, first``: each distinct line with its occurrences and first place."""
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "doc", "pos")
-    return hashed.groupBy("line").agg(F.max("simhash").alias("simhash"), F.max("size").alias("size"), F.count("*").alias("n"), F.min(place).alias("first"))
+    return hashed.groupBy("line").agg(F.first("bands").alias("bands"), F.max("size").alias("size"), F.count("*").alias("n"), F.min(place).alias("first"))
 
 
 def _edit_similar(a: str, b: str, percent: int) -> Column:
@@ -110,14 +97,12 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, percent: int = 80) -> DataF
     lines = tables.put(line_hashes(_lines(docs, min_words)), "lines")
     hashes = tables.put(distinct_lines(lines), "distinct-lines")
 
-    blocks = [F.shiftrightunsigned("simhash", 16 * i).bitwiseAND(0xFFFF) for i in range(4)]
-    keys = [F.shiftleft(F.lit(k).cast("long"), 32) + F.shiftleft(blocks[i], 16) + blocks[j] for k, (i, j) in enumerate(combinations(range(4), 2))]
-    members = hashes.select(F.explode(F.array(*keys)).alias("bucket"), F.col("line").alias("node"), "size")
+    members = hashes.select(F.explode("bands").alias("bucket"), F.col("line").alias("node"), "size")
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        signs = hashes.select("line", "simhash")
-        signed = pairs.join(signs.toDF("a", "left"), "a").join(signs.toDF("b", "right"), "b")
-        pairs = tables.put(signed.filter(F.bit_count(F.col("left").bitwiseXOR(F.col("right"))) <= FAR).select("a", "b"), "candidates")
+        sizes = hashes.select("line", "size")
+        sized = pairs.join(sizes.toDF("a", "left"), "a").join(sizes.toDF("b", "right"), "b")
+        pairs = tables.put(sized.filter(100 * F.least("left", "right") >= percent * F.greatest("left", "right")).select("a", "b"), "candidates")
         named = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
         places = tables.put(hashes.join(named, "line").select("line", "first.doc", "first.pos"), "candidate-places")
         holders = docs.select(F.xxhash64("doc_id", "text").alias("doc"), "text").join(places.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"])
@@ -126,7 +111,7 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, percent: int = 80) -> DataF
         both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
         return both.filter(_edit_similar("left", "right", percent)).select("a", "b")
 
-    groups = similar_groups(members, confirm, percent // 2, tables)
+    groups = similar_groups(members, confirm, percent, tables)
     grouped = hashes.join(groups.toDF("line", "component"), "line", "left").withColumn("component", F.coalesce("component", "line"))
     firsts = grouped.groupBy("component").agg(F.min("first").alias("stays"), F.sum("n").alias("n")).filter("n > 1").drop("n")
     repeated = tables.put(grouped.join(firsts, "component").select("line", F.col("stays.doc").alias("stays_doc"), F.col("stays.pos").alias("stays_pos")), "repeated-lines")

@@ -2,8 +2,6 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
-
 from ledgermarts.llm import line_dedup
 
 SCHEMA = "doc_id long, text string, line string, doc string, n_chars long"
@@ -40,14 +38,25 @@ def test_one_occurrence_of_similar_lines_stays(spark):
     assert line_dedup.dedup_lines(table.limit(0)).count() == 0
 
 
-def test_simhash_and_edit_similarity(spark):
-    texts = ["one two three four five six seven", "one two three four five six eight"]
-    lines = line_dedup._lines(spark.createDataFrame([(1, "\n".join(texts))], "doc_id long, text string"), 5)
-    got = {r["size"]: r.simhash for r in line_dedup.line_hashes(lines.limit(1)).collect()}
-    words = texts[0].split()
-    hashes = [r[0] % 2**64 for r in spark.createDataFrame(list(zip(words, [*words[1:], None])), "w string, v string").select(F.xxhash64("w", "v")).collect()]
-    want = sum(1 << b for b in range(63) if 2 * sum(h >> b & 1 for h in hashes) > 7)
-    assert got[7] % 2**64 == want
+def test_lines_with_one_or_two_changed_words_meet(spark):
+    rng = random.Random(9)
+    texts, changed = [], []
+    for n, changes in [(10, 1), (10, 2), (30, 2), (30, 5)] * 60:
+        words = made_up_line(rng, n).split()
+        texts.append(" ".join(words))
+        for i in rng.sample(range(n), changes):
+            words[i] = "".join(rng.choices("vwxyz", k=len(words[i])))
+        changed.append(" ".join(words))
+    rows = [(i, t) for i, t in enumerate(texts)] + [(1000 + i, t) for i, t in enumerate(changed)]
+    near = spark.createDataFrame(list(zip(range(240), texts, changed)), "i long, a string, b string")
+    similar = {r.i for r in near.filter(line_dedup._edit_similar("a", "b", 80)).collect()}
+    left = {r.doc_id for r in line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(similar) > 150 and set(range(240)) <= left
+    assert len([i for i in similar if 1000 + i not in left]) >= 0.97 * len(similar)
+    assert all(1000 + i in left for i in range(240) if i not in similar)
+
+
+def test_edit_similarity(spark):
     pairs = [("a" * 50, "a" * 41), ("a" * 50, "a" * 39), ("b" * 9000, "b" * 8990 + "c" * 10), ("b" * 9000, "c" * 9000)]
     df = spark.createDataFrame(pairs, "a string, b string")
     assert [r[0] for r in df.select(line_dedup._edit_similar("a", "b", 80)).collect()] == [True, False, True, False]
