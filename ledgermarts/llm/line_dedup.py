@@ -26,7 +26,9 @@ _FACTORS = [random.Random(k).randrange(1, 2**31, 2) for k in range(BANDS * ROWS)
 #: Words of fewer letters, many of them frequent ones, count together with the word that follows.
 LETTERS = 4
 #: Characters up to which the edit distance of two lines is computed at once; longer lines are compared part by part.
-PART = 256
+WHOLE = 4096
+#: Characters of a part, and those at its end that must recur in the other line.
+PART, ANCHOR = 512, 24
 
 
 def normalised(line: Column) -> Column:
@@ -69,18 +71,43 @@ def distinct_lines(hashed: DataFrame) -> DataFrame:
     return hashed.groupBy("line").agg(F.first("bands").alias("bands"), F.max("size").alias("size"), F.count("*").alias("n"), F.min(place).alias("first"))
 
 
-def _edit_similar(a: str, b: str, percent: int) -> Column:
-    """Whether the edit distance is small enough for the longer text.
+def _aligned_distance(a: str, b: str, reach: Column) -> Column:
+    """An upper bound of the edit distance of two long texts, computed part by part.
 
-    Parts of ``PART`` characters are compared one with another. Their distances
-    add up to at least the whole distance, so nothing dissimilar passes.
+    A part ends where the text after it recurs in the other line, at most
+    ``reach`` characters from the place that the last part leads to, so parts
+    follow text that was inserted or removed. Where nothing recurs the part
+    grows, up to ``WHOLE`` characters. The parts' distances add up to at least
+    the whole distance, so nothing dissimilar passes.
     """
+    left, right = F.col(a), F.col(b)
+
+    def apart(x: Column, y: Column) -> Column:
+        return F.when(x == y, 0).otherwise(F.levenshtein(x, y))
+
+    def step(state: Column, i: Column) -> Column:
+        end = i * PART
+        anchor = F.substr(left, end + 1, F.lit(ANCHOR))
+        straight = state["b"] + end - state["a"]
+        start = F.greatest(state["b"], straight - reach)
+        found = F.call_function("locate", anchor, F.substr(right, start + 1, straight + reach + ANCHOR - start))
+        other = F.when(F.substr(right, straight + 1, F.lit(ANCHOR)) == anchor, straight).when(found > 0, start + found - 1)
+        other = F.coalesce(other, F.when(end - state["a"] >= WHOLE, F.least(straight, F.char_length(right))))
+        part = apart(F.substr(left, state["a"] + 1, end - state["a"]), F.substr(right, state["b"] + 1, other - state["b"]))
+        return F.when(other.isNull(), state).otherwise(F.struct(end.alias("a"), other.alias("b"), (state["distance"] + part).alias("distance")))
+
+    ends = F.sequence(F.lit(1), F.greatest(F.lit(1), ((F.char_length(left) - 1) / PART).cast("int")))
+    begin = F.struct(F.lit(0).alias("a"), F.lit(0).alias("b"), F.lit(0).alias("distance"))
+    rest = lambda state: state["distance"] + apart(F.substr(left, state["a"] + 1), F.substr(right, state["b"] + 1))
+    return F.aggregate(ends, begin, step, rest)
+
+
+def _edit_similar(a: str, b: str, percent: int) -> Column:
+    """Whether the edit distance is small enough for the longer text."""
     longer = F.greatest(F.char_length(a), F.char_length(b))
-    parts = F.sequence(F.lit(0), ((longer - 1) / PART).cast("int"))
-    part = lambda text, i: F.substr(F.col(text), i * PART + 1, F.lit(PART))
-    apart = lambda x, y: F.when(x == y, 0).otherwise(F.levenshtein(x, y))
-    distance = F.aggregate(parts, F.lit(0), lambda total, i: total + apart(part(a, i), part(b, i)))
-    return 100 * distance <= (100 - percent) * longer
+    most = F.floor((100 - percent) * longer / 100).cast("int")
+    near = F.when(longer <= WHOLE, F.call_function("levenshtein", F.col(a), F.col(b), most) >= 0).otherwise(_aligned_distance(a, b, most) <= most)
+    return (F.col(a) == F.col(b)) | near
 
 
 def dedup_lines(docs: DataFrame, min_words: int = 5, percent: int = 80) -> DataFrame:

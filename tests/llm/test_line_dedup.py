@@ -62,6 +62,18 @@ def test_edit_similarity(spark):
     assert [r[0] for r in df.select(line_dedup._edit_similar("a", "b", 80)).collect()] == [True, False, True, False]
 
 
+def test_inserted_text_does_not_hide_similarity(spark):
+    rng = random.Random(4)
+    lines = [made_up_line(rng, n) for n in (380, 380, 3000, 3000, 3000)]
+    extra = made_up_line(rng, 10) + " "
+    middle = lines[3][:5000] + extra * 20 + lines[3][5000:9000] + lines[3][9300:]
+    pairs = [(lines[0], extra + lines[0]), (lines[1][60:], lines[1]), (lines[2], extra + lines[2]), (lines[3], middle), (lines[2], lines[4])]
+    pairs += [(b, a) for a, b in pairs]
+    df = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, a string, b string")
+    got = {r.i: r.near for r in df.select("i", line_dedup._edit_similar("a", "b", 80).alias("near")).collect()}
+    assert [got[i] for i in range(10)] == [True, True, True, True, False] * 2
+
+
 def test_very_long_equal_lines_keep_one_occurrence(spark):
     long_line = "alpha beta gamma " * 25_000
     longest = "delta epsilon " * 600_000  # more word pairs than a counter holds
