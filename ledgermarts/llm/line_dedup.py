@@ -36,33 +36,39 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}]+", " "))
 
 
-def _lines(docs: DataFrame, min_words: int) -> DataFrame:
+def _lines(docs: DataFrame, min_words: int, min_chars: int) -> DataFrame:
     """One row per line that is long enough: ``row, doc, doc_id, pos, size, words, line`` (a hash of its normal form).
 
     Texts are hashed, normalised and split before the lines are spread over
-    rows, so that a long text isn't read again for each of its lines.
+    rows, so that a long text isn't read again for each of its lines. ``words``
+    is empty for lines that are only compared for equality. In scripts that
+    take three bytes a character, many of them written without blanks, every
+    character counts as a word.
     """
     normal = F.regexp_replace(F.lower("text"), r"[^\p{L}\n]+", " ")
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.xxhash64("doc_id", "text").alias("doc"), "doc_id", F.split(normal, "\n").alias("lines"))
     rows = texts.select("row", "doc", "doc_id", F.posexplode_outer("lines").alias("pos", "normal")).withColumn("normal", F.trim("normal"))
     # A filter on the words themselves would split every line twice, once below the projection.
-    long_enough = F.col("normal").rlike(f"^[^ ]+(?: [^ ]+){{{max(min_words, 1) - 1}}}")
-    return rows.filter(long_enough).withColumn("size", F.char_length("normal")).withColumn("words", F.split("normal", " ")).withColumn("line", F.xxhash64("normal"))
+    enough_words = F.col("normal").rlike(f"^[^ ]+(?: [^ ]+){{{max(min_words, 1) - 1}}}")
+    enough_chars = F.char_length("normal") >= min_chars
+    dense = enough_chars & (F.octet_length("normal") > 2 * F.char_length("normal"))
+    words = F.when(dense, F.split(F.replace("normal", F.lit(" "), F.lit("")), "")).when(enough_words, F.split("normal", " ")).otherwise(F.array().cast("array<string>"))
+    return rows.filter(enough_chars | enough_words).withColumn("size", F.char_length("normal")).withColumn("words", words).withColumn("line", F.xxhash64("normal"))
 
 
 def line_hashes(lines: DataFrame) -> DataFrame:
     """``doc_id, doc, pos, line, size, bands``: the length of each line and a hash of each band's minima.
 
     Features are words, short ones joined with the next, as frequent words alone
-    would make unrelated lines alike.
+    would make unrelated lines alike. ``bands`` is null for lines without words to compare.
     """
     feature = lambda word, following: F.when(F.char_length(word) < LETTERS, F.xxhash64(word, following)).otherwise(F.xxhash64(word))
     features = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), feature)
     keys = ["row", "pos", "doc_id", "doc", "line", "size"]
-    spread = lines.select(*keys, F.explode(features).alias("hash")).withColumn("hash", F.col("hash").bitwiseAND(_LOW))
+    spread = lines.select(*keys, F.explode_outer(features).alias("hash")).withColumn("hash", F.col("hash").bitwiseAND(_LOW))
     minima = spread.groupBy(*keys).agg(*[F.min((F.col("hash") * F.lit(f)).bitwiseAND(_LOW).cast("int")).alias(f"m{k}") for k, f in enumerate(_FACTORS)])
     bands = [F.xxhash64(F.lit(k), *[f"m{ROWS * k + i}" for i in range(ROWS)]) for k in range(BANDS)]
-    return minima.select(*keys[1:], F.array(*bands).alias("bands"))
+    return minima.select(*keys[1:], F.when(F.col("m0").isNotNull(), F.array(*bands)).alias("bands"))
 
 
 def distinct_lines(hashed: DataFrame) -> DataFrame:
@@ -110,18 +116,19 @@ def _edit_similar(a: str, b: str, percent: int) -> Column:
     return (F.col(a) == F.col(b)) | near
 
 
-def dedup_lines(docs: DataFrame, min_words: int = 5, percent: int = 80) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_words: int = 5, percent: int = 80, min_chars: int = 10) -> DataFrame:
     """``docs`` with every line removed that repeats an earlier one, exactly or nearly.
 
     Lines are similar if their normal forms have an edit similarity of at least
     ``percent`` / 100. Of a group the occurrence in the smallest ``doc_id`` (null
     last), then the earliest line, stays. Lines of fewer than ``min_words`` words
-    always stay. A document that loses all its lines is dropped; null and empty
+    are repeats only if their normal forms are equal, and stay if these have fewer
+    than ``min_chars`` characters. A document that loses all its lines is dropped; null and empty
     texts stay as they are. Rows equal in id and text are one document: they
     keep the same lines. Columns keep their names and order.
     """
     tables = RunTables(docs.sparkSession, "line-dedup")
-    lines = tables.put(line_hashes(_lines(docs, min_words)), "lines")
+    lines = tables.put(line_hashes(_lines(docs, min_words, min_chars)), "lines")
     hashes = tables.put(distinct_lines(lines), "distinct-lines")
 
     members = hashes.select(F.explode("bands").alias("bucket"), F.col("line").alias("node"), "size")

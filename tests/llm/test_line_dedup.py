@@ -74,6 +74,13 @@ def test_inserted_text_does_not_hide_similarity(spark):
     assert [got[i] for i in range(10)] == [True, True, True, True, False] * 2
 
 
+def test_short_lines_and_scripts_without_blanks(spark):
+    rights, dense = "All rights reserved.", "今天天气很好我们一起去河边散步然后回家吃晚饭"
+    texts = [f"{rights}\nMore\n{dense}", f"all rights reserved\nMore\n{dense.replace('河', '湖')}", f"No rights reserved\n{dense[::-1]}", f"{dense[:12]}\nMore", dense[:12]]
+    got = {r.doc_id: r.text for r in line_dedup.dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == {0: texts[0], 1: "More", 2: texts[2], 3: texts[3]}
+
+
 def test_very_long_equal_lines_keep_one_occurrence(spark):
     long_line = "alpha beta gamma " * 25_000
     longest = "delta epsilon " * 600_000  # more word pairs than a counter holds
