@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEVEL = 3
+#: Bytes compressed at once: with a dictionary before them they fit into the compressor's window.
+BLOCK = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,11 @@ def _compressor(passages: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=content, write_content_size=False)
 
 
+def _compressed_size(compressor: zstandard.ZstdCompressor, data: bytes) -> int:
+    """Size of all blocks, each compressed with the whole dictionary in reach."""
+    return sum(len(compressor.compress(data[at : at + BLOCK])) for at in range(0, max(1, len(data)), BLOCK))
+
+
 def _size_udf(bad: bytes, good: bytes):
     """UDF: size difference per byte and smaller size per byte, over the whole text."""
 
@@ -47,7 +54,7 @@ def _size_udf(bad: bytes, good: bytes):
             rows = []
             for text in texts:
                 data = (text or "").encode("utf-8", "replace")
-                b, g = len(by_bad.compress(data)), len(by_good.compress(data))
+                b, g = _compressed_size(by_bad, data), _compressed_size(by_good, data)
                 rows.append((10 * (b - g) / (len(data) + 16), 4 * min(b, g) / (len(data) + 16)))
             yield pd.DataFrame(rows, columns=["difference", "density"])
 

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 
-from ledgermarts.llm.quality import fit_quality, score_quality
+from ledgermarts.llm.quality import QualityModel, fit_quality, score_quality
 
 
 def made_up_text(rng, good):
@@ -31,3 +31,12 @@ def test_without_labels_nothing_is_judged(spark):
     model = fit_quality(docs, spark.createDataFrame([(1, 1)], "doc_id long, quality int"))
     assert model is None
     assert [(r.score, r.predicted) for r in score_quality(docs, model).collect()] == [(0.5, 1)]
+
+
+def test_the_end_of_a_long_text_counts(spark):
+    rng = random.Random(2)
+    good, bad, other = (rng.randbytes(n).hex() for n in (50_000, 50_000, 1_250_000))
+    model = QualityModel(bad.encode(), good.encode(), (0.0, 1.0, 0.0))
+    docs = spark.createDataFrame([(1, good + other), (2, other + good), (3, other + bad)], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score_quality(docs, model).collect()}
+    assert abs(got[1] - got[2]) < 0.005 and got[2] > 0.54 and got[3] < 0.46
