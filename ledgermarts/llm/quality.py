@@ -79,6 +79,12 @@ def _passage(text: str, length: int) -> bytes:
     return data[start : start + length]
 
 
+def _dictionary(passages: list[bytes], most: int) -> bytes:
+    """All passages, each cut to an equal share of ``most`` bytes if need be, so that none is left out."""
+    share = most // max(1, len(passages))
+    return b"".join(p[:share] for p in sorted(passages))
+
+
 def fit_quality(
     docs: DataFrame, labels: DataFrame, rows_per_class: int = 3000, dictionary_bytes: int = 1 << 19, passage_bytes: int = 1024
 ) -> QualityModel | None:
@@ -87,7 +93,7 @@ def fit_quality(
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; others are left
     out). At most ``rows_per_class`` documents of each label are drawn by a hash
     of their id. A third of them fill the dictionaries, at most
-    ``dictionary_bytes`` each; the rest calibrate the score, weighted to the
+    ``dictionary_bytes`` each, with a passage of every document; the rest calibrate the score, weighted to the
     labels' true shares. Returns None if a label has fewer than three documents.
     """
     shares = {r.quality: r["count"] for r in labels.filter("quality IN (0, 1)").groupBy("quality").count().collect()}
@@ -97,7 +103,7 @@ def fit_quality(
 
     passage = F.udf(lambda text: _passage(text, passage_bytes), "binary")
     built = sample.filter("builds").select("quality", passage("text").alias("passage")).collect()
-    contents = [b"".join(sorted(bytes(r.passage) for r in built if r.quality == q))[:dictionary_bytes] for q in (0, 1)]
+    contents = [_dictionary([bytes(r.passage) for r in built if r.quality == q], dictionary_bytes) for q in (0, 1)]
     if not all(len(c) > 8 for c in contents):
         return None
     rows = sample.filter("NOT builds").select("quality", _size_udf(*contents)("text").alias("s")).select("quality", "s.*").toPandas()

@@ -40,3 +40,13 @@ def test_the_end_of_a_long_text_counts(spark):
     docs = spark.createDataFrame([(1, good + other), (2, other + good), (3, other + bad)], "doc_id long, text string")
     got = {r.doc_id: r.score for r in score_quality(docs, model).collect()}
     assert abs(got[1] - got[2]) < 0.005 and got[2] > 0.54 and got[3] < 0.46
+
+
+def test_every_script_reaches_a_full_dictionary(spark):
+    rng = random.Random(3)
+    texts = [("река и тихий город " if i % 4 == 1 else "the river and a quiet town ") * 20 + str(rng.random()) for i in range(400)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")
+    model = fit_quality(docs, labels, dictionary_bytes=8192)
+    assert len(model.good) <= 8192
+    assert model.good.count("город".encode()) > 20 and model.good.count(b"quiet") > 20
