@@ -2,7 +2,8 @@
 
 A small network sees the two characters before and after a masked one and gives
 a distribution over the alphabet. The sum of the true characters' conditional
-log-probabilities is the document's pseudo-log-likelihood.
+log-probabilities is the document's pseudo-log-likelihood. Rare characters share
+a class; each adds its own log-probability within it, from the corpus counts.
 
 The model learns from window counts of the whole corpus: every part of the
 corpus trains on its own counts from common weights, and the weights are then
@@ -33,10 +34,19 @@ _SHAPES = [(len(NEIGHBOURS), CLASSES, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CL
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """The frequent characters' code points in class order from 2, and the network's weights in one array."""
+    """The frequent characters' code points in class order from 2, the network's weights in one array, and the rare characters' counts."""
 
     alphabet: tuple[int, ...]
     weights: np.ndarray
+    rare: dict[int, int]
+
+    def within_class(self) -> np.ndarray:
+        """Log-probability of every code point within its class; one is added to each count, and one unseen character counts once."""
+        total = sum(self.rare.values()) + len(self.rare) + 1
+        own = np.full(0x110000, -np.log(total))
+        own[list(self.alphabet)] = 0
+        own[np.array(list(self.rare), int)] = np.log((np.array(list(self.rare.values()), float) + 1) / total)
+        return own
 
 
 def _code_points(text: str | None) -> np.ndarray:
@@ -138,7 +148,8 @@ def fit_characters(docs: DataFrame, rounds: int = 3, steps: int = 150, rate: flo
 
     The frequent characters and all five-character windows are counted over the
     whole table, per task, so counts grow with the corpus and stay distributed.
-    Only the averaged weights, a few thousand numbers, reach the driver.
+    Only the averaged weights, a few thousand numbers, and one count for each
+    different character reach the driver.
     """
     tables = RunTables(docs.sparkSession, "likelihood")
 
@@ -152,7 +163,8 @@ def fit_characters(docs: DataFrame, rounds: int = 3, steps: int = 150, rate: flo
             yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["point", "n"])
 
     points = docs.select("text").mapInArrow(count_characters, "point long, n long").groupBy("point").agg(F.sum("n").alias("n"))
-    alphabet = tuple(r.point for r in points.orderBy(F.desc("n"), "point").limit(CLASSES - 2).collect())
+    counts = sorted(((r.point, r.n) for r in points.collect()), key=lambda c: (-c[1], c[0]))
+    alphabet, rare = tuple(point for point, _ in counts[: CLASSES - 2]), dict(counts[CLASSES - 2 :])
     if not alphabet:
         return None
 
@@ -173,7 +185,7 @@ def fit_characters(docs: DataFrame, rounds: int = 3, steps: int = 150, rate: flo
         values = trained.select("n", F.posexplode("weights").alias("place", "value"))
         mean = values.groupBy("place").agg((F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("value"))
         weights = np.array([r.value for r in sorted(mean.collect(), key=lambda r: r.place)], np.float32)
-    return CharacterModel(alphabet, weights)
+    return CharacterModel(alphabet, weights, rare)
 
 
 def score_likelihood(docs: DataFrame, model: CharacterModel | None) -> DataFrame:
@@ -187,9 +199,12 @@ def score_likelihood(docs: DataFrame, model: CharacterModel | None) -> DataFrame
 
     @F.pandas_udf("n long, total double")
     def likelihood(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known = np.array(model.alphabet)
+        known, own = np.array(model.alphabet), model.within_class()
         for texts in batches:
             n, total = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+            for i, text in enumerate(texts):
+                points = _code_points(text)
+                total[i] = sum(own[points[at : at + _SLICE]].sum() for at in range(0, len(points), _SLICE))
             for classes, positions, owners in _gathered(texts.tolist(), known):
                 for start in range(0, len(positions), 1 << 14):  # small enough for the processor's cache
                     at, owner = positions[start : start + (1 << 14)], owners[start : start + (1 << 14)]
