@@ -1,9 +1,9 @@
 """Fuzzy removal of repeated lines.
 
 Lines are normalised and get minima of many hash functions over their words.
-Lines that agree on the three minima of one of 20 bands are candidates: one or
-two changed words in ten leave about two thirds of the features in common, and
-such a pair misses all bands about once in a thousand times. The edit similarity
+Lines that agree on the three minima of one of 20 bands are candidates. Most
+lines that differ in one or two words of ten meet this way, but not all: the
+fewer words two lines share, the likelier they miss each other. The edit similarity
 of the candidates decides. Of each connected group of similar lines one occurrence stays.
 
 Everything is expressed in DataFrame functions and runs inside Spark's engine.

@@ -43,11 +43,10 @@ def test_held_out_text_scores_above_shuffled_text(spark):
     assert lm.score_likelihood(empty, lm.fit_characters(empty)).count() == 0
 
 
-def test_random_rare_characters_score_below_words(spark):
+def test_random_rare_characters_score_below_frequent_ones(spark):
     rng = random.Random(5)
-    words = ["the", "river", "town", "quiet", "bread", "walked", "home", "spring", "people"]
-    fluent = [" ".join(rng.choices(words, k=60)) for _ in range(300)]
-    strange = ["".join(chr(rng.randrange(0x4E00, 0x5600)) for _ in range(300)) for _ in range(60)]  # made up: random characters
-    docs = spark.createDataFrame(list(enumerate(fluent + strange)), "doc_id long, text string")
+    frequent = ["".join(rng.choices("aeilnorst ", k=300)) for _ in range(300)]  # made up: random letters
+    rare = ["".join(chr(rng.randrange(0x4E00, 0x9E00)) for _ in range(300)) for _ in range(60)]  # made up: random characters
+    docs = spark.createDataFrame(list(enumerate(frequent + rare)), "doc_id long, text string")
     got = {r.doc_id: r.per_token for r in lm.score_likelihood(docs, lm.fit_characters(docs)).collect()}
     assert min(got[i] for i in range(300)) > max(got[i] for i in range(300, 360))
