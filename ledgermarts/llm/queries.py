@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermarts.llm import likelihood, line_dedup, mixing, near_dedup, neighbours, packing, quality, sharding
+from ledgermarts.llm import likelihood, line_dedup, mixing, near_dedup, neighbours, packing, quality, sharding, simhash_dedup, vector_codes
 from ledgermarts.session import new_run_dir
 
 SHARDS = 24
@@ -76,3 +76,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their two-word shingles."""
     return near_dedup.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=2)
+
+
+def vector_codes_of_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A code of four bytes for every embedding, with its exact error."""
+    return vector_codes.compress_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def simhash_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints of four-word runs differ in at most 4 of 64 bits."""
+    return simhash_dedup.simhash_duplicates(_table(spark, tables_dir, "documents"))
