@@ -3,9 +3,9 @@
 Each round is a join of the edge table with a per-node table plus an
 aggregate, so work per round grows with the edges and no node's neighbours
 are ever gathered in one place (a hot account's edges are summed by partial
-aggregation and split by adaptive skew handling). Lineage is cut with
-reliable checkpoints in the session's checkpoint folder, so a lost executor
-costs at most the rounds since the last checkpoint.
+aggregation and split by adaptive skew handling). Every round's node table is
+written to shared storage and read back: plans stay equally small in all rounds,
+and a lost executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -13,24 +13,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermarts.session import ensure_checkpoint_dir
+from ledgermarts.session import new_run_dir, remove_own
 
-# Rounds between reliable checkpoints of the iterated node table.
-CHECKPOINT_EVERY = 5
 
+class _Rounds:
+    """The node tables of one run; storing a round removes the one before the last."""
 
-def _cut(spark: SparkSession, df: DataFrame, round_no: int) -> DataFrame:
-    """Keep a round's node table: a reliable checkpoint every few rounds, a cache otherwise."""
-    if round_no % CHECKPOINT_EVERY == 0:
-        ensure_checkpoint_dir(spark)
-        return df.checkpoint(eager=True)
-    return df.cache()
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.root = new_run_dir(spark, job)
+        self.stored: list[str] = []
 
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Store a table that all rounds read."""
+        path = f"{self.root}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
-def _release(df: DataFrame) -> None:
-    """Drop a previous round's cached table once the next round is materialized."""
-    if df.storageLevel.useMemory or df.storageLevel.useDisk:
-        df.unpersist()
+    def next(self, df: DataFrame) -> DataFrame:
+        """Store the node table of the next round; the last one stays readable for comparison."""
+        back = self.keep(df, f"round-{len(self.stored):04d}")
+        self.stored.append(f"{self.root}/round-{len(self.stored):04d}")
+        if len(self.stored) > 2:
+            remove_own(self.spark, self.stored[-3])
+        return back
 
 
 def _by_source(spark: SparkSession, edges: DataFrame) -> DataFrame:
@@ -38,6 +44,10 @@ def _by_source(spark: SparkSession, edges: DataFrame) -> DataFrame:
     return edges.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src").persist()
 
 
+def _label_sum(labels: DataFrame):
+    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
@@ -53,12 +63,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         .filter(F.col("src") != F.col("dst"))
         .distinct()
     )
-    ensure_checkpoint_dir(spark)
-    both = _by_source(spark, both.checkpoint(eager=True))
+    rounds = _Rounds(spark, "components")
+    both = _by_source(spark, rounds.keep(both, "edges"))
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    labels = _cut(spark, nodes.select("node", F.col("node").alias("label")), 0)
-    labels.count()
-    for round_no in range(1, max_rounds + 1):
+    labels = rounds.next(nodes.select("node", F.col("node").alias("label")))
+    for _ in range(max_rounds):
         nbr = (
             both.join(labels.withColumnRenamed("node", "src"), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -71,17 +80,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         jumped = lowered.join(parent, "label", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
         )
-        jumped = _cut(spark, jumped, round_no)
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "node")
-            .filter(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        _release(labels)
-        labels = jumped
-        if changed == 0:
+        # Labels only fall, so their sum is the same only when nothing changed.
+        before, labels = labels, rounds.next(jumped)
+        if _label_sum(before) == _label_sum(labels):
             break
     else:
         raise RuntimeError(f"components still change after {max_rounds} rounds; allow more")
@@ -100,25 +101,21 @@ def pagerank(
     stop when the scores move by less than ``tol`` in total.
     """
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
+    rounds = _Rounds(spark, "flow-rank")
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    norm = (
-        edges.join(out_w, "src")
-        .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share"))
-        .checkpoint(eager=True)
-    )
-    norm = _by_source(spark, norm)
+    norm = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share"))
+    norm = _by_source(spark, rounds.keep(norm, "edges"))
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     nodes = nodes.join(
         out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left"
     ).select("node", F.coalesce(F.col("has_out"), F.lit(False)).alias("has_out"))
-    nodes = nodes.checkpoint(eager=True)
+    nodes = rounds.keep(nodes, "nodes")
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("AccountID"), F.lit(0.0).alias("score"))
-    ranks = _cut(spark, nodes.select("node", "has_out", F.lit(1.0 / n).alias("score")), 0)
+    ranks = rounds.next(nodes.select("node", "has_out", F.lit(1.0 / n).alias("score")))
     dangling = ranks.filter(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
-    for round_no in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         contrib = (
             norm.join(ranks.select(F.col("node").alias("src"), "score"), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -131,13 +128,11 @@ def pagerank(
             (F.lit(base) + F.lit(damping) * F.coalesce(F.col("contrib"), F.lit(0.0))).alias("score"),
             ranks["score"].alias("previous"),
         )
-        new = _cut(spark, new, round_no)
-        stats = new.agg(
+        ranks = rounds.next(new)
+        stats = ranks.agg(
             F.sum(F.abs(F.col("score") - F.col("previous"))).alias("delta"),
             F.sum(F.when(~F.col("has_out"), F.col("score"))).alias("dangling"),
         ).first()
-        _release(ranks)
-        ranks = new
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
             break

@@ -46,11 +46,14 @@ def test_components_match_union_find(spark, odd_dir):
 
 
 def test_components_on_a_long_chain(spark):
-    # A made-up path 1-2-...-40 plus a separate pair: labels must reach across the whole path.
-    edges = [(i, i + 1) for i in range(1, 40)] + [(100, 101), (7, 7)]
+    # A made-up path 1-2-...-1000 plus a separate pair: labels must reach across the whole path.
+    edges = [(i, i + 1) for i in range(1, 1000)] + [(2000, 2001), (7, 7)]
     df = spark.createDataFrame(edges, "src bigint, dst bigint")
-    got = {r.AccountID: r.component for r in graph.connected_components(df).collect()}
-    assert got == {**{i: 1 for i in range(1, 41)}, 100: 100, 101: 100}
+    found = graph.connected_components(df)
+    got = {r.AccountID: r.component for r in found.collect()}
+    assert got == {**{i: 1 for i in range(1, 1001)}, 2000: 2000, 2001: 2000}
+    # The plan doesn't remember the rounds before.
+    assert len(found._jdf.queryExecution().toString()) < 5000
 
 
 def test_pagerank_matches_power_iteration(spark, odd_dir):
