@@ -28,26 +28,16 @@ def _masks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mask_ops.mask_table(T.mask_lists(spark, tables_dir))
 
 
-def _mask_list(spark: SparkSession, tables_dir: str, list_num: int) -> list[str]:
-    return mask_ops.masks_by_list(_masks(spark, tables_dir)).get(list_num, [])
-
-
-def _legs(spark: SparkSession, tables_dir: str, uses_masks: bool = True) -> DataFrame:
-    list1, list2 = marts.mask_lists_of(_masks(spark, tables_dir)) if uses_masks else ([], [])
+def _legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return meas.enriched_legs(
         T.operations(spark, tables_dir),
         T.rates(spark, tables_dir),
         T.accounts(spark, tables_dir),
         T.clients(spark, tables_dir),
-        list1,
-        list2,
+        _masks(spark, tables_dir),
     )
 
 
-# Measures whose test reads the comment masks.
-MASK_MEASURES = {"CarsAmt", "FoodAmt", "VehicleAmt"}
-
-
 # ---------------------------------------------------------------- rates
 
 
@@ -86,11 +76,6 @@ def converted_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- measures
 
 
-def _measure(spark: SparkSession, tables_dir: str, name: str, out_name: str) -> DataFrame:
-    legs = _legs(spark, tables_dir, uses_masks=name in MASK_MEASURES)
-    return meas.daily_measure(legs, meas.MEASURES_BY_NAME[name], out_name)
-
-
 def payment_amt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily outgoing money per payer account in national currency."""
     return meas.daily_side_amount(_converted(spark, tables_dir), "AccountDB", "PmtAmt")
@@ -103,32 +88,38 @@ def enrollment_amt(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tax_amt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily outgoing money sent to payee accounts of the tax class."""
-    return _measure(spark, tables_dir, "TaxAmt", "TaxAmt")
+    payees = meas.accounts_of_class(T.accounts(spark, tables_dir), meas.TAX_CLASS_PREFIX)
+    return meas.daily_side_amount(meas.paid_with(_converted(spark, tables_dir), "AccountCR", payees), "AccountDB", "TaxAmt")
 
 
 def clear_amt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily incoming money received from payer accounts of the clearing class."""
-    return _measure(spark, tables_dir, "ClearAmt", "ClearAmt")
+    payers = meas.accounts_of_class(T.accounts(spark, tables_dir), meas.CLEAR_CLASS_PREFIX)
+    return meas.daily_side_amount(meas.paid_with(_converted(spark, tables_dir), "AccountDB", payers), "AccountCR", "ClearAmt")
 
 
 def cars_amt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily outgoing money whose comment matches no vehicle mask (the mart's inverted measure)."""
-    return _measure(spark, tables_dir, "CarsAmt", "CarsAmt")
+    other = mask_ops.mask_anti_join(_converted(spark, tables_dir), _masks(spark, tables_dir), mask_ops.VEHICLE_LIST)
+    return meas.daily_side_amount(other, "AccountDB", "CarsAmt")
 
 
 def food_amt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily incoming money whose comment matches a food mask."""
-    return _measure(spark, tables_dir, "FoodAmt", "FoodAmt")
+    food = mask_ops.mask_semi_join(_converted(spark, tables_dir), _masks(spark, tables_dir), mask_ops.FOOD_LIST)
+    return meas.daily_side_amount(food, "AccountCR", "FoodAmt")
 
 
 def individual_amt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily outgoing money sent to accounts owned by individuals."""
-    return _measure(spark, tables_dir, "FLAmt", "FLAmt")
+    payees = meas.accounts_of_individuals(T.accounts(spark, tables_dir), T.clients(spark, tables_dir))
+    return meas.daily_side_amount(meas.paid_with(_converted(spark, tables_dir), "AccountCR", payees), "AccountDB", "FLAmt")
 
 
 def vehicle_payments_amt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily outgoing money whose comment does match a vehicle mask."""
-    return _measure(spark, tables_dir, "VehicleAmt", "VehicleAmt")
+    vehicles = mask_ops.mask_semi_join(_converted(spark, tables_dir), _masks(spark, tables_dir), mask_ops.VEHICLE_LIST)
+    return meas.daily_side_amount(vehicles, "AccountDB", "VehicleAmt")
 
 
 # ---------------------------------------------------------------- masks
@@ -148,27 +139,19 @@ def invalid_masks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mask_semi_join(spark: SparkSession, tables_dir: str, list_num: int = mask_ops.FOOD_LIST) -> DataFrame:
     """Postings whose comment matches at least one mask of the list."""
-    masks = _mask_list(spark, tables_dir, list_num)
-    return mask_ops.mask_semi_join(T.operations(spark, tables_dir), masks)
+    return mask_ops.mask_semi_join(T.operations(spark, tables_dir), _masks(spark, tables_dir), list_num)
 
 
 def mask_anti_join(spark: SparkSession, tables_dir: str, list_num: int = mask_ops.VEHICLE_LIST) -> DataFrame:
     """Postings whose comment matches no mask of the list, NULL comments included."""
-    masks = _mask_list(spark, tables_dir, list_num)
-    return mask_ops.mask_anti_join(T.operations(spark, tables_dir), masks)
+    return mask_ops.mask_anti_join(T.operations(spark, tables_dir), _masks(spark, tables_dir), list_num)
 
 
 def comment_list_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct comment with its match against both lists and its posting count."""
-    masks = _masks(spark, tables_dir)
-    list1, list2 = marts.mask_lists_of(masks)
     counts = T.operations(spark, tables_dir).groupBy("Comment").agg(F.count(F.lit(1)).alias("postings"))
-    return counts.select(
-        "Comment",
-        mask_ops.comment_matches(F.col("Comment"), list1).alias("in_list1"),
-        mask_ops.comment_matches(F.col("Comment"), list2).alias("in_list2"),
-        "postings",
-    )
+    flags = {"in_list1": mask_ops.VEHICLE_LIST, "in_list2": mask_ops.FOOD_LIST}
+    return mask_ops.with_mask_flags(counts, _masks(spark, tables_dir), flags).select("Comment", *flags, "postings")
 
 
 def mask_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -480,8 +463,7 @@ def account_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def comment_category_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Food-payment classifier learned from comments labelled by the food mask list."""
-    food = _mask_list(spark, tables_dir, mask_ops.FOOD_LIST)
-    return models.comment_category_model(T.operations(spark, tables_dir), food)
+    return models.comment_category_model(T.operations(spark, tables_dir), _masks(spark, tables_dir))
 
 
 def payment_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

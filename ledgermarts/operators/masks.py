@@ -3,9 +3,9 @@
 Mask lists arrive as one comma-separated text per list. The mask table has one
 row per entry, with its 0-based position among the kept entries of its list
 and an id built from list number and position, so ids never depend on
-partitioning. Matching inlines each list's masks as literal ``LIKE`` tests
-(see ``ledgermarts.functions.patterns``). Lists may have any length: a list is
-one text value of a small parameter table.
+partitioning. A few masks are inlined as literal ``LIKE`` tests (see
+``ledgermarts.functions.patterns``), so matching needs no join. More of them
+stay a table and are matched through an index (``ledgermarts.operators.mask_index``).
 """
 
 from __future__ import annotations
@@ -13,16 +13,18 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ledgermarts.functions.patterns import (
+    INLINE_MASKS,
     WELL_FORMED_ESCAPES,
     matched_mask_ids,
     matches_any,
     strip_outer_whitespace,
 )
+from ledgermarts.operators.mask_index import matching_masks
 
 VEHICLE_LIST = 1
 FOOD_LIST = 2
@@ -78,7 +80,7 @@ def invalid_masks(mask_lists: DataFrame) -> DataFrame:
 
 
 def masks_by_list(masks: DataFrame) -> dict[int, list[str]]:
-    """Every list's masks in position order, from one collect."""
+    """Every list's masks in position order, for lists known to be short."""
     rows = masks.select("list_num", "position", "mask_string").collect()
     out: dict[int, list[str]] = {}
     for r in sorted(rows, key=lambda r: (r["list_num"], r["position"])):
@@ -86,45 +88,56 @@ def masks_by_list(masks: DataFrame) -> dict[int, list[str]]:
     return out
 
 
-def indexed_masks(masks: DataFrame) -> list[tuple[int, int, int, str]]:
-    """All masks as (id, list_num, position, mask_string)."""
-    rows = masks.select("id", "list_num", "position", "mask_string").collect()
-    return [(r["id"], r["list_num"], r["position"], r["mask_string"]) for r in rows]
+def few_masks(masks: DataFrame) -> list[tuple[int, int, str]] | None:
+    """All masks as (id, list_num, mask_string), or None if they are too many to inline."""
+    rows = masks.select("id", "list_num", "mask_string").limit(INLINE_MASKS + 1).collect()
+    return sorted(tuple(r) for r in rows) if len(rows) <= INLINE_MASKS else None
 
 
-def comment_matches(comment: Column, masks: list[str]) -> Column:
-    """True if the comment matches at least one mask of the list; false for NULL comments."""
-    return matches_any(comment, masks)
+def _of_list(rows: list[tuple[int, int, str]], list_num: int) -> list[str]:
+    return [mask for _, number, mask in rows if number == list_num]
 
 
-def mask_semi_join(postings: DataFrame, masks: list[str], comment: str = "Comment") -> DataFrame:
-    """Postings whose comment matches at least one mask, each kept once."""
-    return postings.filter(comment_matches(F.col(comment), masks))
+def with_mask_flags(postings: DataFrame, masks: DataFrame, flags: dict[str, int], comment: str = "Comment") -> DataFrame:
+    """Add one column per entry of ``flags``: whether the comment matches a mask of that list; false for NULL comments."""
+    few = few_masks(masks)
+    if few is not None:
+        return postings.withColumns({name: matches_any(F.col(comment), _of_list(few, number)) for name, number in flags.items()})
+    comments = postings.select(F.col(comment).alias("matched_comment")).filter("matched_comment IS NOT NULL").distinct()
+    wanted = masks.filter(F.col("list_num").isin(*flags.values()))
+    found = matching_masks(comments, wanted, "matched_comment").groupBy("matched_comment").agg(F.collect_set("list_num").alias("matched_lists"))
+    joined = postings.join(found, F.col(comment) == F.col("matched_comment"), "left")
+    tests = {name: F.coalesce(F.array_contains("matched_lists", number), F.lit(False)) for name, number in flags.items()}
+    return joined.withColumns(tests).drop("matched_comment", "matched_lists")
 
 
-def mask_anti_join(postings: DataFrame, masks: list[str], comment: str = "Comment") -> DataFrame:
-    """Postings whose comment matches no mask; NULL comments are kept."""
-    return postings.filter(~comment_matches(F.col(comment), masks))
+def mask_semi_join(postings: DataFrame, masks: DataFrame, list_num: int, comment: str = "Comment") -> DataFrame:
+    """Postings whose comment matches at least one mask of the list, each kept once."""
+    return with_mask_flags(postings, masks, {"matches_list": list_num}, comment).filter("matches_list").drop("matches_list")
+
+
+def mask_anti_join(postings: DataFrame, masks: DataFrame, list_num: int, comment: str = "Comment") -> DataFrame:
+    """Postings whose comment matches no mask of the list; NULL comments are kept."""
+    return with_mask_flags(postings, masks, {"matches_list": list_num}, comment).filter("NOT matches_list").drop("matches_list")
+
+
+def _comment_counts(postings: DataFrame) -> DataFrame:
+    return postings.filter(F.col("Comment").isNotNull()).groupBy("Comment").agg(F.count(F.lit(1)).alias("postings"))
 
 
 def mask_hit_counts(postings: DataFrame, masks: DataFrame) -> DataFrame:
     """Per mask: postings and distinct comments it matches, masks without hits included.
 
     Postings are first counted per distinct comment (partial aggregation), so
-    each comment is matched against every mask once; the ids of the matching
-    masks are exploded and summed per mask.
+    each comment is matched once; the ids of the matching masks are then summed per mask.
     """
-    indexed = [(i, m) for i, _, _, m in indexed_masks(masks)]
-    counts = (
-        postings.filter(F.col("Comment").isNotNull())
-        .groupBy("Comment")
-        .agg(F.count(F.lit(1)).alias("postings"))
-    )
-    hits = (
-        counts.select(F.explode(matched_mask_ids(F.col("Comment"), indexed)).alias("id"), "postings")
-        .groupBy("id")
-        .agg(F.sum("postings").alias("postings"), F.count(F.lit(1)).alias("comments"))
-    )
+    counts = _comment_counts(postings)
+    few = few_masks(masks)
+    if few is not None:
+        matched = counts.select(F.explode(matched_mask_ids(F.col("Comment"), [(i, m) for i, _, m in few])).alias("id"), "postings")
+    else:
+        matched = matching_masks(counts, masks)
+    hits = matched.groupBy("id").agg(F.sum("postings").alias("postings"), F.count(F.lit(1)).alias("comments"))
     return masks.join(hits, "id", "left").select(
         "list_num",
         "position",
@@ -150,11 +163,16 @@ def missed_mask_matches(postings: DataFrame, masks: DataFrame) -> DataFrame:
     Spark has no function for composing accents, so distinct comments are
     folded in Arrow batches.
     """
-    counts = postings.filter(F.col("Comment").isNotNull()).groupBy("Comment").agg(F.count(F.lit(1)).alias("postings"))
-    counts = counts.withColumn("plain", _folded("Comment"))
-    missed = [
-        F.when(matches_any(F.col("plain"), [folded(m) for m in entries]) & ~matches_any(F.col("Comment"), entries), F.lit(list_num))
-        for list_num, entries in masks_by_list(masks).items()
-    ]
+    counts = _comment_counts(postings).withColumn("plain", _folded("Comment"))
+    few = few_masks(masks)
+    if few is None:
+        found = matching_masks(counts, masks.withColumn("mask_string", _folded("mask_string")), "plain")
+        found = found.select("list_num", "Comment", "postings").distinct()
+        return found.join(matching_masks(counts, masks), ["list_num", "Comment"], "left_anti")
+    missed = []
+    for list_num in sorted({number for _, number, _ in few}):
+        entries = _of_list(few, list_num)
+        plain = matches_any(F.col("plain"), [folded(m) for m in entries])
+        missed.append(F.when(plain & ~matches_any(F.col("Comment"), entries), F.lit(list_num)))
     lists = F.array_compact(F.array(*missed)).cast("array<int>")
     return counts.select(F.explode(lists).alias("list_num"), "Comment", "postings")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgermarts.functions.money import to_money
 from ledgermarts.functions.patterns import matches_any
+from ledgermarts.operators.masks import FOOD_LIST, VEHICLE_LIST, with_mask_flags
 from ledgermarts.operators.rates import asof_rate_join
 from ledgermarts.sources.tables import unique_accounts, unique_clients
 
@@ -55,10 +56,6 @@ MEASURES = [
     Measure("FLAmt", True, lambda: F.col("cp_individual")),
 ]
 
-VEHICLE_MEASURE = Measure("VehicleAmt", True, lambda: F.col("in_list1"))
-
-MEASURES_BY_NAME = {m.name: m for m in MEASURES + [VEHICLE_MEASURE]}
-
 
 def converted_postings(postings: DataFrame, rates: DataFrame) -> DataFrame:
     """Postings that found an as-of rate, with the exact converted amount ``value``."""
@@ -75,8 +72,8 @@ def converted_amounts(asof_rows: DataFrame) -> DataFrame:
     )
 
 
-def with_mask_flags(df: DataFrame, list1: list[str], list2: list[str]) -> DataFrame:
-    """Add in_list1 / in_list2: whether the comment matches a mask of each list."""
+def inline_mask_flags(df: DataFrame, list1: list[str], list2: list[str]) -> DataFrame:
+    """Add in_list1 / in_list2: whether the comment matches a mask of each (short) list."""
     return df.withColumn("in_list1", matches_any(F.col("Comment"), list1)).withColumn(
         "in_list2", matches_any(F.col("Comment"), list2)
     )
@@ -147,40 +144,32 @@ def mart_cell(m: Measure) -> Column:
     return value.alias(m.name)
 
 
-def daily_measure(leg_rows: DataFrame, m: Measure, out_name: str) -> DataFrame:
-    """One measure on its own: a row per account and day with at least one qualifying leg."""
-    return (
-        leg_rows.filter(qualifies(m))
-        .groupBy("AccountID", "DateOp")
-        .agg(to_money(F.sum("value")).alias(out_name))
-    )
-
-
 def daily_side_amount(converted: DataFrame, account: str, out_name: str) -> DataFrame:
     """All money of one side per day: ``account`` is AccountDB for outgoing and AccountCR for incoming money."""
     return converted.groupBy(F.col(account).alias("AccountID"), "DateOp").agg(to_money(F.sum("value")).alias(out_name))
 
 
-def enriched_legs(
-    postings: DataFrame,
-    rates: DataFrame,
-    accounts: DataFrame,
-    clients: DataFrame,
-    list1: list[str],
-    list2: list[str],
-) -> DataFrame:
-    """Converted legs with mask flags and counterparty flags: the input of every measure.
+def paid_with(converted: DataFrame, counterparty: str, accounts: DataFrame) -> DataFrame:
+    """Postings whose ``counterparty`` (AccountDB or AccountCR) is one of ``accounts``."""
+    wanted = accounts.select(F.col("AccountID").alias("wanted_account"))
+    return converted.join(wanted, F.col(counterparty) == F.col("wanted_account"), "left_semi")
 
-    Legs alike in accounts, side, day and flags are summed first, so that a hot
-    counterparty meets the register once per partner and day, not per posting.
-    """
+
+def accounts_of_class(accounts: DataFrame, prefix: str) -> DataFrame:
+    """Accounts whose number starts with ``prefix``."""
+    return accounts.filter(F.col("AccountNum").cast("string").startswith(prefix))
+
+
+def accounts_of_individuals(accounts: DataFrame, clients: DataFrame) -> DataFrame:
+    """Accounts whose owner is registered as an individual."""
+    return accounts.join(clients.filter(F.col("Type") == INDIVIDUAL_TYPE).select("ClientId"), "ClientId", "left_semi")
+
+
+def enriched_legs(postings: DataFrame, rates: DataFrame, accounts: DataFrame, clients: DataFrame, masks: DataFrame) -> DataFrame:
+    """Converted legs with mask flags and counterparty flags: the input of every measure."""
     posting_cols = postings.select("AccountDB", "AccountCR", "DateOp", "Amount", "Currency", "Comment")
-    flagged = with_mask_flags(converted_postings(posting_cols, rates), list1, list2).select(
+    lists = {"in_list1": VEHICLE_LIST, "in_list2": FOOD_LIST}
+    flagged = with_mask_flags(converted_postings(posting_cols, rates), masks, lists).select(
         "AccountDB", "AccountCR", "DateOp", "value", "in_list1", "in_list2"
     )
-    summed = (
-        legs(flagged)
-        .groupBy("AccountID", "counterparty", "DateOp", "is_out", "in_list1", "in_list2")
-        .agg(F.sum("value").alias("value"))
-    )
-    return with_counterparty_flags(summed, account_flags(accounts, clients))
+    return with_counterparty_flags(legs(flagged), account_flags(accounts, clients))

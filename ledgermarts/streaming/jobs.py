@@ -39,11 +39,11 @@ from ledgermarts.functions.money import to_money
 from ledgermarts.operators.measures import (
     MEASURES,
     account_flags,
+    inline_mask_flags,
     legs,
     mart_cell,
     measure_sum,
     with_counterparty_flags,
-    with_mask_flags,
 )
 from ledgermarts.operators.rates import asof_rate_join
 from ledgermarts.plans.feeds import FEEDS
@@ -174,7 +174,7 @@ def start_corporate_payments(
 ) -> StreamingQuery:
     """Keep the daily payments mart current; late postings restate their own day."""
     conv = _converted_stream(spark, landing, rates, files_per_batch)
-    flagged = with_mask_flags(conv, list1, list2).select(
+    flagged = inline_mask_flags(conv, list1, list2).select(
         "AccountDB", "AccountCR", "DateOp", "value", "in_list1", "in_list2"
     )
     # Register lookups are fixed for the life of the stream: build them once

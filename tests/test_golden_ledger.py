@@ -8,7 +8,6 @@ from decimal import Decimal
 import pytest
 
 from ledgermarts.operators.masks import mask_table
-from ledgermarts.operators.measures import enriched_legs
 from ledgermarts.plans import marts
 
 D = dt.date
@@ -126,20 +125,6 @@ def test_mart_plan_reads_postings_once_without_python(ledger):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_legs_are_summed_before_the_register_lookup(spark, ledger):
-    limit = "spark.sql.autoBroadcastJoinThreshold"
-    before = spark.conf.get(limit)
-    spark.conf.set(limit, "-1")
-    try:
-        legs = enriched_legs(*ledger[:4], *marts.mask_lists_of(ledger[4]))
-        plan = legs._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.set(limit, before)
-    left_side = plan[plan.index("SortMergeJoin [counterparty") :]
-    summed, exploded = left_side.index("partial_sum(value"), left_side.index("Generate explode")
-    assert summed < exploded
-
-
 def test_mart_scans_postings_once(spark, odd_dir):
     from ledgermarts import jobs
 

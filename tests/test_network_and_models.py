@@ -85,9 +85,8 @@ def test_pagerank_matches_power_iteration(spark, odd_dir):
 
 
 def test_comment_model_held_out_quality(spark, small_dir):
-    food = jobs._mask_list(spark, small_dir, 2)
     scored = jobs.comment_category_model(spark, small_dir)
-    labels = models.comment_examples(jobs.T.operations(spark, small_dir), food).select("Comment", "label")
+    labels = models.comment_examples(jobs.T.operations(spark, small_dir), jobs._masks(spark, small_dir)).select("Comment", "label")
     held = scored.filter("held_out").join(labels, "Comment")
     stats = held.agg(
         F.avg((F.col("is_food") == (F.col("label") == 1)).cast("double")).alias("agreement"),
