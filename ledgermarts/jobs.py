@@ -398,7 +398,7 @@ def rates_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine feed lines that break their schema; load the passing ones separately."""
     out = new_run_dir(spark, "feed_bad_lines")
-    paths = feeds.quarantine_feeds(_feed_lines(spark, tables_dir), out)
+    paths, _ = feeds.quarantine_feeds(_feed_lines(spark, tables_dir), out)
     return spark.read.parquet(paths["quarantine"]).select("feed_file", "line_no", "reason")
 
 

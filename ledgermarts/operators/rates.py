@@ -9,13 +9,14 @@ newer quote, so the horizon day carries each currency's latest rate. The
 calendar's size depends on the rate history, never on the number of
 postings; it is computed before the calendar is broadcast. When the history
 is long (or holds a stray far-off date), the calendar is first cut to the
-days the postings span, and if it is still too large Spark plans an ordinary
-shuffle join instead.
+days the postings span. If it is still too large, quotes are kept in ranges of
+days instead: one row per currency and range holds the quotes of its days and the last one
+before them, and a posting picks its quote inside the row of its own range.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest rate calendar (currency-days) shipped to every executor as a broadcast.
@@ -24,6 +25,12 @@ CALENDAR_BROADCAST_ROWS = 2_000_000
 # Largest per-currency table (one row per currency) shipped as a broadcast.
 CURRENCY_BROADCAST_ROWS = 100_000
 
+# Days of a range in which the quotes of a long history are kept together.
+RANGE_DAYS = 64
+
+# Tasks over which the postings of one currency and range are spread.
+RANGE_PARTS = 16
+
 POSTING_COLUMNS = ["AccountDB", "AccountCR", "DateOp", "Amount", "Currency", "Comment"]
 
 
@@ -95,6 +102,41 @@ def rate_calendar(rates: DataFrame, horizon, lo=None, hi=None) -> DataFrame:
     )
 
 
+def _range_of(day) -> Column:
+    return F.floor(F.unix_date(day) / RANGE_DAYS).cast("int")
+
+
+def quote_ranges(rates: DataFrame, horizon, lo=None, hi=None) -> DataFrame:
+    """One row per currency and range of days with its quotes by date, the first carried over from earlier ranges.
+
+    Ranges outside ``lo`` .. ``hi`` are left out.
+    """
+    last = F.coalesce(F.col("valid_to"), F.lit(horizon))
+    begin, end = _range_of(F.col("valid_from")), _range_of(last if hi is None else F.least(last, F.lit(hi)))
+    if lo is not None:
+        begin = F.greatest(begin, _range_of(F.lit(lo)))
+    spans = validity_periods(rates).select("Currency", "valid_from", "Rate", begin.alias("begin"), end.alias("end")).filter("begin <= end")
+    return (
+        spans.select("Currency", F.explode(F.sequence("begin", "end")).alias("days"), F.struct("valid_from", "Rate").alias("quote"))
+        .groupBy("Currency", "days")
+        .agg(F.array_sort(F.collect_list("quote")).alias("quotes"))
+    )
+
+
+def _join_ranges(postings: DataFrame, ranges: DataFrame, lookup_day: Column, cols: list[str]) -> DataFrame:
+    """Postings with the last quote up to ``lookup_day``. Each range is repeated for several tasks that share its postings."""
+    spread = ranges.select("*", F.explode(F.sequence(F.lit(0), F.lit(RANGE_PARTS - 1))).alias("part"))
+    looking = postings.alias("p").select("p.*", lookup_day.alias("lookup_day"))
+    part = F.pmod(F.xxhash64(*[F.col(f"l.{c}") for c in cols]), F.lit(RANGE_PARTS)).cast("int")
+    joined = looking.alias("l").join(
+        spread.alias("r"),
+        (F.col("l.Currency") == F.col("r.Currency")) & (_range_of(F.col("lookup_day")) == F.col("r.days")) & (part == F.col("r.part")),
+    )
+    quote = F.try_element_at(F.filter("quotes", lambda q: q["valid_from"] <= F.col("lookup_day")), F.lit(-1))
+    found = joined.select(*[F.col(f"l.{c}") for c in cols], quote.alias("found_quote")).filter("found_quote IS NOT NULL")
+    return found.select(*cols, F.col("found_quote.Rate").alias("Rate"), F.col("found_quote.valid_from").alias("RateDate"))
+
+
 def asof_rate_join(postings: DataFrame, rates: DataFrame, ties: str = "max") -> DataFrame:
     """Attach the latest quote on or before each posting's date (inner join).
 
@@ -124,16 +166,17 @@ def asof_rate_join(postings: DataFrame, rates: DataFrame, ties: str = "max") ->
             hi = min(horizon, bounds[1])
             lo = min(bounds[0], hi)
         size = clamped_calendar_rows(rates, lo, hi)
-    calendar = rate_calendar(rates, horizon, lo, hi)
-    if size <= CALENDAR_BROADCAST_ROWS:
-        calendar = F.broadcast(calendar)
     lookup_day = F.when(F.col("p.DateOp") > F.lit(hi), F.lit(hi)).otherwise(F.col("p.DateOp"))
-    joined = postings.alias("p").join(
-        calendar.alias("c"),
-        (F.col("p.Currency") == F.col("c.Currency")) & (lookup_day == F.col("c.rate_day")),
-        "inner",
-    )
-    picked = joined.select(*[F.col(f"p.{c}") for c in cols], F.col("c.Rate"), F.col("c.RateDate"))
+    if size <= CALENDAR_BROADCAST_ROWS:
+        calendar = F.broadcast(rate_calendar(rates, horizon, lo, hi))
+        joined = postings.alias("p").join(
+            calendar.alias("c"),
+            (F.col("p.Currency") == F.col("c.Currency")) & (lookup_day == F.col("c.rate_day")),
+            "inner",
+        )
+        picked = joined.select(*[F.col(f"p.{c}") for c in cols], F.col("c.Rate"), F.col("c.RateDate"))
+    else:
+        picked = _join_ranges(postings, quote_ranges(rates, horizon, lo, hi), lookup_day, cols)
     if ties == "max":
         return picked
     quote_rows = broadcast_if_small(

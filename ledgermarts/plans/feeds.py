@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from ledgermarts import schemas
 from ledgermarts.session import is_complete, path_exists
-from ledgermarts.sources.delimited import line_faults, parse_lines, read_delimited_files
+from ledgermarts.sources.delimited import line_faults, parse_feeds, parse_lines, read_delimited_files
 from ledgermarts.sources.sinks import write_partitioned
 
 
@@ -50,19 +50,23 @@ def bad_lines(feed_lines: DataFrame, specs=None) -> DataFrame:
     return out.filter(F.col("reason").isNotNull())
 
 
-def quarantine_feeds(feed_lines: DataFrame, out_dir: str, specs=None) -> dict[str, str]:
-    """Write bad lines to a quarantine table and the passing lines of each feed to its own table."""
+def quarantine_feeds(feed_lines: DataFrame, out_dir: str, specs=None) -> tuple[dict[str, str], dict[str, int]]:
+    """Write bad lines to a quarantine table and the passing lines of each feed to its own table.
+
+    Every line is parsed once, into a stored table of all feeds that the others
+    are taken from. Returns where each table lies and its rows, counted while writing.
+    """
     specs = specs or FEEDS
-    faults = bad_lines(feed_lines, specs)
-    paths = {"quarantine": f"{out_dir}/quarantine"}
-    faults.write.mode("overwrite").parquet(paths["quarantine"])
-    for name, spec in specs.items():
-        rows = load_feed(feed_lines, spec).join(
-            faults.select("feed_file", "line_no"), ["feed_file", "line_no"], "left_anti"
-        )
-        paths[name] = f"{out_dir}/{name}"
-        rows.write.mode("overwrite").parquet(paths[name])
-    return paths
+    spark = feed_lines.sparkSession
+    parsed_path = f"{out_dir}/parsed"
+    parsed = parse_feeds(feed_lines, {name: (s.prefix, s.schema, s.date_format, s.sep) for name, s in specs.items()})
+    write_partitioned(parsed, parsed_path, ["feed"])
+    stored = spark.read.schema(parsed.schema).parquet(parsed_path)
+    tables = {"quarantine": stored.filter("reason IS NOT NULL").select("feed_file", "line_no", "reason")}
+    for name in specs:
+        tables[name] = stored.filter((F.col("feed") == name) & F.col("reason").isNull()).select("feed_file", "line_no", f"{name}.*")
+    paths = {name: f"{out_dir}/{name}" for name in tables}
+    return paths, {name: write_partitioned(rows, paths[name], [])[0] for name, rows in tables.items()}
 
 
 # ---------------------------------------------------------------- manifests
@@ -172,29 +176,17 @@ def ingest_manifest_files(spark: SparkSession, tables: list[ManifestTable], land
 
 
 def _ingest(spark: SparkSession, tables: list[ManifestTable], rows_of) -> DataFrame:
-    """Write each table's typed rows, overwriting, then summarize the stored tables.
+    """Write each table's typed rows, overwriting, and report on them.
 
     Each table is overwritten whole, so a rerun (also after a stop midway)
     leaves the same tables. Returns per table the rows loaded and the number
-    of partition values, both counted on the stored table.
+    of partition values, both counted while writing.
     """
-    summaries = []
+    found = []
     for t in tables:
-        rows = rows_of(t).select(*t.schema.names)
-        write_partitioned(rows, t.location, t.partition_by, codec=t.codec)
-        stored = read_staged(spark, tables, t.name)
-        part = F.struct(*[F.col(c) for c in t.partition_by]) if t.partition_by else F.lit(None)
-        summaries.append(
-            stored.agg(
-                F.lit(t.name).alias("table_name"),
-                F.count(F.lit(1)).alias("rows_loaded"),
-                (F.count_distinct(part) if t.partition_by else F.lit(0)).cast("bigint").alias("partitions"),
-            )
-        )
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    return out
+        rows, partitions = write_partitioned(rows_of(t).select(*t.schema.names), t.location, t.partition_by, codec=t.codec)
+        found.append((t.name, rows, partitions))
+    return spark.createDataFrame(found, "table_name string, rows_loaded bigint, partitions bigint")
 
 
 def read_staged(spark: SparkSession, tables: list[ManifestTable], name: str) -> DataFrame:

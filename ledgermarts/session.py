@@ -2,7 +2,7 @@
 
 Jobs that write tables or checkpoints need a folder every executor can reach.
 The cluster names one in ``spark.checkpoint.dir``; without it the SQL
-warehouse folder is used. Each job run writes under its own fresh subfolder.
+warehouse folder is used, unless that is a local folder while the executors are elsewhere. Each job run writes under its own fresh subfolder.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        is_local_folder = root.startswith("file:") or "://" not in root
+        if is_local_folder and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("executors can't share the local folder " + root + ": set spark.checkpoint.dir to a folder that all of them reach")
     return root.rstrip("/")
 
 
@@ -53,6 +56,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(target)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder, in order; empty if the folder doesn't exist."""
+    files, target = _file_system(spark, path)
+    return sorted(entry.getPath().getName() for entry in files.listStatus(target)) if files.exists(target) else []
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a written table was committed: its success marker is written last."""
     return path_exists(spark, f"{path}/_SUCCESS")

@@ -120,6 +120,20 @@ def data_lines(feed_lines: DataFrame, prefix: str) -> DataFrame:
     )
 
 
+def _typed_fields(fields: Column, schema: StructType, date_format: str) -> list[Column]:
+    return [typed_field(F.try_element_at(fields, F.lit(i + 1)), f.dataType, date_format).alias(f.name) for i, f in enumerate(schema.fields)]
+
+
+def _first_fault(fields: Column, schema: StructType, date_format: str) -> Column:
+    """Why a split line breaks its schema, NULL when it doesn't."""
+    bad_values = [unparsable(F.try_element_at(fields, F.lit(i + 1)), f.dataType, date_format) for i, f in enumerate(schema.fields)]
+    return (
+        F.when(F.size(fields) != len(schema.fields), "field_count")
+        .when(fields[0] == "", "missing_key")
+        .when(reduce(lambda a, b: a | b, bad_values), "bad_value")
+    )
+
+
 def parse_lines(
     feed_lines: DataFrame, prefix: str, schema: StructType, date_format: str, sep: str = ";"
 ) -> DataFrame:
@@ -127,11 +141,7 @@ def parse_lines(
     fields = data_lines(feed_lines, prefix).select(
         "feed_file", "line_no", split_fields(F.col("text"), sep).alias("fields")
     )
-    typed = [
-        typed_field(F.try_element_at(F.col("fields"), F.lit(i + 1)), f.dataType, date_format).alias(f.name)
-        for i, f in enumerate(schema.fields)
-    ]
-    return fields.select("feed_file", "line_no", *typed)
+    return fields.select("feed_file", "line_no", *_typed_fields(F.col("fields"), schema, date_format))
 
 
 def line_faults(
@@ -141,17 +151,28 @@ def line_faults(
     fields = data_lines(feed_lines, prefix).select(
         "feed_file", "line_no", split_fields(F.col("text"), sep).alias("fields")
     )
-    bad_values = [
-        unparsable(F.try_element_at(F.col("fields"), F.lit(i + 1)), f.dataType, date_format)
-        for i, f in enumerate(schema.fields)
+    return fields.select("feed_file", "line_no", _first_fault(F.col("fields"), schema, date_format).alias("reason"))
+
+
+def parse_feeds(feed_lines: DataFrame, feeds: dict[str, tuple[str, StructType, str, str]]) -> DataFrame:
+    """Data lines of several feeds at once: ``feed_file, line_no, reason``, a struct per feed and the feed's name.
+
+    ``feeds`` gives each feed's file prefix, schema, date pattern and
+    separator. A line fills the struct of its own feed only; ``reason`` is its first fault, if any.
+    """
+    names = F.coalesce(*[F.when(F.col("feed_file").startswith(prefix), F.lit(name)) for name, (prefix, *_) in feeds.items()])
+    lines = data_lines(feed_lines, "").withColumn("feed", names).filter("feed IS NOT NULL")
+
+    def of_feed(value) -> Column:
+        return F.coalesce(*[F.when(F.col("feed") == name, value(spec)) for name, spec in feeds.items()])
+
+    split = lines.select("feed_file", "line_no", "feed", of_feed(lambda spec: split_fields(F.col("text"), spec[3])).alias("fields"))
+    rows = [
+        F.when(F.col("feed") == name, F.struct(*_typed_fields(F.col("fields"), schema, date_format))).alias(name)
+        for name, (_, schema, date_format, _) in feeds.items()
     ]
-    any_bad = reduce(lambda a, b: a | b, bad_values)
-    reason = (
-        F.when(F.size("fields") != len(schema.fields), "field_count")
-        .when(F.col("fields")[0] == "", "missing_key")
-        .when(any_bad, "bad_value")
-    )
-    return fields.select("feed_file", "line_no", reason.alias("reason"))
+    reason = of_feed(lambda spec: _first_fault(F.col("fields"), spec[1], spec[2]))
+    return split.select("feed_file", "line_no", reason.alias("reason"), *rows, "feed")
 
 
 def read_delimited_files(
