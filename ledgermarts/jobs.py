@@ -18,7 +18,7 @@ from ledgermarts.operators import graph
 from ledgermarts.operators import masks as mask_ops
 from ledgermarts.operators import measures as meas
 from ledgermarts.operators import rates as rate_ops
-from ledgermarts.plans import deliveries, feeds, flows, marts, models, quality, sketches, sql
+from ledgermarts.plans import deliveries, feeds, flows, marts, models, published, quality, sketches, sql
 from ledgermarts.session import new_run_dir
 from ledgermarts.sources import tables as T
 from ledgermarts.sources.sinks import write_partitioned
@@ -259,6 +259,11 @@ def client_monthly_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flows.client_monthly_statement(_converted(spark, tables_dir), T.accounts(spark, tables_dir))
 
 
+def transit_accounts(spark: SparkSession, tables_dir: str, hold_days: int = 2) -> DataFrame:
+    """Per account, how much of its incoming money left again within ``hold_days`` days."""
+    return flows.transit_accounts(_converted(spark, tables_dir), hold_days)
+
+
 def monthly_client_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The client mart rolled up to calendar months."""
     return flows.monthly_client_totals(corporate_info(spark, tables_dir))
@@ -515,20 +520,18 @@ def register_views(spark: SparkSession, tables_dir: str) -> list[str]:
 
 
 def mart_refresh(spark: SparkSession, tables_dir: str, since=DEFAULT_REFRESH_SINCE) -> DataFrame:
-    """Store all three marts as of ``since``, then refresh the days touched by postings received later.
+    """Store all three marts as of ``since``, then add the postings received later to their stored sums.
 
-    Returns the stored client-mart rows of the refreshed days.
+    Returns the client-mart rows of the days that later postings belong to.
     """
     out = new_run_dir(spark, "mart_refresh")
     ops = T.operations(spark, tables_dir)
-    rates, accounts, clients = T.rates(spark, tables_dir), T.accounts(spark, tables_dir), T.clients(spark, tables_dir)
-    lists = T.mask_lists(spark, tables_dir)
+    args = (ops, T.rates(spark, tables_dir), T.accounts(spark, tables_dir), T.clients(spark, tables_dir), _masks(spark, tables_dir), out)
     cutoff = since.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S") + "+00:00"
-    received_before = ops.filter(F.col("ReceivedAt") < F.lit(cutoff).cast("timestamp"))
-    marts.build_marts(spark, received_before, rates, accounts, clients, lists, out)
-    paths = marts.refresh_marts(spark, ops, rates, accounts, clients, mask_ops.mask_table(lists), out, cutoff)
+    published.update_marts(spark, *args, cutoff)
+    edition, _ = published.update_marts(spark, *args, "9999-01-01 00:00:00+00:00")
     days = marts.affected_days(ops, cutoff).withColumnRenamed("DateOp", "CutoffDate")
-    stored = marts.read_mart(spark, paths["corporate_info"], schemas.CORPORATE_INFO)
+    stored = published.read_published(spark, out, "corporate_info", edition)
     return stored.join(days, "CutoffDate", "left_semi").select(*schemas.CORPORATE_INFO.names)
 
 

@@ -258,3 +258,38 @@ def currency_positions(asof_rows: DataFrame) -> DataFrame:
         position.alias("position"),
         round_cents(position * F.col("Rate")).alias("position_value"),
     )
+
+
+def transit_accounts(converted: DataFrame, hold_days: int = 2) -> DataFrame:
+    """How much of each account's incoming money left again at most ``hold_days`` days after it came in.
+
+    Outgoing money uses up incoming money, oldest first, that of the same day included.
+    What exceeds it comes from other funds, which later income doesn't make up for.
+    So the incoming money still there is the cumulated net flow, held at 0 from below: the
+    net flow less its lowest point so far, if that is below 0. All windows run over an account's days.
+    """
+    moved = converted.filter(F.coalesce(F.col("AccountDB") != F.col("AccountCR"), F.lit(True))).select("AccountDB", "AccountCR", "DateOp", "value")
+    none = F.lit(0).cast("decimal(38,4)")
+
+    def money(side):
+        return F.greatest(F.coalesce(F.sum(F.when(side, F.col("value"))), none), none).cast("decimal(38,4)")
+
+    days = (
+        legs(moved)
+        .filter("AccountID IS NOT NULL")
+        .groupBy("AccountID", F.unix_date("DateOp").alias("day"))
+        .agg(money(~F.col("is_out")).alias("came"), money(F.col("is_out")).alias("left"))
+    )
+    by_day = Window.partitionBy("AccountID").orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = days.withColumn("income", F.sum("came").over(so_far)).withColumn("net", F.sum(F.col("came") - F.col("left")).over(so_far))
+    days = days.withColumn("used", F.col("income") - F.col("net") + F.least(F.min("net").over(so_far), none))
+    used_in_time = F.max("used").over(by_day.rangeBetween(Window.currentRow, hold_days))
+    passed = F.least(F.greatest(used_in_time - (F.col("income") - F.col("came")), none), F.col("came"))
+    return (
+        days.withColumn("passed", passed)
+        .groupBy("AccountID")
+        .agg(F.round(F.sum("came"), 2).cast("decimal(38,2)").alias("in_amt"), F.round(F.sum("passed"), 2).cast("decimal(38,2)").alias("passed_amt"), F.sum("came").alias("came"))
+        .filter("came > 0")
+        .drop("came")
+    )

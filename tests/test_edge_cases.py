@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgermarts.operators.masks import mask_table
 from ledgermarts.plans import marts
@@ -146,3 +147,23 @@ def test_clamped_calendar_serves_postings_after_the_last_quote(spark, monkeypatc
     ops = spark.createDataFrame([(1, 2, dt.date(2024, 5, 5), Decimal("1.00"), "USD", "x")], OPS)
     got = [(r.Rate, r.RateDate) for r in R.asof_rate_join(ops, rates).collect()]
     assert got == [(Decimal("3.00"), dt.date(2021, 1, 1))]
+
+
+def test_ranges_of_a_long_quote_history_give_the_same_rates(spark, odd_dir, monkeypatch):
+    from ledgermarts import jobs
+    from ledgermarts.operators import rates as R
+    from tests import compare
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    calendar = jobs.asof_rate_join(spark, odd_dir)
+    monkeypatch.setattr(R, "CALENDAR_BROADCAST_ROWS", 10)
+    ranges = jobs.asof_rate_join(spark, odd_dir)
+    assert "quotes" in plan(ranges) and "quotes" not in plan(calendar)
+    assert compare.spark_rows(ranges) == compare.spark_rows(calendar)
+    # A currency's postings go to many tasks, not to one a range.
+    monkeypatch.setattr(R, "RANGE_DAYS", 10_000)
+    long_ranges = R.quote_ranges(jobs.T.rates(spark, odd_dir), dt.date(2024, 7, 1))
+    assert long_ranges.groupBy("Currency").count().agg(F.max("count")).first()[0] <= 2
+    assert compare.spark_rows(jobs.asof_rate_join(spark, odd_dir)) == compare.spark_rows(calendar)
