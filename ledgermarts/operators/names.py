@@ -24,34 +24,39 @@ def comparable(name: Column) -> Column:
 
 
 def _remainders(name: Column, edits: int) -> Column:
-    """The name with up to ``edits`` letters left out, in every way."""
+    """Hashes of the name with up to ``edits`` letters left out, in every way."""
+
+    def shorter(text: Column) -> Column:
+        places = F.when(F.char_length(text) > 0, F.sequence(F.lit(1), F.char_length(text))).otherwise(F.array().cast("array<int>"))
+        return F.transform(places, lambda at: F.concat(F.substr(text, F.lit(1), at - 1), F.substr(text, at + 1)))
+
     found = every = F.array(name)
     for _ in range(edits):
-        places = lambda text: F.sequence(F.lit(1), F.char_length(text))
-        without = lambda text, at: F.concat(F.substr(text, F.lit(1), at - 1), F.substr(text, at + 1))
-        shorter = lambda text: F.when(F.char_length(text) > 0, F.transform(places(text), lambda at: without(text, at))).otherwise(F.array().cast("array<string>"))
-        found = F.array_distinct(F.flatten(F.transform(found, shorter)))
+        found = F.flatten(F.transform(found, shorter))
         every = F.concat(every, found)
-    return F.array_distinct(every)
+    return F.array_distinct(F.transform(every, lambda text: F.xxhash64(text)))
 
 
 def _pieces(names: DataFrame, edits: int) -> tuple[DataFrame, DataFrame]:
     """``name, key``: the consecutive pieces of long names, and what stands near the place of such pieces in other names."""
-    count, length = edits + 1, F.char_length("name")
+    length, numbers, around = F.char_length("name"), F.sequence(F.lit(0), F.lit(edits)), F.sequence(F.lit(-edits), F.lit(edits))
 
-    def piece(of_length: Column, number: int, shift: Column) -> Column:
-        start, end = (F.floor(of_length * n / count).cast("int") for n in (number, number + 1))
-        return F.xxhash64(of_length.cast("int"), F.lit(number), F.substr("name", start + shift + 1, end - start))
+    def piece(of_length: Column, number: Column, shift: Column) -> Column:
+        start, end = (F.floor(of_length * n / (edits + 1)).cast("int") for n in (number, number + 1))
+        return F.xxhash64(of_length, number, F.substr("name", start + shift + 1, end - start))
 
-    own = names.select("name", F.explode(F.array(*[piece(length, n, F.lit(0)) for n in range(count)])).alias("key"))
-    nearby = [piece(length + other, n, F.lit(shift)) for other in range(-edits, edits + 1) for n in range(count) for shift in range(-edits, edits + 1)]
-    return own, names.select("name", F.explode(F.array_distinct(F.array(*nearby))).alias("key"))
+    own = F.transform(numbers, lambda number: piece(length, number, F.lit(0)))
+    shifted = lambda of_length: lambda number: F.transform(around, lambda shift: piece(of_length, number, shift))
+    nearby = F.flatten(F.flatten(F.transform(around, lambda other: F.transform(numbers, shifted(length + other)))))
+    return names.select("name", F.explode(own).alias("key")), names.select("name", F.explode(F.array_distinct(nearby)).alias("key"))
 
 
 def similar_names(names: DataFrame, edits: int = 2) -> DataFrame:
     """``left, right, edits`` of all pairs of different ``name`` values at most ``edits`` insertions, deletions and replacements apart."""
-    names = names.select("name").filter("name IS NOT NULL").distinct()
-    short = names.filter(F.char_length("name") <= SHORT + edits).select("name", F.explode(F.transform(_remainders(F.col("name"), edits), lambda text: F.xxhash64(text))).alias("key"))
+    # Names are short but costly to expand: a fixed number of tasks keeps Spark from packing them into few.
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = names.select("name").filter("name IS NOT NULL").repartition(tasks, "name").distinct()
+    short = names.filter(F.char_length("name") <= SHORT + edits).select("name", F.explode(_remainders(F.col("name"), edits)).alias("key"))
     own, nearby = _pieces(names.filter(F.char_length("name") > SHORT), edits)
     both = [(short, short, "left < right"), (own, nearby, "left <> right")]
     pairs = [a.toDF("left", "key").join(b.toDF("right", "key"), "key").filter(different).select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")) for a, b, different in both]
