@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermarts import schemas
-from ledgermarts.operators import graph
+from ledgermarts.operators import graph, latest
 from ledgermarts.operators import masks as mask_ops
 from ledgermarts.operators import measures as meas
 from ledgermarts.operators import rates as rate_ops
@@ -279,6 +279,11 @@ def top_payees_per_account(spark: SparkSession, tables_dir: str, k: int = 5) ->
     return flows.top_payees(_converted(spark, tables_dir), k)
 
 
+def latest_per_group(spark: SparkSession, tables_dir: str, table: str = "operations", keys=("AccountDB", "AccountCR"), order: str = "DateOp") -> DataFrame:
+    """Each group's latest rows of any staged table; by default the latest postings between each payer and payee."""
+    return latest.latest_per_group(T.read_table(spark, tables_dir, table), list(keys), order)
+
+
 def self_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts that pay themselves."""
     return flows.self_transfers(T.operations(spark, tables_dir))

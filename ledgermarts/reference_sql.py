@@ -675,3 +675,9 @@ WHERE NOT EXISTS (SELECT 1 FROM masks m WHERE m.list_num = l.list_num AND c.Comm
               AND {_FOLD.format('c.Comment')} LIKE {_FOLD.format('m.mask_string')} ESCAPE '\\')
 """
 )
+
+LATEST_PER_GROUP = """
+SELECT AccountDB, AccountCR, DateOp, Amount, Currency, Comment, ReceivedAt
+FROM operations
+QUALIFY rank() OVER (PARTITION BY AccountDB, AccountCR ORDER BY DateOp DESC NULLS LAST) = 1
+"""

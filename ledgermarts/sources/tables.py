@@ -54,6 +54,17 @@ def mask_lists(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "mask_lists")
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the files give fewer splits than there are cores.
+
+    Parquet splits at row-group boundaries, so a small table can arrive in
+    fewer tasks than there are cores. Large inputs have many splits and
+    pass through unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def unique_accounts(accounts_df: DataFrame) -> DataFrame:
     """One row per AccountID. Rows sharing an id are copies, so any one stands for all."""
     return accounts_df.filter(F.col("AccountID").isNotNull()).dropDuplicates(["AccountID"])

@@ -40,6 +40,7 @@ CASES = [
     ("monthly_client_totals", R.MONTHLY_CLIENT_TOTALS),
     ("currency_exposure_daily", R.CURRENCY_EXPOSURE_DAILY),
     ("top_payees_per_account", R.TOP_PAYEES_PER_ACCOUNT),
+    ("latest_per_group", R.LATEST_PER_GROUP),
     ("self_transfers", R.SELF_TRANSFERS),
     ("client_transfer_edges", R.CLIENT_TRANSFER_EDGES),
     ("daily_flows_by_client_type", R.DAILY_FLOWS_BY_CLIENT_TYPE),
