@@ -681,3 +681,23 @@ SELECT AccountDB, AccountCR, DateOp, Amount, Currency, Comment, ReceivedAt
 FROM operations
 QUALIFY rank() OVER (PARTITION BY AccountDB, AccountCR ORDER BY DateOp DESC NULLS LAST) = 1
 """
+
+PAYMENT_BURSTS = """
+WITH quotes AS (
+  SELECT Currency, RateDate, max(Rate) AS Rate FROM rates
+  WHERE Currency IS NOT NULL AND RateDate IS NOT NULL GROUP BY Currency, RateDate
+),
+sent AS (
+  SELECT o.AccountDB, o.AccountCR, o.ReceivedAt, CAST(o.Amount AS DECIMAL(34,2)) * q.Rate AS amt
+  FROM operations o ASOF LEFT JOIN quotes q ON o.Currency = q.Currency AND o.DateOp >= q.RateDate
+  WHERE o.AccountDB IS NOT NULL
+),
+marked AS (
+  SELECT *, CASE WHEN ReceivedAt - lag(ReceivedAt) OVER (PARTITION BY AccountDB ORDER BY ReceivedAt) <= INTERVAL 30 MINUTE
+    THEN 0 ELSE 1 END AS begins FROM sent
+),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY AccountDB ORDER BY ReceivedAt) AS burst FROM marked)
+SELECT AccountDB, min(ReceivedAt) AS burst_start, max(ReceivedAt) AS burst_end, count(*) AS postings,
+  count(DISTINCT AccountCR) AS payees, CAST(round(sum(amt), 2) AS DECIMAL(38,2)) AS total_amt
+FROM numbered GROUP BY AccountDB, burst HAVING count(*) >= 3
+"""

@@ -16,6 +16,9 @@ replayed micro-batch rewrites the same output.
 * ``start_hourly_arrivals``: tumbling one-hour windows of arrival time per
   currency. Late files count too, so no watermark is set; state is one small
   row per hour and currency.
+* ``start_posting_log``: keeps all postings by arrival day through the exactly-once
+  file sink. Bursts are found in that log: a late posting may join two of them, so
+  there is no time after which a burst is final and could leave a state store.
 """
 
 from __future__ import annotations
@@ -46,6 +49,7 @@ from ledgermarts.operators.measures import (
     with_counterparty_flags,
 )
 from ledgermarts.operators.rates import asof_rate_join
+from ledgermarts.plans.bursts import payment_bursts
 from ledgermarts.plans.feeds import FEEDS
 from ledgermarts.sources.delimited import line_faults, parse_lines
 from ledgermarts.session import ensure_checkpoint_dir
@@ -215,6 +219,31 @@ def start_corporate_payments(
     )
 
 
+def start_posting_log(
+    spark: SparkSession,
+    landing: str,
+    out_dir: str,
+    available_now: bool = True,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Keep every posting that lands, once, by the day it was received."""
+    postings = _source(spark, landing, schemas.OPERATIONS_RECEIVED, files_per_batch)
+    arrival = F.date_from_unix_date(F.floor(F.unix_seconds("ReceivedAt") / 86400).cast("int"))
+    return (
+        _writer(postings.withColumn("arrival_day", arrival), f"{out_dir}/_checkpoints/postings", available_now)
+        .format("parquet")
+        .partitionBy("arrival_day")
+        .outputMode("append")
+        .start(f"{out_dir}/postings")
+    )
+
+
+def read_bursts(spark: SparkSession, out_dir: str, rates: DataFrame, gap_minutes: int = 30, min_postings: int = 3) -> DataFrame:
+    """Bursts among all postings that the log has committed."""
+    postings = spark.read.parquet(f"{out_dir}/postings").select(*schemas.OPERATIONS_RECEIVED.names)
+    return payment_bursts(postings, rates, gap_minutes, min_postings)
+
+
 def start_hourly_arrivals(
     spark: SparkSession,
     landing: str,
