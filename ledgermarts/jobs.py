@@ -18,7 +18,7 @@ from ledgermarts.operators import graph, latest
 from ledgermarts.operators import masks as mask_ops
 from ledgermarts.operators import measures as meas
 from ledgermarts.operators import rates as rate_ops
-from ledgermarts.plans import deliveries, feeds, flows, marts, models, published, quality, sketches, sql
+from ledgermarts.plans import deliveries, feeds, flows, marts, models, previews, published, quality, sketches, sql
 from ledgermarts.session import new_run_dir
 from ledgermarts.sources import tables as T
 from ledgermarts.sources.sinks import write_partitioned
@@ -164,6 +164,13 @@ def missed_mask_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mask_ops.missed_mask_matches(T.operations(spark, tables_dir), _masks(spark, tables_dir))
 
 
+def mask_change_preview(spark: SparkSession, tables_dir: str, add=((1, "%трактор%"),), drop=((2, "%мук%"),)) -> DataFrame:
+    """Cells of the payments mart that adding and dropping masks would alter, with both values."""
+    masks = _masks(spark, tables_dir)
+    changed = previews.changed_masks(masks, list(add), list(drop))
+    return previews.mask_change_preview(T.operations(spark, tables_dir), T.rates(spark, tables_dir), masks, changed)
+
+
 # ---------------------------------------------------------------- marts
 
 
