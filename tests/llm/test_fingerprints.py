@@ -53,3 +53,8 @@ def test_edits_and_shifts_keep_most_chunks(spark):
     both = df.select(fp.compared_fingerprints("a", "b", "a").alias("f"), fp.fingerprints("a"), fp.fingerprints("b")).collect()
     assert [r.f.contained[0] for r in both] == got and all(r.f.contained[1] == 1 for r in both)
     assert all((r.f.fingerprint, r.f.others) == (r[1], [r[2], r[1]]) for r in both)
+
+
+def test_an_empty_table_gives_no_fingerprints(spark):
+    empty = spark.createDataFrame([], "text string, other string")
+    assert empty.select(fp.fingerprints("text"), fp.containments("text", "other")).collect() == []

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 
-from ledgermarts.llm.quality import QualityModel, fit_quality, score_quality
+from ledgermarts.llm.quality import QualityModel, fit_quality, keep_good, score_quality
 
 
 def made_up_text(rng, good):
@@ -50,3 +50,16 @@ def test_every_script_reaches_a_full_dictionary(spark):
     model = fit_quality(docs, labels, dictionary_bytes=8192)
     assert len(model.good) <= 8192
     assert model.good.count("город".encode()) > 20 and model.good.count(b"quiet") > 20
+
+
+def test_keeping_good_documents_leaves_rows_as_they_are(spark):
+    rng = random.Random(4)
+    docs = spark.createDataFrame([(i, made_up_text(rng, i % 4 > 0), "x") for i in range(400)], "doc_id long, text string, score string")
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(400)], "doc_id long, quality int")
+    model = fit_quality(docs, labels)
+    kept = keep_good(docs, model)
+    assert kept.columns == docs.columns
+    wanted = {r.doc_id for r in score_quality(docs, model).collect() if r.predicted}
+    assert {tuple(r) for r in kept.collect()} == {tuple(r) for r in docs.collect() if r.doc_id in wanted} and 250 < len(wanted) < 350
+    assert keep_good(docs.limit(0), model).collect() == score_quality(docs.limit(0), model).collect() == []
+    assert fit_quality(docs.limit(0), labels) is None and keep_good(docs, None).count() == 400
