@@ -1,30 +1,24 @@
 """Fuzzy removal of repeated lines.
 
-Lines are normalised and get minima of many hash functions over their words.
-Lines that agree on the three minima of one of 20 bands are candidates. Most
-lines that differ in one or two words of ten meet this way, but not all: the
-fewer words two lines share, the likelier they miss each other. The edit similarity
-of the candidates decides. Of each connected group of similar lines one occurrence stays.
+A changed word flips many bits of a short line's SimHash, so normalised lines get
+one SimHash for every four neighbouring words, the last words being followed by
+the first. Each changed word spoils four of them and the others stay equal. Lines
+that share one of their smallest hashes are candidates, whose edit similarity decides.
+Of each connected group of similar lines one occurrence stays.
 
 Everything is expressed in DataFrame functions and runs inside Spark's engine.
 """
 
 from __future__ import annotations
 
-import random
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermarts.llm.buckets import similar_groups
 from ledgermarts.llm.storage import RunTables
 
-BANDS, ROWS = 20, 3
-#: Hashes of features, and their products with a factor, are taken from this many values.
-_LOW = 2**31 - 1
-_FACTORS = [random.Random(k).randrange(1, 2**31, 2) for k in range(BANDS * ROWS)]
-#: Words of fewer letters, many of them frequent ones, count together with the word that follows.
-LETTERS = 4
+#: SimHashes of a line, the smallest after mixing, by which it meets others.
+BLOCKS = 8
 #: Characters up to which the edit distance of two lines is computed at once; longer lines are compared part by part.
 WHOLE = 4096
 #: Characters of a part, and those at its end that must recur in the other line.
@@ -37,7 +31,7 @@ def normalised(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, min_words: int, min_chars: int) -> DataFrame:
-    """One row per line that is long enough: ``row, doc, doc_id, pos, size, words, line`` (a hash of its normal form).
+    """One row per line that is long enough: ``doc, doc_id, pos, size, words, line`` (a hash of its normal form).
 
     Texts are hashed, normalised and split before the lines are spread over
     rows, so that a long text isn't read again for each of its lines. ``words``
@@ -46,8 +40,8 @@ def _lines(docs: DataFrame, min_words: int, min_chars: int) -> DataFrame:
     character counts as a word.
     """
     normal = F.regexp_replace(F.lower("text"), r"[^\p{L}\n]+", " ")
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.xxhash64("doc_id", "text").alias("doc"), "doc_id", F.split(normal, "\n").alias("lines"))
-    rows = texts.select("row", "doc", "doc_id", F.posexplode_outer("lines").alias("pos", "normal")).withColumn("normal", F.trim("normal"))
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("doc"), "doc_id", F.split(normal, "\n").alias("lines"))
+    rows = texts.select("doc", "doc_id", F.posexplode_outer("lines").alias("pos", "normal")).withColumn("normal", F.trim("normal"))
     # A filter on the words themselves would split every line twice, once below the projection.
     enough_words = F.col("normal").rlike(f"^[^ ]+(?: [^ ]+){{{max(min_words, 1) - 1}}}")
     enough_chars = F.char_length("normal") >= min_chars
@@ -57,24 +51,30 @@ def _lines(docs: DataFrame, min_words: int, min_chars: int) -> DataFrame:
 
 
 def line_hashes(lines: DataFrame) -> DataFrame:
-    """``doc_id, doc, pos, line, size, bands``: the length of each line and a hash of each band's minima.
+    """``doc_id, doc, pos, line, size, blocks``: the length of each line and the SimHashes by which it meets others.
 
-    Features are words, short ones joined with the next, as frequent words alone
-    would make unrelated lines alike. ``bands`` is null for lines without words to compare.
+    Every word starts a window of four, in a circle, so that ``k`` changed words
+    leave a run of at least ``(words - k) / k`` others. A bit of a window's SimHash
+    is 1 if most of its words' hashes have it. ``blocks`` is empty for lines
+    without words to compare. If a share ``s`` of both lines' windows is equal,
+    they miss each other with a probability of at most ``2 * (1 - s) ** BLOCKS``.
     """
-    feature = lambda word, following: F.when(F.char_length(word) < LETTERS, F.xxhash64(word, following)).otherwise(F.xxhash64(word))
-    features = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), feature)
-    keys = ["row", "pos", "doc_id", "doc", "line", "size"]
-    spread = lines.select(*keys, F.explode_outer(features).alias("hash")).withColumn("hash", F.col("hash").bitwiseAND(_LOW))
-    minima = spread.groupBy(*keys).agg(*[F.min((F.col("hash") * F.lit(f)).bitwiseAND(_LOW).cast("int")).alias(f"m{k}") for k, f in enumerate(_FACTORS)])
-    bands = [F.xxhash64(F.lit(k), *[f"m{ROWS * k + i}" for i in range(ROWS)]) for k in range(BANDS)]
-    return minima.select(*keys[1:], F.when(F.col("m0").isNotNull(), F.array(*bands)).alias("bands"))
+    following = lambda i, k: F.get("hashes", (i + k) % F.size("hashes"))
+
+    def simhash(a: Column, i: Column) -> Column:
+        b, c, d = (following(i, k) for k in (1, 2, 3))
+        most = a.bitwiseAND(b).bitwiseAND(c.bitwiseOR(d)).bitwiseOR(c.bitwiseAND(d).bitwiseAND(a.bitwiseOR(b)))
+        return F.xxhash64(most)
+
+    hashed = lines.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    blocks = F.slice(F.sort_array(F.array_distinct(F.transform("hashes", simhash))), 1, BLOCKS)
+    return hashed.select("doc_id", "doc", "pos", "line", "size", blocks.alias("blocks"))
 
 
 def distinct_lines(hashed: DataFrame) -> DataFrame:
-    """``line, bands, size, n, first``: each distinct line with its occurrences and first place."""
+    """``line, blocks, size, n, first``: each distinct line with its occurrences and first place."""
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "doc", "pos")
-    return hashed.groupBy("line").agg(F.first("bands").alias("bands"), F.max("size").alias("size"), F.count("*").alias("n"), F.min(place).alias("first"))
+    return hashed.groupBy("line").agg(F.first("blocks").alias("blocks"), F.max("size").alias("size"), F.count("*").alias("n"), F.min(place).alias("first"))
 
 
 def _aligned_distance(a: str, b: str, reach: Column) -> Column:
@@ -131,7 +131,7 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, percent: int = 80, min_char
     lines = tables.put(line_hashes(_lines(docs, min_words, min_chars)), "lines")
     hashes = tables.put(distinct_lines(lines), "distinct-lines")
 
-    members = hashes.select(F.explode("bands").alias("bucket"), F.col("line").alias("node"), "size")
+    members = hashes.select(F.explode("blocks").alias("bucket"), F.col("line").alias("node"), "size")
 
     def confirm(pairs: DataFrame) -> DataFrame:
         sizes = hashes.select("line", "size")
