@@ -1,9 +1,9 @@
 """Fuzzy removal of repeated lines.
 
 A changed word flips many bits of a short line's SimHash, so normalised lines get
-one SimHash for every four neighbouring words, the last words being followed by
-the first. Each changed word spoils four of them and the others stay equal. Lines
-that share one of their smallest hashes are candidates, whose edit similarity decides.
+several, each of four neighbouring words. A changed word spoils those that it
+takes part in and the others stay equal. Lines that share one are candidates,
+whose edit similarity decides.
 Of each connected group of similar lines one occurrence stays.
 
 Everything is expressed in DataFrame functions and runs inside Spark's engine.
@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from ledgermarts.llm.buckets import similar_groups
 from ledgermarts.llm.storage import RunTables
 
-#: SimHashes of a line, the smallest after mixing, by which it meets others.
+#: SimHashes of a line by which it meets others.
 BLOCKS = 8
+#: Smallest word hashes kept of a line, and the percentage of them that similar lines must at least share.
+SKETCH, SHARED = 16, 30
 #: Characters up to which the edit distance of two lines is computed at once; longer lines are compared part by part.
 WHOLE = 4096
 #: Characters of a part, and those at its end that must recur in the other line.
@@ -51,30 +53,31 @@ def _lines(docs: DataFrame, min_words: int, min_chars: int) -> DataFrame:
 
 
 def line_hashes(lines: DataFrame) -> DataFrame:
-    """``doc_id, doc, pos, line, size, blocks``: the length of each line and the SimHashes by which it meets others.
+    """``doc_id, doc, pos, line, size, blocks, sketch``: length, SimHashes and smallest word hashes of each line.
 
-    Every word starts a window of four, in a circle, so that ``k`` changed words
-    leave a run of at least ``(words - k) / k`` others. A bit of a window's SimHash
-    is 1 if most of its words' hashes have it. ``blocks`` is empty for lines
-    without words to compare. If a share ``s`` of both lines' windows is equal,
-    they miss each other with a probability of at most ``2 * (1 - s) ** BLOCKS``.
+    The words with the smallest hashes each start a window of four words, where
+    they first occur; the line's end is followed by its start. A bit of a window's
+    SimHash is 1 if most of its words' hashes have it. ``blocks`` is empty for
+    lines without words to compare. If a share ``s`` of both lines' windows is
+    equal, they miss each other with a probability of about ``2 * (1 - s) ** BLOCKS`` at most.
     """
-    following = lambda i, k: F.get("hashes", (i + k) % F.size("hashes"))
 
-    def simhash(a: Column, i: Column) -> Column:
-        b, c, d = (following(i, k) for k in (1, 2, 3))
-        most = a.bitwiseAND(b).bitwiseAND(c.bitwiseOR(d)).bitwiseOR(c.bitwiseAND(d).bitwiseAND(a.bitwiseOR(b)))
-        return F.xxhash64(most)
+    def simhash(start: Column) -> Column:
+        at = F.array_position("hashes", start).cast("int") - 1
+        b, c, d = (F.get("hashes", (at + k) % F.size("hashes")) for k in (1, 2, 3))
+        return start.bitwiseAND(b).bitwiseAND(c.bitwiseOR(d)).bitwiseOR(c.bitwiseAND(d).bitwiseAND(start.bitwiseOR(b)))
 
     hashed = lines.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
-    blocks = F.slice(F.sort_array(F.array_distinct(F.transform("hashes", simhash))), 1, BLOCKS)
-    return hashed.select("doc_id", "doc", "pos", "line", "size", blocks.alias("blocks"))
+    least = hashed.withColumn("least", F.slice(F.sort_array(F.array_distinct("hashes")), 1, SKETCH))
+    blocks = F.array_distinct(F.transform(F.slice("least", 1, BLOCKS), simhash))
+    sketch = F.transform("least", lambda word: word.bitwiseAND(2**31 - 1).cast("int"))
+    return least.select("doc_id", "doc", "pos", "line", "size", blocks.alias("blocks"), sketch.alias("sketch"))
 
 
 def distinct_lines(hashed: DataFrame) -> DataFrame:
-    """``line, blocks, size, n, first``: each distinct line with its occurrences and first place."""
+    """``line, blocks, sketch, size, n, first``: each distinct line with its occurrences and first place."""
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "doc", "pos")
-    return hashed.groupBy("line").agg(F.first("blocks").alias("blocks"), F.max("size").alias("size"), F.count("*").alias("n"), F.min(place).alias("first"))
+    return hashed.groupBy("line").agg(F.first("blocks").alias("blocks"), F.first("sketch").alias("sketch"), F.max("size").alias("size"), F.count("*").alias("n"), F.min(place).alias("first"))
 
 
 def _aligned_distance(a: str, b: str, reach: Column) -> Column:
@@ -120,7 +123,7 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, percent: int = 80, min_char
     """``docs`` with every line removed that repeats an earlier one, exactly or nearly.
 
     Lines are similar if their normal forms have an edit similarity of at least
-    ``percent`` / 100. Of a group the occurrence in the smallest ``doc_id`` (null
+    ``percent`` / 100; those that share few whole words are not compared. Of a group the occurrence in the smallest ``doc_id`` (null
     last), then the earliest line, stays. Lines of fewer than ``min_words`` words
     are repeats only if their normal forms are equal, and stay if these have fewer
     than ``min_chars`` characters. A document that loses all its lines is dropped; null and empty
@@ -134,15 +137,20 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, percent: int = 80, min_char
     members = hashes.select(F.explode("blocks").alias("bucket"), F.col("line").alias("node"), "size")
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        sizes = hashes.select("line", "size")
-        sized = pairs.join(sizes.toDF("a", "left"), "a").join(sizes.toDF("b", "right"), "b")
-        pairs = tables.put(sized.filter(100 * F.least("left", "right") >= percent * F.greatest("left", "right")).select("a", "b"), "candidates")
+        sizes = hashes.select("line", "size", "sketch")
+        sized = pairs.join(sizes.toDF("a", "left", "left_words"), "a").join(sizes.toDF("b", "right", "right_words"), "b")
+        near_sizes = 100 * F.least("left", "right") >= percent * F.greatest("left", "right")
+        shared = F.size(F.array_intersect("left_words", "right_words"))
+        common_words = 100 * shared >= SHARED * F.least(F.size("left_words"), F.size("right_words"))
+        pairs = tables.put(sized.filter(near_sizes & common_words).select("a", "b"), "candidates")
         named = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
         places = tables.put(hashes.join(named, "line").select("line", "first.doc", "first.pos"), "candidate-places")
         holders = docs.select(F.xxhash64("doc_id", "text").alias("doc"), "text").join(places.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"])
         texts = holders.join(places, "doc").select("line", normalised(F.get(F.split("text", "\n"), F.col("pos"))).alias("normal"))
         texts = tables.put(texts, "candidate-lines")
-        both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
+        # The pairs are few bytes but much work: without a number Spark would put them in one task.
+        spread = pairs.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
+        both = spread.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
         return both.filter(_edit_similar("left", "right", percent)).select("a", "b")
 
     groups = similar_groups(members, confirm, percent, tables)
