@@ -127,6 +127,23 @@ def _confirmed(pairs: DataFrame, digests: DataFrame, docs: DataFrame, words: int
     )
 
 
+def _rare_shingles(items: DataFrame, docs: DataFrame, words: int, percent: int, tables: RunTables) -> DataFrame:
+    """Buckets ``bucket, node, size, label, common``: the rarest shingles of every item.
+
+    In an order from rare to common, the first shingle that two similar sets
+    share has most of both sets behind it. ``common`` counts a set's shingles
+    from that one on; where it is too small no similar set can begin to agree.
+    Documents that only share a long passage therefore never meet on it.
+    """
+    named = docs.join(items.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    sets = tables.put(named.select("doc_id", _sets(words)("text").alias("shingles")), "unsettled-shingles")
+    each = sets.select(F.col("doc_id").alias("node"), F.xxhash64("shingles").alias("text"), F.explode("shingles").alias("bucket"))
+    seen = each.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    from_common = Window.partitionBy("node", "text").orderBy(F.desc("n"), F.desc("bucket"))
+    ranked = each.join(seen, "bucket").withColumn("common", F.row_number().over(from_common)).select("bucket", "node", "common")
+    return ranked.join(items, "node").filter(100 * F.col("common") >= percent * F.col("size")).select("bucket", "node", "size", "label", "common")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, n_shingles, component_id, kept``.
 
@@ -136,7 +153,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     With 32 bands of 5 minima a pair at a similarity of 0.8 escapes all bands
     about three times in a million; more similar pairs less often.
 
-    Equal shingle sets are one class, compared once.
+    Equal shingle sets are one class, compared once. Documents of a band that
+    its most central one doesn't connect are compared where they share a rare shingle.
 
     Null and wordless texts have no shingles and stay alone. Rows that share a
     ``doc_id`` count as one document; a null ``doc_id`` stays alone with a null
@@ -150,7 +168,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     first = Window.partitionBy("set_digest").orderBy("doc_id")
     classes = tables.put(full.withColumn("nth", F.row_number().over(first)).filter("nth = 1").drop("nth"), "classes")
     members = classes.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"))
-    labels = similar_groups(members, lambda pairs: _confirmed(pairs, classes, docs, shingle_words, percent, tables), percent, tables)
+    labels = similar_groups(
+        members,
+        lambda pairs: _confirmed(pairs, classes, docs, shingle_words, percent, tables),
+        percent,
+        tables,
+        finer=lambda items: _rare_shingles(items, docs, shingle_words, percent, tables),
+    )
 
     by_set = classes.join(labels, classes.doc_id == labels.node).select("set_digest", "component")
     smallest = full.groupBy("set_digest").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("n")).filter("n > 1")
