@@ -18,7 +18,7 @@ from ledgermarts.operators import graph, latest
 from ledgermarts.operators import masks as mask_ops
 from ledgermarts.operators import measures as meas
 from ledgermarts.operators import rates as rate_ops
-from ledgermarts.plans import deliveries, feeds, flows, marts, models, previews, published, quality, sketches, sql
+from ledgermarts.plans import deliveries, feeds, flows, marts, models, previews, published, quality, returns, sketches, sql
 from ledgermarts.session import new_run_dir
 from ledgermarts.sources import tables as T
 from ledgermarts.sources.sinks import write_partitioned
@@ -271,6 +271,11 @@ def transit_accounts(spark: SparkSession, tables_dir: str, hold_days: int = 2) -
     return flows.transit_accounts(_converted(spark, tables_dir), hold_days)
 
 
+def returned_money(spark: SparkSession, tables_dir: str, max_days: int = 7, max_transfers: int = returns.LONGEST) -> DataFrame:
+    """Transfers whose money returns to the payer within ``max_days`` days, through up to ``max_transfers`` transfers."""
+    return returns.returned_money(_converted(spark, tables_dir), max_days, max_transfers)
+
+
 def monthly_client_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The client mart rolled up to calendar months."""
     return flows.monthly_client_totals(corporate_info(spark, tables_dir))
