@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgermarts import jobs
 from ledgermarts.operators import graph
+from ledgermarts.operators.masks import mask_table
 from ledgermarts.plans import models
+from ledgermarts.sources.sinks import write_partitioned
 
 
 def _pairs(spark, odd_dir):
@@ -98,6 +100,15 @@ def test_comment_model_held_out_quality(spark, small_dir):
     assert both == 0
 
 
+def test_comment_model_scores_in_a_session_that_observed_a_write(spark, tmp_path):
+    # Made-up comments: every second one names grain. Counting rows during a write leaves state in the session.
+    comments = spark.createDataFrame([(f"{'зерно' if i % 2 else 'услуги'} {i}",) for i in range(60)], "Comment string")
+    assert write_partitioned(comments, str(tmp_path / "comments"), []) == (60, 0)
+    masks = mask_table(spark.createDataFrame([(2, "%зерно%")], "list_num int, list_text string"))
+    scored = models.comment_category_model(comments, masks)
+    assert {r.Comment for r in scored.collect() if r.is_food} == {f"зерно {i}" for i in range(1, 60, 2)}
+
+
 def test_anomaly_scores_rank_the_odd_posting_first(spark):
     from decimal import Decimal
     import datetime as dt
