@@ -106,6 +106,7 @@ def test_comment_model_scores_in_a_session_that_observed_a_write(spark, tmp_path
     assert write_partitioned(comments, str(tmp_path / "comments"), []) == (60, 0)
     masks = mask_table(spark.createDataFrame([(2, "%зерно%")], "list_num int, list_text string"))
     scored = models.comment_category_model(comments, masks)
+    assert scored.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert {r.Comment for r in scored.collect() if r.is_food} == {f"зерно {i}" for i in range(1, 60, 2)}
 
 
