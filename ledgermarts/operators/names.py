@@ -59,7 +59,8 @@ def similar_names(names: DataFrame, edits: int = 2) -> DataFrame:
     short = names.filter(F.char_length("name") <= SHORT + edits).select("name", F.explode(_remainders(F.col("name"), edits)).alias("key"))
     own, nearby = _pieces(names.filter(F.char_length("name") > SHORT), edits)
     both = [(short, short, "left < right"), (own, nearby, "left <> right")]
-    pairs = [a.toDF("left", "key").join(b.toDF("right", "key"), "key").filter(different).select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")) for a, b, different in both]
+    # A name has hundreds of keys, which Spark's size estimate doesn't see: without the hint it would broadcast them all.
+    pairs = [a.toDF("left", "key").join(b.toDF("right", "key").hint("merge"), "key").filter(different).select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")) for a, b, different in both]
     apart = F.levenshtein("left", "right", edits)
     return pairs[0].union(pairs[1]).distinct().withColumn("edits", apart).filter("edits >= 0")
 

@@ -54,6 +54,7 @@ def merge_into_days(
         spark.read.schema(schema)
         .parquet(stage)
         .select(*schema.names)
+        .repartition(day)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day)
@@ -74,17 +75,20 @@ def _stage(
     drop_keys: DataFrame | None,
 ) -> bool:
     """Write the touched days as they will be to ``stage``; False if the batch touches none."""
-    updates = updates.persist()
+    # Written once and read back, so that the running sums behind the updates aren't computed for each use.
+    arrived = f"{stage}-updates"
+    updates.select(*schema.names).repartition(day).write.mode("overwrite").parquet(arrived)
+    updates = spark.read.schema(updates.select(*schema.names).schema).parquet(arrived)
     try:
         touched = (drop_keys if drop_keys is not None else updates).select(*dict.fromkeys(keys + [day]))
-        days = touched.select(day).union(updates.select(day)).distinct()
-        day_list = [r[0] for r in days.collect()]
+        days = updates.select(day) if drop_keys is None else touched.select(day).union(updates.select(day))
+        day_list = [r[0] for r in days.distinct().collect()]
         if not day_list:
             return False
         stored = _stored(spark, target, schema).filter(F.col(day).isin(day_list))
         match = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(touched[k]) for k in keys])
         kept = stored.join(touched, match, "left_anti")
-        kept.unionByName(updates.select(*schema.names)).write.mode("overwrite").parquet(stage)
+        kept.unionByName(updates).repartition(day).write.mode("overwrite").parquet(stage)
         return True
     finally:
-        updates.unpersist()
+        remove_own(spark, arrived)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from ledgermarts.operators.names import same_person_candidates, similar_names
 
 
@@ -53,3 +55,8 @@ def test_clients_compare_without_case_and_white_space(spark):
     register = spark.createDataFrame(rows, "ClientId bigint, ClientName string")
     assert sorted(map(tuple, same_person_candidates(register).collect())) == [(1, 2, 0), (1, 3, 1), (2, 3, 1)]
     assert same_person_candidates(register.limit(0)).collect() == []
+
+
+def test_the_keys_of_names_are_not_broadcast(spark):
+    names = spark.range(50).select(F.concat(F.lit("name "), F.col("id").cast("string")).alias("name"))
+    assert "BroadcastHashJoin" not in similar_names(names)._jdf.queryExecution().toString()
