@@ -74,5 +74,6 @@ def same_person_candidates(register: DataFrame, max_edits: int = 2) -> DataFrame
     close = similar_names(clients, max_edits)
     same = clients.select(F.col("name").alias("left"), F.col("name").alias("right"), F.lit(0).alias("edits")).distinct()
     left, right = (clients.select(F.col("ClientId").alias(c), F.col("name").alias(side)) for c, side in (("a", "left"), ("b", "right")))
-    both = close.union(same).join(left, "left").join(right, "right").filter("a < b OR (a > b AND left <> right)")
+    # Parquet packs names well, so a register looks small enough to broadcast long before it is: the driver would hold it all.
+    both = close.union(same).join(left.hint("merge"), "left").join(right.hint("merge"), "right").filter("a < b OR (a > b AND left <> right)")
     return both.select(F.least("a", "b").alias("client_a"), F.greatest("a", "b").alias("client_b"), F.col("edits").cast("int"))

@@ -60,3 +60,8 @@ def test_clients_compare_without_case_and_white_space(spark):
 def test_the_keys_of_names_are_not_broadcast(spark):
     names = spark.range(50).select(F.concat(F.lit("name "), F.col("id").cast("string")).alias("name"))
     assert "BroadcastHashJoin" not in similar_names(names)._jdf.queryExecution().toString()
+
+
+def test_clients_are_not_broadcast(spark):
+    register = spark.range(50).select(F.col("id").alias("ClientId"), F.concat(F.lit("name "), F.col("id").cast("string")).alias("ClientName"))
+    assert "BroadcastHashJoin" not in same_person_candidates(register)._jdf.queryExecution().toString()
