@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgermarts.functions.money import to_money
 from ledgermarts.operators.masks import FOOD_LIST, VEHICLE_LIST, with_mask_flags
 from ledgermarts.operators.measures import converted_postings, legs
-from ledgermarts.sources.tables import spread_small_input
+from ledgermarts.sources.tables import spread_large_input, spread_small_input
 
 
 def changed_masks(masks: DataFrame, add: list[tuple[int, str]], drop: list[tuple[int, str]]) -> DataFrame:
@@ -29,7 +29,8 @@ def mask_change_preview(postings: DataFrame, rates: DataFrame, masks: DataFrame,
     flagged = with_mask_flags(converted, masks, {"vehicle_now": VEHICLE_LIST, "food_now": FOOD_LIST})
     flagged = with_mask_flags(flagged, changed, {"vehicle_new": VEHICLE_LIST, "food_new": FOOD_LIST})
     flags = ["vehicle_now", "food_now", "vehicle_new", "food_new"]
-    rows = legs(flagged.select("AccountDB", "AccountCR", "DateOp", "value", *flags)).filter("AccountID IS NOT NULL")
+    flagged = spread_large_input(flagged.select("AccountDB", "AccountCR", "DateOp", "value", *flags), postings)
+    rows = legs(flagged).filter("AccountID IS NOT NULL")
 
     def total(counts) -> Column:
         return to_money(F.sum(F.when(counts, F.col("value"))))
