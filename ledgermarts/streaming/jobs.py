@@ -9,13 +9,12 @@ replayed micro-batch rewrites the same output.
   appended through the exactly-once file sink partitioned by DateOp, with bad
   lines going to a quarantine sink.
 * ``start_payment_amt`` and ``start_corporate_payments``: running daily sums
-  per account and day kept in the state store. No watermark is set, because
-  a posting may arrive any number of days late and must still update its own
-  day; state therefore grows with the number of account-days. Each batch
-  merges the touched keys into day partitions of the output table.
+  per account and day. A posting may arrive any number of days late and must
+  still update its own day, so no sum is ever final. Each batch stores the sums
+  of its own postings next to the output table and derives the touched day
+  partitions from all stored sums.
 * ``start_hourly_arrivals``: tumbling one-hour windows of arrival time per
-  currency. Late files count too, so no watermark is set; state is one small
-  row per hour and currency.
+  currency, kept the same way. Late files count too.
 * ``start_posting_log``: keeps all postings by arrival day through the exactly-once
   file sink. Bursts are found in that log: a late posting may join two of them, so
   there is no time after which a burst is final and could leave a state store.
@@ -45,15 +44,15 @@ from ledgermarts.operators.measures import (
     inline_mask_flags,
     legs,
     mart_cell,
-    measure_sum,
     with_counterparty_flags,
 )
 from ledgermarts.operators.rates import asof_rate_join
 from ledgermarts.plans.bursts import payment_bursts
 from ledgermarts.plans.feeds import FEEDS
+from ledgermarts.plans.marts import daily_measure_sums
 from ledgermarts.sources.delimited import line_faults, parse_lines
 from ledgermarts.session import ensure_checkpoint_dir
-from ledgermarts.streaming.merge import merge_into_days
+from ledgermarts.streaming.merge import add_to_days, merge_into_days
 
 FEED_LINES = StructType(
     [
@@ -186,37 +185,20 @@ def start_corporate_payments(
     ensure_checkpoint_dir(spark)
     flags = account_flags(accounts, clients).checkpoint(eager=True)
     leg_rows = with_counterparty_flags(legs(flagged), flags)
-    sums = leg_rows.groupBy("AccountID", "DateOp").agg(
-        F.max(F.col("is_out").cast("int")).alias("has_out"), *[measure_sum(m) for m in MEASURES]
-    )
     owners = flags.select(F.col("AccountID").alias("owner_acc"), "ClientId")
-    target = f"{out_dir}/corporate_payments"
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        paid = batch.filter(F.col("has_out") == 1)
-        rows = paid.join(owners, paid["AccountID"] == owners["owner_acc"], "left").select(
-            "AccountID",
-            "ClientId",
-            *[mart_cell(m) for m in MEASURES],
-            F.col("DateOp").alias("CutoffDate"),
-        )
-        merge_into_days(
-            batch.sparkSession,
-            rows,
-            target,
-            f"{out_dir}/_staging",
-            batch_id,
-            ["AccountID", "CutoffDate"],
-            "CutoffDate",
-            schemas.CORPORATE_PAYMENTS,
+    def total(sums: DataFrame) -> DataFrame:
+        raw = [F.sum(f"{m.name}_raw").alias(f"{m.name}_raw") for m in MEASURES]
+        paid = sums.groupBy("AccountID", "CutoffDate").agg(F.max("has_out").alias("has_out"), *raw).filter("has_out = 1")
+        return paid.join(owners, paid["AccountID"] == owners["owner_acc"], "left").select(
+            "AccountID", "ClientId", *[mart_cell(m) for m in MEASURES], "CutoffDate"
         )
 
-    return (
-        _writer(sums, f"{out_dir}/_checkpoints/corporate_payments", available_now)
-        .outputMode("update")
-        .foreachBatch(merge)
-        .start()
-    )
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        added = daily_measure_sums(batch).withColumnRenamed("DateOp", "CutoffDate")
+        add_to_days(batch.sparkSession, added, f"{out_dir}/daily_sums", f"{out_dir}/corporate_payments", batch_id, "CutoffDate", total)
+
+    return _writer(leg_rows, f"{out_dir}/_checkpoints/corporate_payments", available_now).foreachBatch(merge).start()
 
 
 def start_posting_log(

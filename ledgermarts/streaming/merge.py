@@ -11,6 +11,7 @@ between must not merge again: it publishes its completed stage instead.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgermarts.session import is_complete, path_exists, remove_own
+from ledgermarts.sources.sinks import write_partitioned
 
 
 def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -92,3 +94,28 @@ def _stage(
         return True
     finally:
         remove_own(spark, arrived)
+
+
+def add_to_days(
+    spark: SparkSession,
+    added: DataFrame,
+    sums: str,
+    target: str,
+    batch_id: int,
+    day: str,
+    total: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Store what a micro-batch adds to the running sums and derive the touched days of ``target`` again.
+
+    ``added`` has the batch's own sums and their ``day``. They are kept under ``sums`` by day and
+    batch, and are the stream's whole state: it lies in storage, not in executors' memory. ``total``
+    turns the stored sums of some days, one row per key and batch, into these days' rows.
+
+    A batch that runs again replaces its own sums, and target rows come from stored sums alone, so
+    a stop at any point leaves nothing counted twice.
+    """
+    write_partitioned(added.withColumn("batch", F.lit(batch_id).cast("long")), sums, [day, "batch"], dynamic=True)
+    stored = spark.read.schema(added.schema.add("batch", "long")).parquet(sums)
+    days = [r[0] for r in stored.filter(F.col("batch") == batch_id).select(day).distinct().collect()]
+    if days:
+        write_partitioned(total(stored.filter(F.col(day).isin(days)).drop("batch")), target, [day], dynamic=True)

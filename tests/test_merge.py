@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from ledgermarts.streaming.jobs import PAYMENT_AMT
-from ledgermarts.streaming.merge import merge_into_days
+from ledgermarts.streaming.merge import add_to_days, merge_into_days
 
 
 def test_a_merge_writes_each_day_into_one_file(spark, tmp_path):
@@ -22,3 +22,16 @@ def test_a_merge_writes_each_day_into_one_file(spark, tmp_path):
         assert [len(list(Path(folder).glob("*.parquet"))) for folder in target.glob("DateOp=*")] == [1] * 5
     stored = spark.read.schema(PAYMENT_AMT).parquet(str(target))
     assert stored.agg(F.count("*"), F.sum("PmtAmt")).first()[:] == (200, 400)
+
+
+def test_a_batch_that_runs_again_adds_its_sums_once(spark, tmp_path):
+    def total(sums):
+        return sums.groupBy("AccountID", "DateOp").agg(F.sum("raw").cast("decimal(16,2)").alias("PmtAmt"))
+
+    first, late = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    batches = [[(1, first, 10), (None, first, 5)], [(1, first, 1), (2, late, 7)], [(1, first, 1), (2, late, 7)]]
+    for batch_id, rows in zip((0, 1, 1), batches):
+        added = spark.createDataFrame(rows, "AccountID long, DateOp date, raw long")
+        add_to_days(spark, added, str(tmp_path / "sums"), str(tmp_path / "payment_amt"), batch_id, "DateOp", total)
+    got = spark.read.schema(PAYMENT_AMT).parquet(str(tmp_path / "payment_amt")).select(*PAYMENT_AMT.names).collect()
+    assert {tuple(r) for r in got} == {(1, first, 11), (None, first, 5), (2, late, 7)} and len(got) == 3
