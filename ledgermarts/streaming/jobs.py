@@ -141,26 +141,16 @@ def start_payment_amt(
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep daily outgoing money per payer account current as postings arrive."""
-    sums = (
-        _converted_stream(spark, landing, rates, files_per_batch)
-        .groupBy(F.col("AccountDB").alias("AccountID"), "DateOp")
-        .agg(F.sum("value").alias("raw"))
-    )
-    target = f"{out_dir}/payment_amt"
+    converted = _converted_stream(spark, landing, rates, files_per_batch).select(F.col("AccountDB").alias("AccountID"), "DateOp", "value")
+
+    def total(sums: DataFrame) -> DataFrame:
+        return sums.groupBy("AccountID", "DateOp").agg(to_money(F.sum("raw")).alias("PmtAmt"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("AccountID", "DateOp", to_money(F.col("raw")).alias("PmtAmt"))
-        merge_into_days(
-            batch.sparkSession, rows, target, f"{out_dir}/_staging", batch_id, ["AccountID", "DateOp"], "DateOp",
-            PAYMENT_AMT,
-        )
+        added = batch.groupBy("AccountID", "DateOp").agg(F.sum("value").alias("raw"))
+        add_to_days(batch.sparkSession, added, f"{out_dir}/payment_sums", f"{out_dir}/payment_amt", batch_id, "DateOp", total)
 
-    return (
-        _writer(sums, f"{out_dir}/_checkpoints/payment_amt", available_now)
-        .outputMode("update")
-        .foreachBatch(merge)
-        .start()
-    )
+    return _writer(converted, f"{out_dir}/_checkpoints/payment_amt", available_now).foreachBatch(merge).start()
 
 
 def start_corporate_payments(
