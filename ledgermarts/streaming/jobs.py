@@ -52,7 +52,7 @@ from ledgermarts.plans.feeds import FEEDS
 from ledgermarts.plans.marts import daily_measure_sums
 from ledgermarts.sources.delimited import line_faults, parse_lines
 from ledgermarts.session import ensure_checkpoint_dir
-from ledgermarts.streaming.merge import add_to_days, merge_into_days
+from ledgermarts.streaming.merge import add_to_days
 
 FEED_LINES = StructType(
     [
@@ -225,32 +225,17 @@ def start_hourly_arrivals(
 ) -> StreamingQuery:
     """Postings and original-currency amounts per arrival hour and currency."""
     postings = _source(spark, landing, schemas.OPERATIONS_RECEIVED, files_per_batch)
-    windows = (
-        postings.groupBy(F.window("ReceivedAt", "1 hour").alias("w"), "Currency")
-        .agg(F.count(F.lit(1)).alias("postings"), F.sum("Amount").alias("amount_sum"))
-    )
-    target = f"{out_dir}/hourly_arrivals"
+
+    def total(sums: DataFrame) -> DataFrame:
+        return sums.groupBy("window_start", "Currency", "arrival_day").agg(F.sum("postings").alias("postings"), F.sum("amount_sum").cast(DecimalType(25, 2)).alias("amount_sum"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        start = F.col("w.start")
-        rows = batch.select(
-            start.alias("window_start"),
-            "Currency",
-            "postings",
-            "amount_sum",
-            F.date_from_unix_date(F.floor(F.unix_seconds(start) / 86400).cast("int")).alias("arrival_day"),
-        )
-        merge_into_days(
-            batch.sparkSession, rows, target, f"{out_dir}/_staging", batch_id, ["window_start", "Currency"],
-            "arrival_day", HOURLY_ARRIVALS,
-        )
+        hours = batch.groupBy(F.window("ReceivedAt", "1 hour").alias("w"), "Currency").agg(F.count(F.lit(1)).alias("postings"), F.sum("Amount").alias("amount_sum"))
+        day = F.date_from_unix_date(F.floor(F.unix_seconds("w.start") / 86400).cast("int"))
+        added = hours.select(F.col("w.start").alias("window_start"), "Currency", "postings", "amount_sum", day.alias("arrival_day"))
+        add_to_days(batch.sparkSession, added, f"{out_dir}/hourly_sums", f"{out_dir}/hourly_arrivals", batch_id, "arrival_day", total)
 
-    return (
-        _writer(windows, f"{out_dir}/_checkpoints/hourly_arrivals", available_now)
-        .outputMode("update")
-        .foreachBatch(merge)
-        .start()
-    )
+    return _writer(postings, f"{out_dir}/_checkpoints/hourly_arrivals", available_now).foreachBatch(merge).start()
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, columns: list[str]) -> DataFrame:

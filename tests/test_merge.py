@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from ledgermarts.streaming.jobs import PAYMENT_AMT
+from ledgermarts import schemas
+from ledgermarts.streaming.jobs import PAYMENT_AMT, start_hourly_arrivals, start_payment_amt
 from ledgermarts.streaming.merge import add_to_days, merge_into_days
 
 
@@ -35,3 +37,15 @@ def test_a_batch_that_runs_again_adds_its_sums_once(spark, tmp_path):
         add_to_days(spark, added, str(tmp_path / "sums"), str(tmp_path / "payment_amt"), batch_id, "DateOp", total)
     got = spark.read.schema(PAYMENT_AMT).parquet(str(tmp_path / "payment_amt")).select(*PAYMENT_AMT.names).collect()
     assert {tuple(r) for r in got} == {(1, first, 11), (None, first, 5), (2, late, 7)} and len(got) == 3
+
+
+def test_running_sums_are_kept_in_storage(spark, tmp_path):
+    day = dt.datetime(2024, 1, 1, 12)
+    row = (1, 2, day.date(), Decimal("5.00"), "USD", "made up", day)
+    spark.createDataFrame([row], schemas.OPERATIONS_RECEIVED).write.parquet(str(tmp_path / "landing"))
+    rates = spark.createDataFrame([("USD", Decimal("2"), day.date())], "Currency string, Rate decimal(16,2), RateDate date").select(*schemas.RATES.names)
+    queries = [start_payment_amt(spark, str(tmp_path / "landing"), rates, str(tmp_path)), start_hourly_arrivals(spark, str(tmp_path / "landing"), str(tmp_path))]
+    for query in queries:
+        query.awaitTermination()
+        assert query.exception() is None and query.lastProgress["stateOperators"] == []
+    assert [tuple(r) for r in spark.read.schema(PAYMENT_AMT).parquet(str(tmp_path / "payment_amt")).select(*PAYMENT_AMT.names).collect()] == [(1, day.date(), Decimal("10.00"))]
