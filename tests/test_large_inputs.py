@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from ledgermarts import schemas
+from ledgermarts.operators.masks import mask_table
+from ledgermarts.operators.measures import enriched_legs
+from ledgermarts.plans import quality
+from ledgermarts.plans.marts import daily_measure_sums
 from ledgermarts.sources import tables
 
 
@@ -13,3 +18,18 @@ def test_no_task_gets_more_rows_than_it_can_sum(spark, monkeypatch):
     assert max(len(rows) for rows in spread.rdd.glom().collect()) <= 100
     assert spread.distinct().count() == 950
     assert tables.spread_large_input(postings.limit(150), postings.limit(150)).count() == 150
+
+
+def test_tasks_that_build_sums_grow_in_number_with_the_input(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 100)
+    # Made-up postings between 500 accounts; none of them is registered.
+    rows = "id AccountDB, (id + 1) % 500 AccountCR, date'2024-01-01' DateOp, 1.00BD Amount, 'USD' Currency, 'made up' Comment, timestamp'2024-01-02' ReceivedAt"
+    postings = spark.range(1000).selectExpr("id % 500 AS id").selectExpr(*[part.strip() for part in rows.split(", ")])
+    rates = spark.sql("SELECT 'USD' Currency, 2.00BD Rate, date'2024-01-01' RateDate")
+    accounts, clients = (spark.createDataFrame([], schema) for schema in (schemas.ACCOUNTS, schemas.CLIENTS))
+    masks = mask_table(spark.createDataFrame([], schemas.MASK_LISTS))
+    sums = daily_measure_sums(enriched_legs(postings, rates, accounts, clients, masks))
+    gaps = quality.referential_gaps(postings, accounts, clients)
+    assert all(", 20), REPARTITION_BY_NUM" in result._jdf.queryExecution().toString() for result in (sums, gaps))
+    assert {r.PaymentAmt_raw for r in sums.collect()} == {4} and sums.count() == 500
+    assert {r.uses for r in gaps.collect()} == {2} and gaps.count() == 1000
