@@ -5,6 +5,9 @@ Every ring is found from its busiest account, the hub: paths of one or two
 transfers lead away from the hub over less busy accounts, others lead back, and
 the two meet at their far end. A hot account is thus never a way station whose
 payers would each be paired with all its payees.
+
+All paths start from one table of ranked transfers. It is stored, so that their
+many joins don't each sum and rank the postings again.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermarts.functions.money import round_cents
+from ledgermarts.session import new_run_dir
 
 #: Most transfers of a chain: two paths of two transfers each.
 LONGEST = 4
@@ -28,6 +32,11 @@ def daily_transfers(converted: DataFrame) -> DataFrame:
     )
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _ranked(transfers: DataFrame, max_days: int) -> DataFrame:
     """``period, payer, payee, payer_rank, payee_rank, transfer``: transfers that may lie on a ring.
 
@@ -95,7 +104,9 @@ def returned_money(converted: DataFrame, max_days: int = 7, max_transfers: int =
     """
     if not 2 <= max_transfers <= LONGEST:
         raise ValueError(f"max_transfers must be from 2 to {LONGEST}, not {max_transfers}")
-    ranked = _ranked(daily_transfers(converted), max_days)
+    root = new_run_dir(converted.sparkSession, "returned-money")
+    transfers = _stored(daily_transfers(converted), f"{root}/transfers")
+    ranked = _stored(_ranked(transfers, max_days), f"{root}/ranked")
     away, back = (_paths(ranked, away, max_days) for away in (True, False))
     starts = _started(away, back, max_days, max_transfers).union(_started(back, away, max_days, max_transfers))
     found = starts.groupBy("start").agg(F.max("returned").alias("returned"), F.min("ends").alias("first_return"))

@@ -86,3 +86,11 @@ def test_no_transfers_and_bad_length(spark):
 def test_odd_tables(spark, odd_dir):
     converted = jobs._converted(spark, odd_dir).select("AccountDB", "AccountCR", "DateOp", "value")
     assert collected(jobs.returned_money(spark, odd_dir)) == all_chains([tuple(r) for r in converted.collect()], 7, 4)
+
+
+def test_postings_are_summed_once_for_all_paths(spark):
+    # Made-up money that goes to another account and comes back the next day.
+    rows = [(1, 2, dt.date(2024, 1, 1), Decimal(5)), (2, 1, dt.date(2024, 1, 2), Decimal(3))]
+    found = returns.returned_money(spark.createDataFrame(rows, SCHEMA))
+    assert found.inputFiles() and all("/ranked/" in path for path in found.inputFiles())
+    assert collected(found) == {(1, 2, rows[0][2]): (5, 3, rows[1][2])}
