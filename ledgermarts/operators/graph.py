@@ -57,16 +57,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     remaining distance per round.
     """
     spark = edges.sparkSession
-    both = (
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .filter(F.col("src") != F.col("dst"))
-        .distinct()
-    )
+    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     rounds = _Rounds(spark, "components")
     both = _by_source(spark, rounds.keep(both, "edges"))
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    labels = rounds.next(nodes.select("node", F.col("node").alias("label")))
+    # A node's smallest neighbour is known without a join, which saves the first round.
+    least = F.when(F.col("src").isNotNull(), F.least("src", F.min("dst")))
+    labels = rounds.next(both.groupBy("src").agg(least.alias("label")).withColumnRenamed("src", "node"))
+    total = _label_sum(labels)
     for _ in range(max_rounds):
         nbr = (
             both.join(labels.withColumnRenamed("node", "src"), "src")
@@ -81,8 +78,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
             "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
         )
         # Labels only fall, so their sum is the same only when nothing changed.
-        before, labels = labels, rounds.next(jumped)
-        if _label_sum(before) == _label_sum(labels):
+        labels = rounds.next(jumped)
+        before, total = total, _label_sum(labels)
+        if before == total:
             break
     else:
         raise RuntimeError(f"components still change after {max_rounds} rounds; allow more")

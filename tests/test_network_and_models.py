@@ -58,6 +58,12 @@ def test_components_on_a_long_chain(spark):
     assert len(found._jdf.queryExecution().toString()) < 5000
 
 
+def test_direct_neighbours_take_one_round(spark):
+    df = spark.createDataFrame([(1, 5), (6, 1), (1, 1), (9, 9)], "src bigint, dst bigint")
+    got = {r.AccountID: r.component for r in graph.connected_components(df, max_rounds=1).collect()}
+    assert got == {1: 1, 5: 1, 6: 1, 9: 9}
+
+
 def test_pagerank_matches_power_iteration(spark, odd_dir):
     weights = defaultdict(float)
     for a, b in _pairs(spark, odd_dir):
