@@ -97,44 +97,46 @@ def pagerank(
     (1 - d) / N + d * (sum of score(p) * w(p, node) / out(p) + dangling / N),
     where dangling is the total score of nodes without outgoing edges. Rounds
     stop when the scores move by less than ``tol`` in total.
+
+    Nodes without outgoing edges influence others by their total alone, which is what
+    the other scores leave of 1. So rounds move scores only along edges between
+    nodes that pass something on; the rest are scored once, at the end.
     """
     spark = edges.sparkSession
     rounds = _Rounds(spark, "flow-rank")
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    norm = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share"))
-    norm = _by_source(spark, rounds.keep(norm, "edges"))
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    nodes = nodes.join(
-        out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left"
-    ).select("node", F.coalesce(F.col("has_out"), F.lit(False)).alias("has_out"))
-    nodes = rounds.keep(nodes, "nodes")
-    n = nodes.count()
+    senders = rounds.keep(out_w.select(F.col("src").alias("node")), "senders")
+    passes_on = senders.select(F.col("node").alias("dst"), F.lit(True).alias("passes_on"))
+    norm = edges.join(out_w, "src").join(passes_on, "dst", "left").select(
+        "src", "dst", (F.col("weight") / F.col("out_w")).alias("share"), F.coalesce("passes_on", F.lit(False)).alias("passes_on")
+    )
+    norm = rounds.keep(norm, "edges")
+    last = norm.filter(~F.col("passes_on"))
+    n = senders.count() + last.select("dst").distinct().count()
     if n == 0:
-        return nodes.select(F.col("node").alias("AccountID"), F.lit(0.0).alias("score"))
-    ranks = rounds.next(nodes.select("node", "has_out", F.lit(1.0 / n).alias("score")))
-    dangling = ranks.filter(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
+        return senders.select(F.col("node").alias("AccountID"), F.lit(0.0).alias("score"))
+    between = _by_source(spark, norm.filter("passes_on").drop("passes_on"))
+
+    def received(links: DataFrame, ranks: DataFrame) -> DataFrame:
+        moved = links.join(ranks.select(F.col("node").alias("src"), "score"), "src")
+        return moved.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("score") * F.col("share")).alias("contrib"))
+
+    def score(total: float):
+        base = (1.0 - damping) / n + damping * (1.0 - total) / n
+        return F.lit(base) + F.lit(damping) * F.coalesce(F.col("contrib"), F.lit(0.0))
+
+    ranks = rounds.next(senders.select("node", F.lit(1.0 / n).alias("score")))
+    total = senders.count() / n
     for _ in range(max_rounds):
-        contrib = (
-            norm.join(ranks.select(F.col("node").alias("src"), "score"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("share")).alias("contrib"))
-        )
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.join(contrib, "node", "left").select(
-            "node",
-            "has_out",
-            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("contrib"), F.lit(0.0))).alias("score"),
-            ranks["score"].alias("previous"),
-        )
+        new = ranks.join(received(between, ranks), "node", "left").select("node", score(total).alias("score"), ranks["score"].alias("previous"))
         ranks = rounds.next(new)
-        stats = ranks.agg(
-            F.sum(F.abs(F.col("score") - F.col("previous"))).alias("delta"),
-            F.sum(F.when(~F.col("has_out"), F.col("score"))).alias("dangling"),
-        ).first()
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] < tol:
+        stats = ranks.agg(F.sum(F.abs(F.col("score") - F.col("previous"))).alias("delta"), F.sum("score").alias("total")).first()
+        total = stats["total"]
+        # The scores left out move by at most as much again.
+        if 2 * stats["delta"] < tol:
             break
     else:
         raise RuntimeError(f"scores still move after {max_rounds} rounds; allow more or a larger tolerance")
-    norm.unpersist()
-    return ranks.select(F.col("node").alias("AccountID"), "score")
+    between.unpersist()
+    scores = ranks.select("node", "score").union(received(last, ranks).select("node", score(total)))
+    return scores.select(F.col("node").alias("AccountID"), "score")

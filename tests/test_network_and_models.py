@@ -130,3 +130,17 @@ def test_anomaly_scores_rank_the_odd_posting_first(spark):
                                      "AccountID bigint, AccountNum decimal(20,0), ClientId bigint, DateOpen date")
     top = models.payment_anomaly_scores(conv, accounts).orderBy(F.desc("score")).first()
     assert top.AccountCR == 9
+
+
+def test_rank_rounds_hold_only_accounts_that_pass_money_on(spark, monkeypatch):
+    stored, store = [], graph._Rounds.next
+    monkeypatch.setattr(graph._Rounds, "next", lambda self, df: stored.append(store(self, df)) or stored[-1])
+    links = [(1, 2, 1.0), (2, 3, 2.0), (3, 1, 1.0)] + [(1 + i % 3, 10 + i, 1.0) for i in range(40)]
+    got = {r.AccountID: r.score for r in graph.pagerank(spark.createDataFrame(links, "src long, dst long, weight double")).collect()}
+    assert stored[-1].count() == 3
+    want = dict.fromkeys(got, 1 / 43)
+    for _ in range(200):
+        out = {p: sum(w for s, _, w in links if s == p) for p in (1, 2, 3)}
+        base = 0.15 / 43 + 0.85 * sum(v for k, v in want.items() if k not in out) / 43
+        want = {k: base + 0.85 * sum(want[s] * w / out[s] for s, d, w in links if d == k) for k in want}
+    assert len(got) == 43 and all(abs(got[k] - want[k]) < 1e-10 for k in want)
