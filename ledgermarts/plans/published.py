@@ -113,13 +113,22 @@ def update_marts(
         return spark.read.schema(schema).parquet(path).select(*schema.names)
 
     sums = daily_measure_sums(enriched_legs(postings.filter(arrived), rates, accounts, clients, masks)).withColumnRenamed("DateOp", "CutoffDate")
-    late_path = f"{root}/late_sums/update={name}"
-    write_partitioned(sums.select(*[F.col(f.name).cast(f.dataType) for f in DAILY_SUMS.fields]), late_path, ["CutoffDate"], mode="errorifexists")
-    late = spark.read.schema(DAILY_SUMS).parquet(late_path).select(*DAILY_SUMS.names)
-    days = sorted(row[0] for row in late.select("CutoffDate").distinct().collect())
-    if days:
+    sums = sums.select(*[F.col(f.name).cast(f.dataType) for f in DAILY_SUMS.fields])
+
+    def days_of(stored: DataFrame) -> list:
+        return sorted(row[0] for row in stored.select("CutoffDate").distinct().collect())
+
+    if before and before.updates:
+        late_path = f"{root}/late_sums/update={name}"
+        write_partitioned(sums, late_path, ["CutoffDate"], mode="errorifexists")
+        late = spark.read.schema(DAILY_SUMS).parquet(late_path).select(*DAILY_SUMS.names)
+        days = days_of(late)
         earlier = read_published(spark, root, "daily_sums", before).filter(F.col("CutoffDate").isin(days))
-        stored_sums = store("daily_sums", _added(earlier, late))
+        stored_sums = store("daily_sums", _added(earlier, late)) if days else None
+    else:  # nothing to add them to
+        stored_sums = store("daily_sums", sums)
+        days = days_of(stored_sums)
+    if days:
         payments = store("corporate_payments", payments_from_sums(stored_sums.withColumnRenamed("CutoffDate", "DateOp"), accounts))
         account_mart = store("corporate_account", corporate_account(payments, accounts, clients))
         store("corporate_info", corporate_info(account_mart, clients))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ledgermarts import jobs
+from ledgermarts import jobs, schemas
 from ledgermarts.plans import marts, published
+from ledgermarts.session import folder_names
 from ledgermarts.sources.sinks import write_partitioned
 from tests import compare
 
@@ -65,6 +68,18 @@ def test_no_postings_give_an_empty_edition(spark, inputs, tmp_path):
     assert published.read_published(spark, root, "corporate_info", edition).count() == 0
 
 
+def test_first_update_writes_its_sums_once(spark, tmp_path):
+    day = dt.date(2024, 1, 5)
+    postings = spark.createDataFrame([(1, 2, day, Decimal(10), "X", "rent", dt.datetime(2024, 1, 6))], schemas.OPERATIONS_RECEIVED)
+    rates = spark.createDataFrame([("X", Decimal(2), day)], schemas.RATES)
+    accounts = spark.createDataFrame([], schemas.ACCOUNTS)
+    clients, masks = spark.createDataFrame([], schemas.CLIENTS), spark.createDataFrame([], "list_num int, position int, mask_string string, id long")
+    root = str(tmp_path / "store")
+    edition, days = published.update_marts(spark, postings, rates, accounts, clients, masks, root, CUTS[0])
+    assert days == [day] and published.read_published(spark, root, "daily_sums", edition).count() == 2
+    assert "late_sums" not in folder_names(spark, root)
+
+
 def test_sorted_files_let_a_lookup_skip_row_groups(spark, tmp_path):
     path = str(tmp_path / "sorted")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
